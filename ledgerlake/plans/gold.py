@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.operators import star
-from ledgerlake.operators.conform import SILVER_COLUMNS, conform_source
+from ledgerlake.operators.conform import (SILVER_COLUMNS, clean_lines, conform_source,
+                                         harmonize_columns)
 from ledgerlake.operators.dedup import unify
 from ledgerlake.session import ensure_utc
 from ledgerlake.sources.tables import ECOMMERCE, RETAIL, read_table
@@ -43,6 +44,11 @@ def conform_all(bronze: dict[str, DataFrame], run_time: dt.datetime | None = Non
     return Conformed(valid, rejected)
 
 
+def clean_all(bronze: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Cleaned lines of each source before the price check."""
+    return {name: clean_lines(harmonize_columns(bronze[name]), name) for name in SOURCE_ORDER}
+
+
 def unify_silver(valid: dict[str, DataFrame], row_order=("_row_seq",)) -> DataFrame:
     """Both sources' valid lines, one per dedup key; the published silver columns."""
     merged = unify([valid[name] for name in SOURCE_ORDER], row_order=row_order)

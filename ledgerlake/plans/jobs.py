@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.operators import star
+from ledgerlake.operators import quality, star
 from ledgerlake.operators.conform import REJECT_COLUMNS, SILVER_COLUMNS
 from ledgerlake.plans import gold as gold_plan
 from ledgerlake.plans import reports
@@ -214,3 +214,77 @@ def sink_reject_log(spark: SparkSession, folder: str) -> DataFrame:
     log.seed(read_table(spark, folder, REJECT_HISTORY))
     log.write_batch(quarantine_rejects(spark, folder), BATCH_ID)
     return log.read()
+
+
+# ---------------------------------------------------------------- data-quality checks
+
+def _bronze(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    return gold_plan.read_bronze(spark, folder)
+
+
+def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    b = _bronze(spark, folder)
+    return quality.late_arrivals(b[ECOMMERCE], ECOMMERCE).unionByName(
+        quality.late_arrivals(b[RETAIL], RETAIL))
+
+
+def invoice_attribute_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.invoice_attribute_conflicts(gold_plan.silver_from_tables(spark, folder))
+
+
+def country_variants(spark: SparkSession, folder: str) -> DataFrame:
+    b = _bronze(spark, folder)
+    return quality.country_variants([b[s] for s in gold_plan.SOURCE_ORDER])
+
+
+def stock_code_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    b = _bronze(spark, folder)
+    return quality.stock_code_collisions([b[s] for s in gold_plan.SOURCE_ORDER])
+
+
+def _valid(spark: SparkSession, folder: str) -> list[DataFrame]:
+    c = gold_plan.conform_all(_bronze(spark, folder))
+    return [c.valid[s] for s in gold_plan.SOURCE_ORDER]
+
+
+def source_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.source_overlap(_valid(spark, folder), list(gold_plan.SOURCE_ORDER))
+
+
+def duplicate_price_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_price_conflicts(_valid(spark, folder))
+
+
+def reject_reason_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.reject_reason_summary(quarantine_rejects(spark, folder))
+
+
+def reject_log_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.reject_log_repeats(read_table(spark, folder, REJECT_HISTORY))
+
+
+def inconsistent_descriptions(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.inconsistent_descriptions(gold_plan.silver_from_tables(spark, folder))
+
+
+def audit_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    b = _bronze(spark, folder)
+    cleaned = gold_plan.clean_all(b)
+    return quality.audit_counts(cleaned, gold_plan.unify_silver(gold_plan.conform_all(b).valid))
+
+
+# Raw columns of the dedup key in each export, before any cleaning.
+RAW_KEY_COLUMNS = {
+    ECOMMERCE: ("InvoiceNo", "StockCode", "CustomerID", "InvoiceDate", "Quantity"),
+    RETAIL: ("Invoice", "StockCode", "Customer_ID", "InvoiceDate", "Quantity"),
+}
+
+
+def profile_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    b = _bronze(spark, folder)
+    out = None
+    for name in gold_plan.SOURCE_ORDER:
+        cols = [c for c in b[name].columns if c not in ("_row_seq", "index")]
+        part = quality.duplicate_counts(b[name], name, {"row": cols, "key": RAW_KEY_COLUMNS[name]})
+        out = part if out is None else out.unionByName(part)
+    return out
