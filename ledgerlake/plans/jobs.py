@@ -11,8 +11,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerlake.operators import quality, star
+from ledgerlake.operators import profiling, quality, star
 from ledgerlake.operators.conform import REJECT_COLUMNS, SILVER_COLUMNS
 from ledgerlake.plans import gold as gold_plan
 from ledgerlake.plans import reports
@@ -204,7 +205,6 @@ def quarantine_rejects(spark: SparkSession, folder: str) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    from pyspark.sql import functions as F
     return out.withColumn("batch_id", F.lit(BATCH_ID))
 
 
@@ -288,3 +288,91 @@ def profile_duplicates(spark: SparkSession, folder: str) -> DataFrame:
         part = quality.duplicate_counts(b[name], name, {"row": cols, "key": RAW_KEY_COLUMNS[name]})
         out = part if out is None else out.unionByName(part)
     return out
+
+
+# ---------------------------------------------------------------- bronze profiles
+
+def _each_table(spark: SparkSession, folder: str, fn, *args) -> DataFrame:
+    b = _bronze(spark, folder)
+    out = None
+    for name in gold_plan.SOURCE_ORDER:
+        part = fn(b[name], name, *args)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def profile_shape(spark: SparkSession, folder: str) -> DataFrame:
+    return _each_table(spark, folder, profiling.profile_shape)
+
+
+def profile_nulls(spark: SparkSession, folder: str) -> DataFrame:
+    return _each_table(spark, folder, profiling.profile_nulls).orderBy(
+        F.col("null_pct").desc(), "table_name", "column_name")
+
+
+def profile_dtypes(spark: SparkSession, folder: str) -> DataFrame:
+    return _each_table(spark, folder, profiling.profile_dtypes)
+
+
+def profile_describe(spark: SparkSession, folder: str) -> DataFrame:
+    return _each_table(spark, folder, profiling.profile_describe)
+
+
+def approx_profile_describe(spark: SparkSession, folder: str) -> DataFrame:
+    return _each_table(spark, folder, lambda df, t: profiling.profile_describe(df, t, approximate=True))
+
+
+def profile_numeric_detail(spark: SparkSession, folder: str) -> DataFrame:
+    return _each_table(spark, folder, profiling.profile_numeric_detail)
+
+
+def profile_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return _each_table(spark, folder, profiling.profile_histogram)
+
+
+def profile_text_lengths(spark: SparkSession, folder: str) -> DataFrame:
+    return _each_table(spark, folder, profiling.profile_text_lengths)
+
+
+def profile_value_frequencies(spark: SparkSession, folder: str) -> DataFrame:
+    return _each_table(spark, folder, profiling.profile_value_frequencies)
+
+
+def profile_column_overview(spark: SparkSession, folder: str) -> DataFrame:
+    return _each_table(spark, folder, profiling.profile_column_overview)
+
+
+def approx_column_overview(spark: SparkSession, folder: str) -> DataFrame:
+    return _each_table(spark, folder, profiling.approx_column_overview)
+
+
+def profile_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    return _each_table(spark, folder, profiling.profile_alerts)
+
+
+def profile_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    return _each_table(spark, folder, profiling.profile_correlation)
+
+
+# Numeric columns of each export by role, as the sample reports them.
+SAMPLE_ROLES = {
+    ECOMMERCE: {"source_index": None, "quantity": "Quantity", "unit_price": "UnitPrice",
+                "customer_id": "CustomerID"},
+    RETAIL: {"source_index": "index", "quantity": "Quantity", "unit_price": "Price",
+             "customer_id": "Customer_ID"},
+}
+SAMPLE_TYPES = {"source_index": "long", "quantity": "long", "unit_price": "double", "customer_id": "double"}
+
+
+def profile_numeric_sample(spark: SparkSession, folder: str, n: int = profiling.SAMPLE_ROWS,
+                           seed: int = 42) -> DataFrame:
+    b = _bronze(spark, folder)
+    out = None
+    for name in gold_plan.SOURCE_ORDER:
+        roles = SAMPLE_ROLES[name]
+        cols = [(F.col(f"`{src}`") if src else F.lit(None)).cast(SAMPLE_TYPES[role]).alias(role)
+                for role, src in roles.items()]
+        part = profiling.seeded_sample(b[name].select("_row_seq", *cols), n, seed) \
+            .select(F.lit(name).alias("table_name"), "_row_seq", *roles)
+        out = part if out is None else out.unionByName(part)
+    return out
