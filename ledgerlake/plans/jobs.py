@@ -19,7 +19,8 @@ from ledgerlake.plans import gold as gold_plan
 from ledgerlake.plans import reports
 from ledgerlake.session import ensure_utc, new_run_folder
 from ledgerlake.sinks.tables import RejectLog, Warehouse
-from ledgerlake.sources.tables import ECOMMERCE, REJECT_HISTORY, RETAIL, read_table
+from ledgerlake.sources import landing
+from ledgerlake.sources.tables import ECOMMERCE, LANDING, REJECT_HISTORY, RETAIL, read_table
 
 # Batch parameters of the run the jobs reproduce: its id and its UTC run time.
 BATCH_ID = "b20111209"
@@ -376,3 +377,67 @@ def profile_numeric_sample(spark: SparkSession, folder: str, n: int = profiling.
             .select(F.lit(name).alias("table_name"), "_row_seq", *roles)
         out = part if out is None else out.unionByName(part)
     return out
+
+
+# ---------------------------------------------------------------- landing files to bronze
+
+ECOMMERCE_FOLDER = "/landing/ecommerce_data/"
+RETAIL_FOLDER = "/landing/online_retail/"
+LEGACY_FOLDER = "/landing/legacy_exports/"
+EXPORT_FOLDERS = {ECOMMERCE: ECOMMERCE_FOLDER, RETAIL: RETAIL_FOLDER}
+
+
+def _files(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, LANDING)
+
+
+def scan_file_set(spark: SparkSession, folder: str) -> DataFrame:
+    files = _files(spark, folder)
+    out = None
+    for f in (ECOMMERCE_FOLDER, RETAIL_FOLDER, LEGACY_FOLDER):
+        part = landing.scan_file_set(files, f)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def _export_files(spark: SparkSession, folder: str, ext: str) -> DataFrame:
+    files = _files(spark, folder)
+    chosen = None
+    for f in EXPORT_FOLDERS.values():
+        part = landing.loadable_files(files, f).where(F.col("extension") == ext)
+        chosen = part if chosen is None else chosen.unionByName(part)
+    return landing.with_routing(chosen)
+
+
+def scan_csv(spark: SparkSession, folder: str) -> DataFrame:
+    files = _export_files(spark, folder, "csv").where(F.col("utf8"))
+    return landing.bind_records(landing.csv_records(files.repartition("path")))
+
+
+def scan_csv_encoding_fallback(spark: SparkSession, folder: str) -> DataFrame:
+    files = _export_files(spark, folder, "csv").where(~F.col("utf8"))
+    return landing.bind_records(landing.csv_records(files.repartition("path")))
+
+
+def scan_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    files = _export_files(spark, folder, "xlsx").where(F.col("format") == "workbook")
+    return landing.bind_records(landing.workbook_records(files.repartition("path")))
+
+
+def scan_mislabelled_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.route_workbooks(_files(spark, folder), [ECOMMERCE_FOLDER, RETAIL_FOLDER, LEGACY_FOLDER])
+
+
+def _ingest(spark: SparkSession, folder: str, dataset: str) -> DataFrame:
+    wh, _ = _run(spark, f"ingest_{dataset}")
+    records = landing.load_folder(_files(spark, folder), EXPORT_FOLDERS[dataset])
+    wh.write(records, "bronze", dataset)
+    return wh.read("bronze", dataset)
+
+
+def ingest_bronze_ecommerce(spark: SparkSession, folder: str) -> DataFrame:
+    return _ingest(spark, folder, ECOMMERCE)
+
+
+def ingest_bronze_retail(spark: SparkSession, folder: str) -> DataFrame:
+    return _ingest(spark, folder, RETAIL)
