@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from ledgerlake.operators import profiling, quality, star
 from ledgerlake.operators.conform import REJECT_COLUMNS, SILVER_COLUMNS
 from ledgerlake.plans import gold as gold_plan
-from ledgerlake.plans import reports
+from ledgerlake.plans import pipeline, reports
 from ledgerlake.session import ensure_utc, new_run_folder
+from ledgerlake.sinks import jdbc
 from ledgerlake.sinks.tables import RejectLog, Warehouse
 from ledgerlake.sources import landing
 from ledgerlake.sources.tables import ECOMMERCE, LANDING, REJECT_HISTORY, RETAIL, read_table
@@ -441,3 +442,98 @@ def ingest_bronze_ecommerce(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_bronze_retail(spark: SparkSession, folder: str) -> DataFrame:
     return _ingest(spark, folder, RETAIL)
+
+
+# ---------------------------------------------------------------- pipeline and database load
+
+def medallion_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """One batch from the landing files and reject history; returns the run's row counts."""
+    ensure_utc(spark)
+    root = new_run_folder(spark, "medallion_refresh")
+    return pipeline.medallion_refresh(spark, _files(spark, folder), read_table(spark, folder, REJECT_HISTORY),
+                                      root, BATCH_ID, RUN_TIME)
+
+
+def run_business_queries(spark: SparkSession, folder: str) -> DataFrame:
+    """The seven reports in pipeline order, each run to completion before the next.
+
+    The first failure stops the run. Returns one row per report with its row count.
+    """
+    g = _gold(spark, folder)
+    rows = []
+    for name, report in reports.run_business_queries(g.fact, g.products, g.customers).items():
+        rows.append((len(rows) + 1, name, report.count()))
+    return spark.createDataFrame(rows, "position int, report string, n_rows bigint")
+
+
+def _report_rows(df: DataFrame, section: str, ids: list[str]) -> DataFrame:
+    values = [c for c in df.columns if c not in ids]
+    cast = df.select(*ids, *[F.col(c).cast("string").alias(c) for c in values])
+    out = cast.unpivot(ids, values, "metric", "value")
+    if "_id" in ids:
+        out = out.withColumn("metric", F.concat_ws(":", "_id", "metric"))
+    if "column_name" not in ids:
+        out = out.withColumn("column_name", F.lit(None).cast("string"))
+    return out.select("table_name", F.lit(section).alias("section"), "column_name", "metric", "value")
+
+
+def manual_eda_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality report per bronze table: shape, null shares, statistics, types, correlations."""
+    parts = [
+        _report_rows(profile_shape(spark, folder), "shape", ["table_name"]),
+        _report_rows(_each_table(spark, folder, profiling.profile_nulls), "nulls", ["table_name", "column_name"]),
+        _report_rows(profile_describe(spark, folder), "describe", ["table_name", "column_name"]),
+        _report_rows(profile_dtypes(spark, folder).withColumnRenamed("dtype", "column_name"), "dtypes",
+                     ["table_name", "column_name"]),
+        _report_rows(profile_correlation(spark, folder).withColumn("column_name", F.concat_ws(" ~ ", "col_a", "col_b"))
+                     .drop("col_a", "col_b"), "correlation", ["table_name", "column_name"]),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def full_profile_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Full column profile per bronze table: overview, detail, frequencies, histograms,
+    text lengths and alerts, as (table, section, column, metric, value) rows."""
+    keys = ["table_name", "column_name"]
+    freq = profile_value_frequencies(spark, folder).select(
+        *keys, F.concat_ws(":", "kind", F.col("rank").cast("string")).alias("_id"), "value", "n")
+    hist = profile_histogram(spark, folder).select(*keys, F.col("bin").cast("string").alias("_id"),
+                                                   "lower", "upper", "n")
+    alerts = profile_alerts(spark, folder).select(*keys, "alert", F.lit("true").alias("flag"))
+    parts = [
+        _report_rows(profile_column_overview(spark, folder), "overview", keys),
+        _report_rows(profile_numeric_detail(spark, folder), "numeric_detail", keys),
+        _report_rows(freq, "value_frequencies", keys + ["_id"]),
+        _report_rows(hist, "histogram", keys + ["_id"]),
+        _report_rows(profile_text_lengths(spark, folder), "text_lengths", keys),
+        _report_rows(alerts.withColumnRenamed("alert", "_id"), "alerts", keys + ["_id"]),
+    ]
+    fixed = []
+    for p in parts:
+        fixed.append(p.select("table_name", "section", "column_name", "metric", "value"))
+    out = fixed[0]
+    for p in fixed[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+JDBC_URL_CONF = "spark.ledgerlake.jdbc.url"
+JDBC_TABLE = "SILVER_TRANSACTIONS"
+
+
+def sink_jdbc_bulk(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the silver transactions into a database table and read the table back.
+
+    The URL comes from `spark.ledgerlake.jdbc.url`; without one, an in-memory Derby database
+    inside this process is used.
+    """
+    url = spark.conf.get(JDBC_URL_CONF, None) or "jdbc:derby:memory:ledgerlake;create=true"
+    silver = gold_plan.silver_from_tables(spark, folder)
+    jdbc.write_table(silver, url, JDBC_TABLE, partitions=spark.sparkContext.defaultParallelism)
+    # Spark creates the columns with quoted lower-case names.
+    preds = jdbc.modulo_predicates('ABS("customer_id" * 7 + "quantity")', spark.sparkContext.defaultParallelism)
+    back = jdbc.read_table(spark, url, JDBC_TABLE, predicates=preds)
+    return back.select(*SILVER_COLUMNS)
