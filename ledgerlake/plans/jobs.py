@@ -21,6 +21,8 @@ from ledgerlake.session import ensure_utc, new_run_folder
 from ledgerlake.sinks import jdbc
 from ledgerlake.sinks.tables import RejectLog, Warehouse
 from ledgerlake.sources import landing
+from ledgerlake.streaming import bronze_ingest, monthly_sales, silver_merge
+from ledgerlake.streaming import sources as stream_sources
 from ledgerlake.sources.tables import ECOMMERCE, LANDING, REJECT_HISTORY, RETAIL, read_table
 
 # Batch parameters of the run the jobs reproduce: its id and its UTC run time.
@@ -537,3 +539,38 @@ def sink_jdbc_bulk(spark: SparkSession, folder: str) -> DataFrame:
     preds = jdbc.modulo_predicates('ABS("customer_id" * 7 + "quantity")', spark.sparkContext.defaultParallelism)
     back = jdbc.read_table(spark, url, JDBC_TABLE, predicates=preds)
     return back.select(*SILVER_COLUMNS)
+
+
+# ---------------------------------------------------------------- streaming jobs
+
+def _stream_run(spark: SparkSession, label: str) -> tuple[str, str]:
+    ensure_utc(spark)
+    root = new_run_folder(spark, label)
+    return root + "/tables", root + "/checkpoint"
+
+
+def incremental_bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Landing files streamed in as they arrive; returns every record loaded."""
+    root, ckpt = _stream_run(spark, "incremental_bronze_ingest")
+    files = stream_sources.table_stream(spark, folder, f"{LANDING}.parquet")
+    stream_sources.run_to_end(bronze_ingest.start(files, root, ckpt))
+    return bronze_ingest.loaded_records(spark, root)
+
+
+def _line_streams(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    return {name: stream_sources.table_stream(spark, folder, f"{name}.parquet")
+            for name in gold_plan.SOURCE_ORDER}
+
+
+def streaming_silver_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Both exports streamed through the silver merge; returns silver after all input."""
+    root, ckpt = _stream_run(spark, "streaming_silver_merge")
+    stream_sources.run_to_end(silver_merge.start(_line_streams(spark, folder), root, ckpt, RUN_TIME))
+    return silver_merge.current_silver(spark, root)
+
+
+def streaming_monthly_net_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Both exports streamed into live monthly totals; returns the totals after all input."""
+    root, ckpt = _stream_run(spark, "streaming_monthly_net_sales")
+    stream_sources.run_to_end(monthly_sales.start(_line_streams(spark, folder), root, ckpt))
+    return monthly_sales.current_totals(spark, root)

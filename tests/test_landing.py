@@ -9,6 +9,7 @@ import zipfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlake.plans import jobs
 from ledgerlake.sources import landing
@@ -190,7 +191,7 @@ def test_made_up_files(spark):
     files = spark.createDataFrame(
         [("/landing/x/a.csv", utf8), ("/landing/x/b.csv", latin), ("/landing/x/c.xlsx", book),
          ("/landing/x/d.xlsx", fake), ("/landing/x/e.txt", b"skip")], "path string, content binary") \
-        .withColumns({"length": __import__("pyspark.sql.functions", fromlist=["lit"]).lit(0).cast("long")})
+        .withColumn("length", F.lit(0).cast("long"))
     got = {r.path.rsplit("/", 1)[1]: r for r in landing.load_folder(files, "/landing/x").collect()}
     assert set(got) == {"a.csv", "b.csv", "c.xlsx", "d.xlsx"}
     a = got["a.csv"]
