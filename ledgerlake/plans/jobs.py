@@ -42,19 +42,21 @@ def monthly_net_sales(spark: SparkSession, folder: str) -> DataFrame:
     return reports.monthly_net_sales(_gold(spark, folder).fact)
 
 
+def _product_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact-to-product rollup straight from silver: one deduplication, no join."""
+    return reports.product_lines_from_silver(gold_plan.silver_from_tables(spark, folder))
+
+
 def category_revenue_returns(spark: SparkSession, folder: str) -> DataFrame:
-    g = _gold(spark, folder)
-    return reports.category_revenue_returns(g.fact, g.products)
+    return reports.category_revenue_returns(None, None, lines=_product_lines(spark, folder))
 
 
 def top_products_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    g = _gold(spark, folder)
-    return reports.top_products_by_revenue(g.fact, g.products)
+    return reports.top_products_by_revenue(None, None, lines=_product_lines(spark, folder))
 
 
 def top_products_by_return_rate(spark: SparkSession, folder: str) -> DataFrame:
-    g = _gold(spark, folder)
-    return reports.top_products_by_return_rate(g.fact, g.products)
+    return reports.top_products_by_return_rate(None, None, lines=_product_lines(spark, folder))
 
 
 def country_tickets(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,13 +77,11 @@ def customer_type_behavior(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def undescribed_products(spark: SparkSession, folder: str) -> DataFrame:
-    g = _gold(spark, folder)
-    return reports.undescribed_products(g.fact, g.products)
+    return reports.undescribed_products(None, None, lines=_product_lines(spark, folder))
 
 
 def undescribed_products_all(spark: SparkSession, folder: str) -> DataFrame:
-    g = _gold(spark, folder)
-    return reports.undescribed_products(g.fact, g.products, k=None)
+    return reports.undescribed_products(None, None, k=None, lines=_product_lines(spark, folder))
 
 
 def unique_product_codes(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.categories import categorize
 from ledgerlake.functions.money import LINE_DECIMAL, exact_sum, exact_sum_if, rate_pct
 from ledgerlake.functions.numeric import GUEST_ID
 from ledgerlake.functions.text import has_text
@@ -41,6 +42,26 @@ def _per_product(fact: DataFrame) -> DataFrame:
     )
 
 
+def product_lines(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """Per product: its dimension description and category, and its fact revenue and lines."""
+    return _per_product(fact).join(products.select("stock_code", "description", "category"), "stock_code")
+
+
+def product_lines_from_silver(silver: DataFrame) -> DataFrame:
+    """product_lines computed straight from silver lines in one aggregation.
+
+    The product dimension is the greatest description per code of the same silver lines, and
+    the fact holds one row per silver line, so one grouping by stock code yields both sides of
+    the fact-to-product join: one shuffle instead of a second deduplication and a join.
+    """
+    agg = silver.groupBy("stock_code").agg(
+        F.max("description").alias("description"),
+        F.sum((F.col("quantity") * F.col("unit_price")).cast(LINE_DECIMAL)).alias("_revenue"),
+        F.count("*").alias("_lines"),
+        F.count_if("is_return").alias("_returns"))
+    return agg.withColumn("category", categorize(F.col("description")))
+
+
 def monthly_net_sales(fact: DataFrame) -> DataFrame:
     """Net sales per calendar month of date_id, oldest first; months without sales are absent."""
     return (fact.groupBy(*_year_month())
@@ -48,17 +69,20 @@ def monthly_net_sales(fact: DataFrame) -> DataFrame:
             .orderBy("anio", "mes"))
 
 
-def category_revenue_returns(fact: DataFrame, products: DataFrame) -> DataFrame:
-    """Net revenue and return-line percentage per category, highest revenue first."""
-    joined = _per_product(fact).join(products.select("stock_code", "category"), "stock_code")
+def category_revenue_returns(fact: DataFrame, products: DataFrame, lines: DataFrame | None = None) -> DataFrame:
+    """Net revenue and return-line percentage per category, highest revenue first.
+
+    `lines` may carry product_lines precomputed; otherwise the fact is joined to products.
+    """
+    joined = lines if lines is not None else product_lines(fact, products)
     return (joined.groupBy("category")
             .agg(F.sum("_revenue").cast("double").alias("total_revenue_bruto"),
                  rate_pct(F.sum("_returns"), F.sum("_lines")).alias("porcentaje_devoluciones"))
             .orderBy(F.col("total_revenue_bruto").desc_nulls_first(), F.col("category").asc_nulls_last()))
 
 
-def _per_description(fact: DataFrame, products: DataFrame) -> DataFrame:
-    joined = _per_product(fact).join(products.select("stock_code", "description"), "stock_code")
+def _per_description(fact: DataFrame, products: DataFrame, lines: DataFrame | None = None) -> DataFrame:
+    joined = lines if lines is not None else product_lines(fact, products)
     return joined.groupBy("description").agg(
         F.sum("_revenue").cast("double").alias("revenue_neto"),
         F.sum("_lines").alias("n_lines"),
@@ -66,17 +90,18 @@ def _per_description(fact: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def top_products_by_revenue(fact: DataFrame, products: DataFrame, k: int | None = TOP_K) -> DataFrame:
+def top_products_by_revenue(fact: DataFrame, products: DataFrame, k: int | None = TOP_K,
+                            lines: DataFrame | None = None) -> DataFrame:
     """The k descriptions with the highest net revenue; codes sharing a description merge."""
-    out = (_per_description(fact, products).select("description", "revenue_neto")
+    out = (_per_description(fact, products, lines).select("description", "revenue_neto")
            .orderBy(F.col("revenue_neto").desc_nulls_first(), F.col("description").asc_nulls_last()))
     return out if k is None else out.limit(k)
 
 
 def top_products_by_return_rate(fact: DataFrame, products: DataFrame, k: int | None = TOP_K,
-                                min_lines: int = MIN_LINES) -> DataFrame:
+                                min_lines: int = MIN_LINES, lines: DataFrame | None = None) -> DataFrame:
     """The k descriptions with the highest return rate among those with more than min_lines lines."""
-    out = (_per_description(fact, products).where(F.col("n_lines") > min_lines)
+    out = (_per_description(fact, products, lines).where(F.col("n_lines") > min_lines)
            .select("description", rate_pct(F.col("n_returns"), F.col("n_lines")).alias("tasa_devolucion"))
            .orderBy(F.col("tasa_devolucion").desc_nulls_first(), F.col("description").asc_nulls_last()))
     return out if k is None else out.limit(k)
@@ -134,11 +159,16 @@ def customer_type_behavior(fact: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def undescribed_products(fact: DataFrame, products: DataFrame, k: int | None = TOP_K) -> DataFrame:
+def undescribed_products(fact: DataFrame, products: DataFrame, k: int | None = TOP_K,
+                         lines: DataFrame | None = None) -> DataFrame:
     """Codes with no usable description and their line counts; the k sold most often."""
-    described = products.where(has_text(F.col("description"))).select("stock_code")
-    counts = fact.groupBy("stock_code").agg(F.count("*").alias("veces_vendido"))
-    out = counts.join(described, "stock_code", "left_anti")
+    if lines is not None:
+        out = lines.where(~has_text(F.col("description"))) \
+            .select("stock_code", F.col("_lines").alias("veces_vendido"))
+    else:
+        described = products.where(has_text(F.col("description"))).select("stock_code")
+        counts = fact.groupBy("stock_code").agg(F.count("*").alias("veces_vendido"))
+        out = counts.join(described, "stock_code", "left_anti")
     if k is None:
         return out
     return out.orderBy(F.col("veces_vendido").desc(), F.col("stock_code").asc_nulls_last()).limit(k)

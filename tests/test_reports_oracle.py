@@ -27,3 +27,21 @@ def test_job_matches_sql(spark, request, tables, name):
     folder = request.getfixturevalue(tables)
     sql = getattr(report_sql, name.upper() + "_SQL")
     assert_same(getattr(jobs, name)(spark, folder), folder, sql, ordered=name in ORDERED)
+
+
+def test_join_and_rollup_paths_agree(spark, odd):
+    """Product reports over stored gold (fact joined to products) equal the silver rollup."""
+    from ledgerlake.plans import gold, reports
+    g = gold.gold_from_tables(spark, odd)
+    lines = reports.product_lines_from_silver(gold.silver_from_tables(spark, odd))
+    pairs = [
+        (reports.category_revenue_returns(g.fact, g.products), reports.category_revenue_returns(None, None, lines)),
+        (reports.top_products_by_revenue(g.fact, g.products, k=None),
+         reports.top_products_by_revenue(None, None, k=None, lines=lines)),
+        (reports.top_products_by_return_rate(g.fact, g.products, k=None),
+         reports.top_products_by_return_rate(None, None, k=None, lines=lines)),
+        (reports.undescribed_products(g.fact, g.products, k=None),
+         reports.undescribed_products(None, None, k=None, lines=lines)),
+    ]
+    for joined, rolled in pairs:
+        assert sorted(joined.collect(), key=str) == sorted(rolled.collect(), key=str)
