@@ -135,6 +135,14 @@ def guest_share_by_country(spark: SparkSession, folder: str) -> DataFrame:
     return reports.guest_share_by_country(_gold(spark, folder).fact)
 
 
+def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.customer_cohorts(_gold(spark, folder).fact)
+
+
+def monthly_source_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.monthly_source_coverage(_gold(spark, folder).fact)
+
+
 def latest_valid_description(spark: SparkSession, folder: str) -> DataFrame:
     return star.latest_valid_description(gold_plan.silver_from_tables(spark, folder))
 

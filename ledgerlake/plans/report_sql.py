@@ -242,3 +242,19 @@ INCONSISTENT_DESCRIPTIONS_SQL = SILVER_CTES + """
 SELECT stock_code, count(DISTINCT description) AS n_descriptions
 FROM silver WHERE description IS NOT NULL AND description <> ''
 GROUP BY stock_code HAVING count(DISTINCT description) > 1"""
+
+CUSTOMER_COHORTS_SQL = SILVER_CTES + """
+, pm AS (
+  SELECT customer_id, year(date_id) * 100 + month(date_id) AS ym,
+         sum(CAST(gross_revenue AS DECIMAL(18,4))) AS rev
+  FROM fact_sales WHERE customer_id <> -1 GROUP BY ALL
+), fm AS (SELECT customer_id, min(ym) AS cohort FROM pm GROUP BY customer_id)
+SELECT CAST(cohort // 100 AS BIGINT) AS cohort_anio, CAST(cohort % 100 AS BIGINT) AS cohort_mes,
+       CAST(ym // 100 AS BIGINT) AS anio, CAST(ym % 100 AS BIGINT) AS mes,
+       count(*) AS n_customers, CAST(sum(rev) AS DOUBLE) AS net_revenue
+FROM pm JOIN fm USING (customer_id) GROUP BY cohort, ym"""
+
+MONTHLY_SOURCE_COVERAGE_SQL = SILVER_CTES + """
+SELECT CAST(year(date_id) AS BIGINT) AS anio, CAST(month(date_id) AS BIGINT) AS mes,
+       source_dataset, count(*) AS n_lines
+FROM fact_sales GROUP BY 1, 2, 3"""

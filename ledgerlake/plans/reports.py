@@ -295,3 +295,30 @@ def run_business_queries(fact: DataFrame, products: DataFrame, customers: DataFr
         "customer_type_behavior": customer_type_behavior(fact, customers),
         "undescribed_products": undescribed_products(fact, products),
     }
+
+
+def customer_cohorts(fact: DataFrame) -> DataFrame:
+    """Registered customers by the month of their first purchase (cohort) and each later month:
+    active customers and their net revenue.
+
+    The fact is first reduced to one row per customer and month, so the join with each
+    customer's first month sees at most one row per customer-month.
+    """
+    ym = F.year("date_id").cast("long") * 100 + F.month("date_id").cast("long")
+    per_month = (fact.where(F.col("customer_id") != GUEST_ID)
+                 .groupBy("customer_id", ym.alias("_ym"))
+                 .agg(_dec_revenue().alias("_revenue")))
+    first = per_month.groupBy("customer_id").agg(F.min("_ym").alias("_cohort"))
+    joined = per_month.join(first, "customer_id")
+    agg = joined.groupBy("_cohort", "_ym").agg(
+        F.count("*").alias("n_customers"), F.sum("_revenue").cast("double").alias("net_revenue"))
+    return agg.select(
+        (F.col("_cohort") / 100).cast("long").alias("cohort_anio"),
+        (F.col("_cohort") % 100).cast("long").alias("cohort_mes"),
+        (F.col("_ym") / 100).cast("long").alias("anio"), (F.col("_ym") % 100).cast("long").alias("mes"),
+        "n_customers", "net_revenue")
+
+
+def monthly_source_coverage(fact: DataFrame) -> DataFrame:
+    """Fact lines per year, month and the export whose copy survived the merge."""
+    return fact.groupBy(*_year_month(), "source_dataset").agg(F.count("*").alias("n_lines"))

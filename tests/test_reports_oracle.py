@@ -12,7 +12,7 @@ UNORDERED = [
     "customer_type_monthly", "country_return_rates", "invoice_totals",
     "daily_product_net_revenue", "guest_share_by_country", "latest_valid_description",
     "unify_silver", "fact_sales", "dim_products", "dim_customers", "transform_ecommerce",
-    "transform_retail",
+    "transform_retail", "customer_cohorts", "monthly_source_coverage",
 ]
 ORDERED = [
     "monthly_net_sales", "category_revenue_returns", "top_products_by_revenue",
