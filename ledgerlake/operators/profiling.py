@@ -358,23 +358,43 @@ def profile_correlation(df: DataFrame, table: str) -> DataFrame:
         F.col("_c.r").alias("r"))
 
 
+# Largest sample taken with a top-k sort; larger ones pick a hash threshold by bisection.
+TOPK_SAMPLE_LIMIT = 100_000
+
+
 def seeded_sample(df: DataFrame, n: int = SAMPLE_ROWS, seed: int = 42, row_id: str = "_row_seq") -> DataFrame:
     """min(n, distinct rows) rows drawn without replacement, the same for the same seed and input.
 
     Rows are ranked by a seeded hash of their id. A hash threshold first keeps about 1.25·n
     candidates (rows sharing an id are copies and pass or fail together), the candidates are
-    deduplicated by id, and the n lowest hashes are taken. If too few pass, the threshold grows.
+    deduplicated by id, and the n lowest hashes are kept: by a top-k sort for small n, else by
+    bisecting the hash threshold with distributed counts, so no task gathers the sample.
     """
     key = F.xxhash64(F.lit(seed), F.col(row_id))
     total = df.count()
     frac = min(1.0, 1.25 * n / max(total, 1))
     while True:
-        if frac >= 1.0:
-            cand = df
-        else:
+        cand = df
+        if frac < 1.0:
             cut = int(-(2 ** 63) + frac * (2 ** 64))
             cand = df.where(key < F.lit(cut))
         cand = cand.dropDuplicates([row_id]).withColumn("_h", key)
-        if frac >= 1.0 or cand.count() >= n:
-            return cand.orderBy("_h", row_id).limit(n).drop("_h")
+        have = cand.count()
+        if have >= n or frac >= 1.0:
+            break
         frac = min(1.0, frac * 2)
+    if have <= n:
+        return cand.drop("_h")
+    if n <= TOPK_SAMPLE_LIMIT:
+        return cand.orderBy("_h", row_id).limit(n).drop("_h")
+    lo, hi = cand.agg(F.min("_h"), F.max("_h")).first()
+    while lo < hi:
+        mid = (lo + hi) // 2
+        if cand.where(F.col("_h") <= mid).count() >= n:
+            hi = mid
+        else:
+            lo = mid + 1
+    below = cand.where(F.col("_h") < lo)
+    short = n - below.count()
+    ties = cand.where(F.col("_h") == lo).orderBy(row_id).limit(short)
+    return below.unionByName(ties).drop("_h")

@@ -78,3 +78,12 @@ def test_approximate_profiles_within_bounds(spark, odd):
     for r in jobs.approx_country_tickets(spark, odd).collect():
         e = exact_t[r.country]
         assert abs(r.total_transacciones - e.total_transacciones) <= 0.02 * e.total_transacciones + 1
+
+
+def test_large_sample_uses_threshold_bisection(spark, monkeypatch):
+    monkeypatch.setattr(profiling, "TOPK_SAMPLE_LIMIT", 10)
+    df = spark.range(0, 5000).withColumnRenamed("id", "_row_seq")
+    got = {r._row_seq for r in profiling.seeded_sample(df, n=321, seed=9).collect()}
+    monkeypatch.setattr(profiling, "TOPK_SAMPLE_LIMIT", 10 ** 6)
+    ref = {r._row_seq for r in profiling.seeded_sample(df, n=321, seed=9).collect()}
+    assert len(got) == 321 and got == ref
