@@ -157,6 +157,7 @@ def profile_numeric_detail(df: DataFrame, table: str, accuracy: int = DEFAULT_AC
     q = exact_quantiles(vals, KEYS, "value", [0.05, 0.25, 0.5, 0.75, 0.95], accuracy)
     qw = _wide_quantiles(q, {0.05: "p05", 0.25: "_q25", 0.5: "_med", 0.75: "_q75", 0.95: "p95"})
     med = qw.select(*KEYS, "_med")
+    # One median per profiled column: a bounded table.
     dev = vals.join(F.broadcast(med), KEYS).select(*KEYS, F.abs(F.col("value") - F.col("_med")).alias("d"))
     mad = exact_quantiles(dev, KEYS, "d", [0.5], accuracy).select(*KEYS, F.col("q").alias("mad"))
     n = F.col("_n").cast("double")

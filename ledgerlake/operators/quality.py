@@ -15,6 +15,9 @@ from ledgerlake.operators.dedup import DEDUP_KEY, SOURCE_RANK, union_sources
 
 # Rows per block of the running maximum in `late_arrivals`; each block is one window task.
 ROWS_PER_BLOCK = 1 << 20
+# Most blocks: the per-block maxima are broadcast, so their count is bounded; beyond it the
+# blocks grow instead (the window spills to disk).
+MAX_BLOCKS = 100_000
 
 
 def running_max_before(df: DataFrame, order: str, value: str, out: str,
@@ -29,13 +32,14 @@ def running_max_before(df: DataFrame, order: str, value: str, out: str,
     bounds = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi"), F.count("*").alias("n")).first()
     if bounds is None or bounds["n"] == 0:
         return df.withColumn(out, F.lit(None).cast(df.schema[value].dataType))
-    n_blocks = max(1, -(-bounds["n"] // rows_per_block))
+    n_blocks = min(MAX_BLOCKS, max(1, -(-bounds["n"] // rows_per_block)))
     width = max(1, -(-(bounds["hi"] - bounds["lo"] + 1) // n_blocks))
     blocked = df.withColumn("_block", F.floor((F.col(order) - F.lit(bounds["lo"])) / F.lit(width)))
     inside = Window.partitionBy("_block").orderBy(F.col(order)).rangeBetween(Window.unboundedPreceding, -1)
     blocked = blocked.withColumn("_in_block", F.max(value).over(inside))
     per_block = blocked.groupBy("_block").agg(F.max(value).alias("_block_max"))
-    # One row per block: a bounded table, so the unpartitioned window over it is small.
+    # One row per block, at most MAX_BLOCKS: the unpartitioned window over it and its
+    # broadcast stay small.
     earlier = per_block.withColumn(
         "_before_block",
         F.max("_block_max").over(Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)))

@@ -142,10 +142,23 @@ def _per_customer_invoice(fact: DataFrame, *extra) -> DataFrame:
     )
 
 
+def join_customers(per: DataFrame, customers: DataFrame) -> DataFrame:
+    """Join rows keyed by customer_id to the customer dimension, isolating the guest key.
+
+    Guest lines share id -1, a hot key holding a large share of rows. They join a broadcast of
+    the dimension rows with id -1, which is at most one row per guest flag; every other key
+    takes the ordinary join, which adaptive execution plans from measured sizes.
+    """
+    dim = customers.select("customer_id", "customer_type")
+    guest = F.col("customer_id") == GUEST_ID
+    hot = per.where(guest).join(F.broadcast(dim.where(guest)), "customer_id")
+    rest = per.where(~guest).join(dim.where(~guest), "customer_id")
+    return hot.unionByName(rest)
+
+
 def customer_type_behavior(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """Guests against registered customers: invoices, revenue, average ticket, return rate."""
-    joined = _per_customer_invoice(fact).join(
-        customers.select("customer_id", "customer_type"), "customer_id")
+    joined = join_customers(_per_customer_invoice(fact), customers)
     agg = joined.groupBy("customer_type").agg(
         F.count_distinct("invoice_no").alias("total_transacciones"),
         F.sum("_revenue").cast("double").alias("total_revenue"),
@@ -211,8 +224,7 @@ def daily_net_sales(fact: DataFrame) -> DataFrame:
 
 def customer_type_monthly(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """Distinct invoices and net revenue per customer type, year and month."""
-    per = _per_customer_invoice(fact, *_year_month())
-    joined = per.join(customers.select("customer_id", "customer_type"), "customer_id")
+    joined = join_customers(_per_customer_invoice(fact, *_year_month()), customers)
     return joined.groupBy("customer_type", "anio", "mes").agg(
         F.count_distinct("invoice_no").alias("total_transacciones"),
         F.sum("_revenue").cast("double").alias("total_revenue"))

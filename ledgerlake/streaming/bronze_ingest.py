@@ -38,7 +38,7 @@ def start(files: DataFrame, root: str, checkpoint: str, folders: dict[str, str]
                 chosen = landing.loadable_files(batch, folder)
                 done = _loaded_paths(spark, root, dataset, epoch)
                 if done is not None:
-                    chosen = chosen.join(F.broadcast(done), "path", "left_anti")
+                    chosen = chosen.join(done, "path", "left_anti")
                 records = landing.read_records(chosen)
                 records.write.mode("overwrite").parquet(f"{root}/bronze/{dataset}/epoch={epoch}")
         finally:
