@@ -280,7 +280,11 @@ def profile_column_overview(df: DataFrame, table: str) -> DataFrame:
                       F.coalesce("n_unique", F.lit(0)).cast("long").alias("n_unique"))
 
 
-def approx_column_overview(df: DataFrame, table: str, rsd: float = 0.01,
+# Relative standard deviation of the distinct-count sketch: 2.5 standard errors inside 5%.
+OVERVIEW_RSD = 0.02
+
+
+def approx_column_overview(df: DataFrame, table: str, rsd: float = OVERVIEW_RSD,
                            exact_below: int = 1000) -> DataFrame:
     """Type, exact missing count and an approximate distinct count per column.
 

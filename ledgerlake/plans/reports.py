@@ -120,7 +120,12 @@ def country_tickets(fact: DataFrame, k: int | None = TOP_K) -> DataFrame:
     return out.orderBy(F.col("total_transacciones").desc(), F.col("country").asc_nulls_last()).limit(k)
 
 
-def approx_country_tickets(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
+# Relative standard deviation of the invoice-count sketch: 4 standard errors inside 2%, so
+# every country stays within bounds even with many countries.
+TICKETS_RSD = 0.005
+
+
+def approx_country_tickets(fact: DataFrame, rsd: float = TICKETS_RSD) -> DataFrame:
     """country_tickets for every country from a HyperLogLog++ distinct count of invoices.
 
     One pass with map-side sketches instead of the two shuffles an exact distinct count needs.
