@@ -1,11 +1,13 @@
 """Exact quantiles by linear interpolation, computed without gathering a column in one task.
 
 Spark's exact `percentile` merges every distinct value of a group in one task. Here each
-target rank is first bracketed by an approximate quantile sketch (mergeable, built map-side),
-then counted exactly: one pass counts the values below the bracket and the value counts inside
-it, and a window over only the bracket's distinct values finds the order statistics. The
-bracket holds about 4/accuracy of the group's values; small groups (n ≤ accuracy) use the
-whole group as their bracket. A bracket the sketch missed is widened and recounted.
+wanted order statistic is first bracketed by an approximate quantile sketch (mergeable, built
+map-side); one pass then counts the values below the bracket and inside it. A bracket with at
+most `band_limit` values is resolved by a window over only its distinct values. A larger one is
+narrowed by the same procedure applied to the bracket's own values, which shrinks it by a factor
+of about accuracy/4 per level, so no task ever holds more than `band_limit` values of a group.
+Groups of at most `accuracy` values skip the sketch and use the whole group as bracket. A
+bracket the sketch missed is widened and counted again.
 """
 
 from __future__ import annotations
@@ -18,91 +20,131 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DEFAULT_ACCURACY = 10000
+DEFAULT_BAND_LIMIT = 2_000_000
+_WIDEN = (2, 20, 200, None)
 
 
-def _targets(stats_rows, keys, probs, widen):
-    """Target ranks per group and probability, with bracket bounds (None = unbounded)."""
-    out = []
-    m = len(probs)
-    for r in stats_rows:
-        n = r["_n"]
-        for i, p in enumerate(probs):
-            pos = p * (n - 1)
-            k = math.floor(pos)
-            lo = hi = None
-            if widen is not None and r["_b"] is not None:
-                lo, hi = r["_b"][i], r["_b"][i + m]
-            out.append(tuple(r[c] for c in keys) + (p, n, k, pos - k, lo, hi))
-    return out
+def _group_filter(keys: Sequence[str], group: tuple):
+    cond = F.lit(True)
+    for k, v in zip(keys, group):
+        cond = cond & (F.col(k).eqNullSafe(F.lit(v)))
+    return cond
 
 
-def exact_quantiles(values: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
-                    accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
-    """Quantiles of `value` per group of `keys`: rows (keys..., p, q), q interpolated at p·(n−1).
+def _select(values: DataFrame, keys: list[str], requests: list[tuple], key_fields: list,
+            accuracy: int, band_limit: int, parent_band: int | None = None) -> dict[tuple, float]:
+    """Order statistics of `_val` per group.
 
-    `values` must hold only non-missing values. Groups without rows are absent.
+    `requests` holds (group, p, ranks): 0-based ranks wanted in a group of n values, with p the
+    probability to bracket them by (they lie near p·n). Returns {(group, rank): value}.
+    A bracket that did not shrink below `parent_band` (many equal values) is not narrowed again:
+    its window runs over distinct values, which are then few.
     """
     spark = values.sparkSession
-    keys = list(keys)
-    probs = sorted({float(p) for p in probs})
-    v = F.col(value).cast("double")
-    values = values.select(*keys, v.alias("_val"))
-    key_fields = [values.schema[c] for c in keys]
-    schema = T.StructType(key_fields + [
-        T.StructField("p", T.DoubleType()), T.StructField("_n", T.LongType()),
-        T.StructField("_k", T.LongType()), T.StructField("_frac", T.DoubleType()),
-        T.StructField("_lo", T.DoubleType()), T.StructField("_hi", T.DoubleType())])
-
     eps = 1.0 / accuracy
-    results: dict[tuple, float] = {}
-    pending = None
-    for widen in (2, 20, 200, None):
-        if widen is not None:
-            lo_p = [max(0.0, p - widen * eps) for p in probs]
-            hi_p = [min(1.0, p + widen * eps) for p in probs]
-            stats = values.groupBy(*keys).agg(
-                F.count("*").alias("_n"),
-                F.percentile_approx("_val", lo_p + hi_p, accuracy).alias("_b")).collect()
-            # Small groups skip the sketch: the whole group is a small bracket.
-            stats = [r.asDict() | ({"_b": None} if r["_n"] <= accuracy else {}) for r in stats]
-        else:
-            stats = values.groupBy(*keys).agg(F.count("*").alias("_n")).collect()
-            stats = [r.asDict() | {"_b": None} for r in stats]
-        rows = _targets(stats, keys, probs, widen)
-        if pending is not None:
-            rows = [t for t in rows if t[:len(keys) + 1] in pending]
-        if not rows:
+    found: dict[tuple, float] = {}
+    pending = list(requests)
+    for widen in _WIDEN:
+        if not pending:
             break
+        probs = sorted({p for _, p, _ in pending})
+        stats = values.groupBy(*keys).agg(
+            F.count("*").alias("_n"),
+            *([F.percentile_approx("_val", [max(0.0, p - widen * eps) for p in probs]
+                                   + [min(1.0, p + widen * eps) for p in probs], accuracy).alias("_b")]
+              if widen is not None else [])).collect()
+        bounds = {}
+        for r in stats:
+            g = tuple(r[k] for k in keys)
+            sketch = r["_b"] if widen is not None and r["_n"] > accuracy else None
+            bounds[g] = (r["_n"], sketch)
+        rows = []
+        for tag, (g, p, ranks) in enumerate(pending):
+            n, sketch = bounds.get(g, (0, None))
+            lo = hi = None
+            if sketch is not None:
+                i = probs.index(p)
+                lo, hi = sketch[i], sketch[i + len(probs)]
+            rows.append(g + (tag, lo, hi))
+        schema = T.StructType(key_fields + [T.StructField("_tag", T.IntegerType()),
+                                            T.StructField("_lo", T.DoubleType()),
+                                            T.StructField("_hi", T.DoubleType())])
+        # One row per request (groups × probabilities): a bounded table.
         tdf = F.broadcast(spark.createDataFrame(rows, schema))
         joined = values.join(tdf, keys)
         lo, hi = F.col("_lo"), F.col("_hi")
         in_band = (lo.isNull() | (F.col("_val") >= lo)) & (hi.isNull() | (F.col("_val") <= hi))
-        below = lo.isNotNull() & (F.col("_val") < lo)
-        vc = (joined.where(in_band | below)
-              .groupBy(*keys, "p", "_n", "_k", "_frac", F.when(in_band, F.col("_val")).alias("_v"))
-              .agg(F.count("*").alias("_c")))
-        w = Window.partitionBy(*keys, "p").orderBy(F.col("_v").asc_nulls_first())
-        cum = vc.withColumn("_cum", F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-        cum = cum.withColumn("_prev", F.col("_cum") - F.col("_c"))
-        k1 = F.least(F.col("_k") + 1, F.col("_n") - 1)
-
-        def at(rank):
-            return F.max(F.when(F.col("_v").isNotNull() & (F.col("_prev") <= rank) & (rank < F.col("_cum")),
-                                F.col("_v")))
-        picked = cum.groupBy(*keys, "p", "_frac").agg(at(F.col("_k")).alias("_a"), at(k1).alias("_b"))
-        missed = set()
-        for r in picked.collect():
-            ident = tuple(r[c] for c in keys) + (r["p"],)
-            if r["_a"] is None or r["_b"] is None:
-                missed.add(ident)
-                continue
-            a, b, frac = r["_a"], r["_b"], r["_frac"]
-            results[ident] = a if frac == 0 or a == b else a + frac * (b - a)
-        expected = {t[:len(keys) + 1] for t in rows}
-        missed |= expected - set(results) - missed
-        if not missed:
-            break
-        pending = missed
-    out_schema = T.StructType(key_fields + [T.StructField("p", T.DoubleType()),
-                                            T.StructField("q", T.DoubleType())])
-    return spark.createDataFrame([k + (q,) for k, q in results.items()], out_schema)
+        counts = {r["_tag"]: (r["_below"], r["_band"]) for r in joined.groupBy("_tag").agg(
+            F.count_if(lo.isNotNull() & (F.col("_val") < lo)).alias("_below"),
+            F.count_if(in_band).alias("_band")).collect()}
+
+        retry, windowed, narrowed = [], [], []
+        for tag, (g, p, ranks) in enumerate(pending):
+            below, band = counts.get(tag, (0, 0))
+            if band == 0 or below > min(ranks) or below + band <= max(ranks):
+                retry.append((g, p, ranks))
+            elif band > band_limit and rows[tag][-2] is not None and \
+                    (parent_band is None or band < parent_band):
+                narrowed.append((tag, g, ranks, below, band))
+            else:
+                windowed.append((tag, g, ranks, below))
+
+        if windowed:
+            want = [(tag, r - below) for tag, _, ranks, below in windowed for r in ranks]
+            wdf = F.broadcast(spark.createDataFrame(want, "_tag int, _r long"))
+            small = [t for t, _, _, _ in windowed]
+            vc = (joined.where(in_band & F.col("_tag").isin(small))
+                  .groupBy("_tag", "_val").agg(F.count("*").alias("_c")))
+            w = Window.partitionBy("_tag").orderBy("_val").rowsBetween(Window.unboundedPreceding, 0)
+            cum = vc.withColumn("_cum", F.sum("_c").over(w)).withColumn("_prev", F.col("_cum") - F.col("_c"))
+            picked = cum.join(wdf, "_tag").where((F.col("_prev") <= F.col("_r")) & (F.col("_r") < F.col("_cum")))
+            offsets = {tag: (g, below) for tag, g, _, below in windowed}
+            for r in picked.select("_tag", "_r", "_val").collect():
+                g, below = offsets[r["_tag"]]
+                found[(g, r["_r"] + below)] = r["_val"]
+
+        for tag, g, ranks, below, band in narrowed:
+            lo_v, hi_v = rows[tag][-2], rows[tag][-1]
+            sub = values.where(_group_filter(keys, g) & (F.col("_val") >= lo_v) & (F.col("_val") <= hi_v)) \
+                .select(F.lit(0).alias("_one"), "_val")
+            rel = [r - below for r in ranks]
+            p_rel = min(1.0, max(0.0, (sum(rel) / len(rel)) / band))
+            inner = _select(sub, ["_one"], [((0,), p_rel, rel)], [T.StructField("_one", T.IntegerType(), False)],
+                            accuracy, band_limit, parent_band=band)
+            for r in rel:
+                if ((0,), r) in inner:
+                    found[(g, r + below)] = inner[((0,), r)]
+
+        pending = retry
+    return found
+
+
+def exact_quantiles(values: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
+                    accuracy: int = DEFAULT_ACCURACY, band_limit: int = DEFAULT_BAND_LIMIT) -> DataFrame:
+    """Quantiles of `value` per group of `keys`: rows (keys..., p, q), q interpolated at p·(n−1).
+
+    `values` must hold only non-missing values. Groups without rows are absent.
+    """
+    spark = values.sparkSession
+    keys = list(keys)
+    probs = sorted({float(p) for p in probs})
+    vals = values.select(*keys, F.col(value).cast("double").alias("_val"))
+    key_fields = [vals.schema[c] for c in keys]
+    sizes = {tuple(r[k] for k in keys): r["_n"] for r in vals.groupBy(*keys).agg(F.count("*").alias("_n")).collect()}
+    requests, plan = [], []
+    for g, n in sizes.items():
+        for p in probs:
+            pos = p * (n - 1)
+            k = math.floor(pos)
+            k1 = min(k + 1, n - 1)
+            requests.append((g, p, sorted({k, k1})))
+            plan.append((g, p, k, k1, pos - k))
+    found = _select(vals, keys, requests, key_fields, accuracy, band_limit)
+    out = []
+    for g, p, k, k1, frac in plan:
+        a, b = found.get((g, k)), found.get((g, k1))
+        if a is None or b is None:
+            raise RuntimeError(f"quantile {p} of group {g} not resolved")
+        out.append(g + (p, a if frac == 0 or a == b else a + frac * (b - a)))
+    schema = T.StructType(key_fields + [T.StructField("p", T.DoubleType()), T.StructField("q", T.DoubleType())])
+    return spark.createDataFrame(out, schema)

@@ -9,15 +9,16 @@ from ledgerlake.operators.quantiles import exact_quantiles
 from ledgerlake.plans import jobs
 
 
-@pytest.mark.parametrize("accuracy", [50, 10000])
-def test_exact_quantiles_match_numpy(spark, accuracy):
+@pytest.mark.parametrize("accuracy, band_limit", [(50, 2_000_000), (10000, 2_000_000), (50, 40)])
+def test_exact_quantiles_match_numpy(spark, accuracy, band_limit):
     rng = np.random.default_rng(7)
     groups = {"a": rng.normal(size=3000), "b": rng.integers(0, 20, size=2500).astype(float),
               "c": np.array([5.0]), "d": np.array([1.0, 2.0, 3.0, 4.0])}
     rows = [(g, float(v)) for g, vals in groups.items() for v in vals]
     df = spark.createDataFrame(rows, "g string, v double").repartition(6)
     probs = [0.05, 0.25, 0.5, 0.75, 0.95]
-    got = {(r.g, r.p): r.q for r in exact_quantiles(df, ["g"], "v", probs, accuracy=accuracy).collect()}
+    got = {(r.g, r.p): r.q for r in
+           exact_quantiles(df, ["g"], "v", probs, accuracy=accuracy, band_limit=band_limit).collect()}
     for g, vals in groups.items():
         for p in probs:
             assert got[(g, p)] == pytest.approx(float(np.quantile(vals, p)), abs=1e-9)
