@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 # Invoice times come as ISO text (`yyyy-MM-dd HH:mm:ss`, naive and meaning UTC, or with a
 # `T` and a `±hh:mm` offset), or as month-first slash dates. Spark's timestamp cast reads
-# both ISO forms; the slash form needs a pattern.
-SLASH_PATTERNS = ("M/d/yyyy H:mm[:ss]",)
+# both ISO forms; the slash form needs a pattern. The pattern without seconds comes first:
+# an optional section doubles the cost of every parse, and exports rarely carry seconds.
+SLASH_PATTERNS = ("M/d/yyyy H:mm", "M/d/yyyy H:mm:ss")
 
 
 def parse_utc_timestamp(col: Column, patterns: tuple[str, ...] = SLASH_PATTERNS,

@@ -143,3 +143,8 @@ def test_report_thresholds_and_ties(spark):
     shared = [r for r in reports.top_products_by_revenue(g.fact, g.products, k=None).collect()
               if r.description == "SHARED"]
     assert len(shared) == 1 and math.isclose(shared[0].revenue_neto, 2.0)
+
+
+def test_slash_time_with_seconds(spark):
+    valid, _ = conform.conform_source(_one(spark, InvoiceDate="1/2/2011 3:04:05"), "ecommerce_data")
+    assert valid.first().invoice_date == dt.datetime(2011, 1, 2, 3, 4, 5)
