@@ -94,3 +94,30 @@ def test_pipeline_counts_and_rerun(spark, sf001, scratch):
                                  RejectLog(spark, wh.path(*t)).read()).collect())) for t in tables}
     assert after == before
     assert first[("after_dedup", "all")] == len(before[("gold", "fact_sales")])
+
+
+def test_pipeline_repairs_a_run_stopped_part_way(spark, sf001, scratch):
+    files = spark.read.parquet(f"{sf001}/landing_files.parquet")
+    history = spark.read.parquet(f"{sf001}/rejected_history.parquet")
+    clean_root, broken_root = f"{scratch}/clean", f"{scratch}/broken"
+    pipeline.medallion_refresh(spark, files, history, clean_root, "b20111209", RUN)
+    # A run stopped part-way: bronze written, the reject-log seed cut short (no _SUCCESS
+    # marker), a stray staging table with made-up rows.
+    wh = Warehouse(spark, broken_root)
+    wh.write(spark.read.parquet(f"{sf001}/ecommerce_data.parquet").limit(5), "bronze", "ecommerce_data")
+    spark.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    try:
+        history.limit(3).write.mode("overwrite").partitionBy("batch_id", "source_dataset") \
+            .parquet(wh.path("silver", "rejected_log"))
+    finally:
+        spark.conf.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
+    spark.range(2).write.mode("overwrite").parquet(wh.path("silver", "stg_retail"))
+    pipeline.medallion_refresh(spark, files, history, broken_root, "b20111209", RUN)
+    a, b = Warehouse(spark, clean_root), Warehouse(spark, broken_root)
+    for layer, name in [("bronze", "ecommerce_data"), ("silver", "transactions"), ("gold", "fact_sales"),
+                        ("gold", "dim_products"), ("reports", "country_tickets")]:
+        x, y = a.read(layer, name), b.read(layer, name)
+        assert x.exceptAll(y).count() == 0 and y.exceptAll(x).count() == 0, (layer, name)
+    la, lb = RejectLog(spark, a.path("silver", "rejected_log")).read(), \
+        RejectLog(spark, b.path("silver", "rejected_log")).read()
+    assert la.exceptAll(lb).count() == 0 and lb.exceptAll(la).count() == 0
