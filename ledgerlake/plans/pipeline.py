@@ -90,9 +90,20 @@ def medallion_refresh(spark: SparkSession, files: DataFrame, history: DataFrame,
     fact, products, customers = (wh.read("gold", t) for t in ("fact_sales", "dim_products", "dim_customers"))
     for name, report in reports.run_business_queries(fact, products, customers).items():
         wh.write(report, "reports", name)
+    register_gold_views(spark, root)
     return wh.read("audit", f"row_counts_{batch_id}")
 
 
+GOLD_TABLES = ("fact_sales", "dim_products", "dim_customers")
+
+
+def register_gold_views(spark: SparkSession, root: str) -> None:
+    """Expose the stored gold tables as session views, so `spark.sql` serves ad hoc queries."""
+    wh = Warehouse(spark, root)
+    for name in GOLD_TABLES:
+        wh.read("gold", name).createOrReplaceTempView(name)
+
+
 def _audit(spark: SparkSession, bronze: dict[str, DataFrame], staged: dict[str, DataFrame],
            batch_rejects: DataFrame, silver: DataFrame) -> DataFrame:
     parts = []

@@ -94,6 +94,7 @@ def test_pipeline_counts_and_rerun(spark, sf001, scratch):
                                  RejectLog(spark, wh.path(*t)).read()).collect())) for t in tables}
     assert after == before
     assert first[("after_dedup", "all")] == len(before[("gold", "fact_sales")])
+    assert spark.sql("SELECT count(*) AS n FROM fact_sales").first().n == first[("after_dedup", "all")]
 
 
 def test_pipeline_repairs_a_run_stopped_part_way(spark, sf001, scratch):
