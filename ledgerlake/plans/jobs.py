@@ -422,17 +422,17 @@ def _export_files(spark: SparkSession, folder: str, ext: str) -> DataFrame:
 
 def scan_csv(spark: SparkSession, folder: str) -> DataFrame:
     files = _export_files(spark, folder, "csv").where(F.col("utf8"))
-    return landing.bind_records(landing.csv_records(files.repartition("path")))
+    return landing.bind_records(landing.csv_records(files))
 
 
 def scan_csv_encoding_fallback(spark: SparkSession, folder: str) -> DataFrame:
     files = _export_files(spark, folder, "csv").where(~F.col("utf8"))
-    return landing.bind_records(landing.csv_records(files.repartition("path")))
+    return landing.bind_records(landing.csv_records(files))
 
 
 def scan_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     files = _export_files(spark, folder, "xlsx").where(F.col("format") == "workbook")
-    return landing.bind_records(landing.workbook_records(files.repartition("path")))
+    return landing.bind_records(landing.workbook_records(files))
 
 
 def scan_mislabelled_workbooks(spark: SparkSession, folder: str) -> DataFrame:
