@@ -73,10 +73,13 @@ def harmonize_columns(df: DataFrame, aliases: Mapping[str, str] = HEADER_ALIASES
     return out
 
 
-def clean_lines(df: DataFrame, source_name: str, strict_dates: bool = True) -> DataFrame:
+def clean_lines(df: DataFrame, source_name: str, strict_dates: bool = True,
+                null_description: str | None = None) -> DataFrame:
     """Cleaned silver columns of a harmonised export, plus its extra and technical columns.
 
-    Absent raw fields come through as nulls. An unparseable invoice time stops the job.
+    Absent raw fields come through as nulls. An unparseable invoice time stops the job. With
+    `null_description` (for example 'NONE'), a null description becomes that text instead of
+    staying null, as older text conversions did.
     """
     present = set(df.columns)
 
@@ -88,7 +91,7 @@ def clean_lines(df: DataFrame, source_name: str, strict_dates: bool = True) -> D
     cleaned = [
         raw("invoice_no", "string").cast("string").alias("invoice_no"),
         clean_stock_code(raw("stock_code", "string")).alias("stock_code"),
-        clean_description(raw("description", "string")).alias("description"),
+        clean_description(raw("description", "string"), null_description).alias("description"),
         qty.alias("quantity"),
         parse_utc_timestamp(raw("invoice_date", "string"), strict=strict_dates).alias("invoice_date"),
         raw("unit_price", "double").cast("double").alias("unit_price"),
@@ -118,10 +121,10 @@ def split_valid(cleaned: DataFrame, run_time: dt.datetime | None = None,
 
 
 def conform_source(df: DataFrame, source_name: str, run_time: dt.datetime | None = None,
-                   aliases: Mapping[str, str] = HEADER_ALIASES,
-                   strict_dates: bool = True) -> tuple[DataFrame, DataFrame]:
+                   aliases: Mapping[str, str] = HEADER_ALIASES, strict_dates: bool = True,
+                   null_description: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Harmonise, clean and check one raw export; returns (valid, rejected) lines."""
-    cleaned = clean_lines(harmonize_columns(df, aliases), source_name, strict_dates)
+    cleaned = clean_lines(harmonize_columns(df, aliases), source_name, strict_dates, null_description)
     return split_valid(cleaned, run_time)
 
 

@@ -61,6 +61,11 @@ def test_text_cleaning(spark):
         [(-1, True), (-1, True), (17850, False)]
 
 
+def test_null_description_option(spark):
+    valid, _ = conform.conform_source(_one(spark, Description=None), "ecommerce_data", null_description="NONE")
+    assert valid.first().description == "NONE"
+
+
 def test_customer_text_keeps_registered(spark):
     df = spark.createDataFrame([("17850.0",)], "c string")
     from ledgerlake.functions.numeric import customer_key, is_guest
