@@ -49,7 +49,7 @@ def test_unparseable_time_fails(spark):
 
 
 def test_text_cleaning(spark):
-    rows = [("1", "\ta 1 ", "straße", 1, "1/2/2011 3:04", 1.0, None, "UK", 1),
+    rows = [("1", "\ta 1\xa0", "straße", 1, "1/2/2011 3:04", 1.0, None, "UK", 1),
             ("1", None, "  ", 1, "1/2/2011 3:04", 1.0, float("nan"), "UK", 2),
             ("1", "b", None, 1, "1/2/2011 3:04", 1.0, 17850.9, "UK", 3)]
     valid, _ = conform.conform_source(_lines(spark, rows), "ecommerce_data")
