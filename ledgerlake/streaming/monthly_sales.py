@@ -1,70 +1,44 @@
 """Monthly net sales kept current while lines stream in.
 
-A state store holds, per dedup key, the survivor seen so far (source rank, row order, month and
-revenue). When a better survivor arrives, the key emits a revenue delta: minus the old
-survivor's revenue in its month, plus the new one's in its month. Deltas are summed per month
-and batch into a small delta log; the monthly totals are its sums. Revenue travels as integer
-units of 1/10,000 of a pound, so totals are exact. No watermark: late lines count in their own
-month and nothing is dropped, so the state holds one small entry per distinct key.
+Each micro-batch reduces its valid lines to one candidate per dedup key (source rank, row
+order, month and revenue) and writes them to its own epoch folder of a slim change log. The
+monthly totals are read as the keep-last survivor per key over the log, summed per month: a
+line later displaced by its survivor counts only through the survivor, wherever the batches
+fall, and late lines count in their own month (no watermark, nothing dropped). Revenue travels
+as integer units of 1/10,000 of a pound, so totals are exact. All of it runs in the JVM:
+grouping by key is a distributed shuffle, with no per-key Python.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from ledgerlake.operators.dedup import DEDUP_KEY, SOURCE_RANK
+from ledgerlake.operators.dedup import DEDUP_KEY, SOURCE_RANK, keep_last
 from ledgerlake.sinks.tables import path_exists
-from ledgerlake.sources.workbooks import ship_by_value
 from ledgerlake.streaming.silver_merge import ROW_ORDER, cleaned_stream
 
-ship_by_value(__name__)
-
 UNITS_PER_POUND = 10_000
-DELTA_SCHEMA = "month int, units long, lines long"
-STATE_SCHEMA = "rank int, seq long, month int, units long"
 
 
-def survivor_deltas(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Per key: compare the best new line with the stored survivor and emit the change."""
-    old = state.get if state.exists else None
-    best = old
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        top = pdf.sort_values([SOURCE_RANK, ROW_ORDER]).iloc[-1]
-        cand = (int(top[SOURCE_RANK]), int(top[ROW_ORDER]), int(top["month"]), int(top["units"]))
-        if best is None or cand[:2] > tuple(best[:2]):
-            best = cand
-    if best is None or (old is not None and tuple(best) == tuple(old)):
-        return
-    state.update(best)
-    rows = [(best[2], best[3], 1)]
-    if old is not None:
-        rows.append((old[2], -old[3], -1))
-    yield pd.DataFrame(rows, columns=["month", "units", "lines"])
+def candidates(valid: DataFrame) -> DataFrame:
+    """Valid lines as (key, rank, row order, month, revenue units)."""
+    return valid.select(
+        *DEDUP_KEY, SOURCE_RANK, ROW_ORDER,
+        (F.year("invoice_date") * 100 + F.month("invoice_date")).alias("month"),
+        F.round(F.col("quantity") * F.col("unit_price") * UNITS_PER_POUND).cast("long").alias("units"))
 
 
 def start(sources: dict[str, DataFrame], root: str, checkpoint: str, available_now: bool = True,
           processing_time: str | None = None):
     """Start the live aggregation; returns the StreamingQuery."""
-    valid = cleaned_stream(sources).where(F.col("_ok"))
-    keyed = valid.select(
-        *DEDUP_KEY, SOURCE_RANK, ROW_ORDER,
-        (F.year("invoice_date") * 100 + F.month("invoice_date")).alias("month"),
-        F.round(F.col("quantity") * F.col("unit_price") * UNITS_PER_POUND).cast("long").alias("units"))
-    deltas = keyed.groupBy(*DEDUP_KEY).applyInPandasWithState(
-        survivor_deltas, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    lines = candidates(cleaned_stream(sources).where(F.col("_ok")))
 
     def write_batch(batch: DataFrame, epoch: int) -> None:
-        batch.groupBy("month").agg(F.sum("units").alias("units"), F.sum("lines").alias("lines")) \
-            .write.mode("overwrite").parquet(f"{root}/deltas/epoch={epoch}")
+        keep_last(batch, order=(SOURCE_RANK, ROW_ORDER)) \
+            .write.mode("overwrite").parquet(f"{root}/candidates/epoch={epoch}")
 
-    writer = deltas.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    writer = lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=processing_time) if processing_time else \
         writer.trigger(availableNow=available_now)
     return writer.start()
@@ -72,14 +46,13 @@ def start(sources: dict[str, DataFrame], root: str, checkpoint: str, available_n
 
 def current_totals(spark: SparkSession, root: str) -> DataFrame:
     """Monthly net sales after the last completed batch, oldest first."""
-    path = f"{root}/deltas"
+    path = f"{root}/candidates"
     if not path_exists(spark, path):
         return spark.createDataFrame([], "anio bigint, mes bigint, ventas_netas double")
-    totals = spark.read.parquet(path).groupBy("month").agg(
-        F.sum("units").alias("units"), F.sum("lines").alias("lines"))
-    return (totals.where(F.col("lines") > 0)
-            .select((F.col("month") / 100).cast("long").alias("anio"),
-                    (F.col("month") % 100).cast("long").alias("mes"),
-                    (F.col("units").cast("decimal(38,0)") / F.lit(UNITS_PER_POUND)).cast("double")
-                    .alias("ventas_netas"))
+    survivors = keep_last(spark.read.parquet(path), order=(SOURCE_RANK, ROW_ORDER))
+    totals = survivors.groupBy("month").agg(F.sum("units").alias("units"))
+    return (totals.select((F.col("month") / 100).cast("long").alias("anio"),
+                          (F.col("month") % 100).cast("long").alias("mes"),
+                          (F.col("units").cast("decimal(38,0)") / F.lit(UNITS_PER_POUND)).cast("double")
+                          .alias("ventas_netas"))
             .orderBy("anio", "mes"))
