@@ -31,33 +31,48 @@ def _group_filter(keys: Sequence[str], group: tuple):
     return cond
 
 
-def _select(values: DataFrame, keys: list[str], requests: list[tuple], key_fields: list,
-            accuracy: int, band_limit: int, parent_band: int | None = None) -> dict[tuple, float]:
-    """Order statistics of `_val` per group.
+def _interpolation_ranks(n: int, p: float) -> list[int]:
+    k = math.floor(p * (n - 1))
+    return sorted({k, min(k + 1, n - 1)})
+
+
+def _select(values: DataFrame, keys: list[str], requests: list[tuple] | None, key_fields: list,
+            accuracy: int, band_limit: int, parent_band: int | None = None,
+            probs: Sequence[float] = ()) -> tuple[dict[tuple, float], dict[tuple, int]]:
+    """Order statistics of `_val` per group, and the size of each group.
 
     `requests` holds (group, p, ranks): 0-based ranks wanted in a group of n values, with p the
-    probability to bracket them by (they lie near p·n). Returns {(group, rank): value}.
+    probability to bracket them by (they lie near p·n). Without requests, the ranks that
+    interpolate each of `probs` are requested in every group, once the first pass has counted
+    the groups. Returns ({(group, rank): value}, {group: n}).
     A bracket that did not shrink below `parent_band` (many equal values) is not narrowed again:
     its window runs over distinct values, which are then few.
     """
     spark = values.sparkSession
     eps = 1.0 / accuracy
     found: dict[tuple, float] = {}
-    pending = list(requests)
+    sizes: dict[tuple, int] = {}
+    pending = None if requests is None else list(requests)
     for widen in _WIDEN:
-        if not pending:
+        if pending is not None and not pending:
             break
-        probs = sorted({p for _, p, _ in pending})
+        wanted = sorted({float(p) for p in probs}) if pending is None else sorted({p for _, p, _ in pending})
         stats = values.groupBy(*keys).agg(
             F.count("*").alias("_n"),
-            *([F.percentile_approx("_val", [max(0.0, p - widen * eps) for p in probs]
-                                   + [min(1.0, p + widen * eps) for p in probs], accuracy).alias("_b")]
+            *([F.percentile_approx("_val", [max(0.0, p - widen * eps) for p in wanted]
+                                   + [min(1.0, p + widen * eps) for p in wanted], accuracy).alias("_b")]
               if widen is not None else [])).collect()
         bounds = {}
         for r in stats:
             g = tuple(r[k] for k in keys)
             sketch = r["_b"] if widen is not None and r["_n"] > accuracy else None
             bounds[g] = (r["_n"], sketch)
+        if pending is None:
+            sizes = {g: n for g, (n, _) in bounds.items()}
+            pending = [(g, p, _interpolation_ranks(n, p)) for g, n in sizes.items() for p in wanted]
+            if not pending:
+                break
+        probs = wanted
         rows = []
         for tag, (g, p, ranks) in enumerate(pending):
             n, sketch = bounds.get(g, (0, None))
@@ -109,14 +124,15 @@ def _select(values: DataFrame, keys: list[str], requests: list[tuple], key_field
                 .select(F.lit(0).alias("_one"), "_val")
             rel = [r - below for r in ranks]
             p_rel = min(1.0, max(0.0, (sum(rel) / len(rel)) / band))
-            inner = _select(sub, ["_one"], [((0,), p_rel, rel)], [T.StructField("_one", T.IntegerType(), False)],
-                            accuracy, band_limit, parent_band=band)
+            inner, _ = _select(sub, ["_one"], [((0,), p_rel, rel)],
+                               [T.StructField("_one", T.IntegerType(), False)],
+                               accuracy, band_limit, parent_band=band)
             for r in rel:
                 if ((0,), r) in inner:
                     found[(g, r + below)] = inner[((0,), r)]
 
         pending = retry
-    return found
+    return found, sizes
 
 
 def exact_quantiles(values: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
@@ -130,21 +146,17 @@ def exact_quantiles(values: DataFrame, keys: Sequence[str], value: str, probs: S
     probs = sorted({float(p) for p in probs})
     vals = values.select(*keys, F.col(value).cast("double").alias("_val"))
     key_fields = [vals.schema[c] for c in keys]
-    sizes = {tuple(r[k] for k in keys): r["_n"] for r in vals.groupBy(*keys).agg(F.count("*").alias("_n")).collect()}
-    requests, plan = [], []
+    found, sizes = _select(vals, keys, None, key_fields, accuracy, band_limit, probs=probs)
+    out = []
     for g, n in sizes.items():
         for p in probs:
             pos = p * (n - 1)
             k = math.floor(pos)
             k1 = min(k + 1, n - 1)
-            requests.append((g, p, sorted({k, k1})))
-            plan.append((g, p, k, k1, pos - k))
-    found = _select(vals, keys, requests, key_fields, accuracy, band_limit)
-    out = []
-    for g, p, k, k1, frac in plan:
-        a, b = found.get((g, k)), found.get((g, k1))
-        if a is None or b is None:
-            raise RuntimeError(f"quantile {p} of group {g} not resolved")
-        out.append(g + (p, a if frac == 0 or a == b else a + frac * (b - a)))
+            frac = pos - k
+            a, b = found.get((g, k)), found.get((g, k1))
+            if a is None or b is None:
+                raise RuntimeError(f"quantile {p} of group {g} not resolved")
+            out.append(g + (p, a if frac == 0 or a == b else a + frac * (b - a)))
     schema = T.StructType(key_fields + [T.StructField("p", T.DoubleType()), T.StructField("q", T.DoubleType())])
     return spark.createDataFrame(out, schema)
