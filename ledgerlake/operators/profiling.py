@@ -220,6 +220,15 @@ def profile_text_lengths(df: DataFrame, table: str, accuracy: int = DEFAULT_ACCU
                       F.col("max_length").cast("long").alias("max_length"))
 
 
+def double_text(c: Column) -> Column:
+    """A double as its shortest round-trip digits with a decimal point, without an exponent
+    from 1e7 up to 1e16 (Spark's own text switches to an exponent at 1e7)."""
+    plain = F.regexp_replace(c.cast("decimal(38,10)").cast("string"), "0+$", "")
+    plain = F.when(plain.endswith("."), F.concat(plain, F.lit("0"))).otherwise(plain)
+    big = (F.abs(c) >= 1e7) & (F.abs(c) < 1e16)
+    return F.when(big, plain).otherwise(c.cast("string"))
+
+
 def value_counts(df: DataFrame, table: str) -> DataFrame:
     """Long form of distinct non-missing values with their row counts.
 
@@ -231,8 +240,9 @@ def value_counts(df: DataFrame, table: str) -> DataFrame:
     for f in fields:
         c = _q(f.name)
         numeric = isinstance(f.dataType, NUMERIC_TYPES)
+        text = double_text(c) if isinstance(f.dataType, FLOAT_TYPES) else c.cast("string")
         cells.append(F.when(~is_missing(f), F.struct(
-            F.lit(f.name).alias("c"), c.cast("string").alias("value"),
+            F.lit(f.name).alias("c"), text.alias("value"),
             (c.cast("double") if numeric else F.lit(None).cast("double")).alias("num"),
             (F.lit(None).cast("string") if numeric else c).alias("txt"))))
     long = df.select(F.explode(F.array(*cells)).alias("_cell")).where(F.col("_cell").isNotNull())

@@ -88,3 +88,10 @@ def test_large_sample_uses_threshold_bisection(spark, monkeypatch):
     monkeypatch.setattr(profiling, "TOPK_SAMPLE_LIMIT", 10 ** 6)
     ref = {r._row_seq for r in profiling.seeded_sample(df, n=321, seed=9).collect()}
     assert len(got) == 321 and got == ref
+
+
+def test_double_text_has_no_exponent_in_plain_range(spark):
+    vals = [1.0, 0.52, 20009.0, 12345678.9, 10000000.0, 123456789012345.0, 2.5e16]
+    df = spark.createDataFrame([(v,) for v in vals], "v double")
+    got = [r.t for r in df.select(profiling.double_text(F.col("v")).alias("t")).collect()]
+    assert got == ["1.0", "0.52", "20009.0", "12345678.9", "10000000.0", "123456789012345.0", "2.5E16"]
