@@ -20,6 +20,8 @@ from ledgerlake.llm.tables import stored, with_row_key
 from ledgerlake.llm.textarrays import Words, gram_hashes, slices, span_hashes, text_bytes, words_of
 
 GRAM_WORDS = 6
+#: An edge with more than this share of all compared edges is joined by broadcast; so few can exist.
+HOT_SHARE = 1 / 2000
 
 
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -134,7 +136,8 @@ def remove_repeats(docs: DataFrame, window: int = 20, id_col: str = "doc_id", te
     Most anchors occur once, and a join drops their paths. A path that recurs unbranched is
     settled as one piece against the coordinates of its first source. Only where paths branch, or
     loop within themselves, are single edges compared, once per distinct path. All minima
-    are aggregated before the shuffle, so a passage in a third of the documents is no hot group.
+    are aggregated before the shuffle, and the few edges with a large share of all rows are joined by
+    broadcast, so a passage in a third of the documents makes no task large.
     """
     gram = min(GRAM_WORDS, window)
     docs, key = with_row_key(docs, id_col)
@@ -160,9 +163,14 @@ def remove_repeats(docs: DataFrame, window: int = 20, id_col: str = "doc_id", te
     edges = (texts.join(branches, "key")
              .mapInArrow(_edges(window, gram), "anchor long, edge long, key long, start int"))
     firsts = (edges.groupBy("anchor", "edge").agg(F.min(place).alias("source"), F.count("*").alias("n"))
-              .where("n > 1").select("anchor", "edge", "source"))
-    later = (edges.join(firsts, ["anchor", "edge"]).where(place != F.col("source"))
-             .select("key", "start", F.lit(1).alias("edges")))
+              .where("n > 1"))
+    compared = sources.join(branching, "anchor", "left_semi").agg(F.sum("source.edges")).first()[0] or 0
+    is_hot = F.col("n") > 1 + compared * HOT_SHARE
+    hot = F.broadcast(firsts.where(is_hot).drop("n"))
+    common = firsts.where(~is_hot).drop("n")
+    later = (edges.join(hot, ["anchor", "edge"]).union(
+                 edges.join(hot.drop("source"), ["anchor", "edge"], "left_anti").join(common, ["anchor", "edge"]))
+             .where(place != F.col("source")).select("key", "start", F.lit(1).alias("edges")))
 
     result = (texts.join(_span_lists(repeats.union(later)), "key", "left")
               .mapInArrow(_kept(window), "key long, n_words long, n_removed long, kept_text string"))
