@@ -1,8 +1,8 @@
 """Exact money arithmetic.
 
-Revenue is quantity × price on doubles. Prices carry at most a few decimals, so rounding each
-line to 1/10,000 of a pound recovers its exact value, and a decimal sum is then exact and the
-same under any partitioning or order. The total is returned as a double.
+Revenue is quantity × price on doubles. Each line becomes a decimal with twelve places, which is
+finer than a double of that size can tell apart, and a decimal sum is the same under any
+partitioning or order. The total is returned as a double.
 """
 
 from __future__ import annotations
@@ -10,17 +10,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-LINE_DECIMAL = "decimal(18,4)"
+LINE_DECIMAL = "decimal(38,12)"
 
 
 def exact_sum(col: Column) -> Column:
-    """Exact, order-independent sum of money values, as a double."""
-    return F.sum(col.cast(LINE_DECIMAL)).cast("double")
+    """Exact, order-independent sum of money values, as a double; infinite when a value is."""
+    infinite = F.sum(F.when(F.abs(col) == float("inf"), col))
+    return F.coalesce(infinite, F.sum(col.cast(LINE_DECIMAL)).cast("double"))
 
 
 def exact_sum_if(cond: Column, col: Column) -> Column:
     """Exact sum over rows where `cond` holds; 0 when none do."""
-    return F.coalesce(F.sum(F.when(cond, col.cast(LINE_DECIMAL))).cast("double"), F.lit(0.0))
+    return F.coalesce(exact_sum(F.when(cond, col)), F.lit(0.0))
 
 
 def rate_pct(part: Column, whole: Column) -> Column:

@@ -20,7 +20,9 @@ def parse_utc_timestamp(col: Column, patterns: tuple[str, ...] = SLASH_PATTERNS,
     reads stops the job with an error naming the text; a null stays null.
     """
     text = col.cast("string")
-    parsed = F.coalesce(text.try_cast("timestamp"),
+    # The cast alone would read a bare time as a moment of the current day.
+    dated = F.when(text.rlike(r"^\s*\d{4}-\d{1,2}-\d{1,2}"), text)
+    parsed = F.coalesce(dated.try_cast("timestamp"),
                         *[F.try_to_timestamp(text, F.lit(p)) for p in patterns])
     if not strict:
         return parsed

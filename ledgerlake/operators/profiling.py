@@ -185,10 +185,13 @@ def profile_histogram(df: DataFrame, table: str, bins: int = HISTOGRAM_BINS) ->
     grid = mm.select(*KEYS, "_lo", "_hi",
                      F.explode(F.when(const, F.array(F.lit(1))).otherwise(F.sequence(F.lit(1), F.lit(bins))))
                      .alias("bin"))
-    # One row per profiled column: a bounded table, safe to broadcast.
+    # The division may round across an edge, so the bin is moved to where its published bounds hold
+    # the value. One row per profiled column: a bounded table, safe to broadcast.
+    near = F.floor((F.col("value") - F.col("_lo")) / width) + 1
+    moved = (F.when(F.col("value") < F.col("_lo") + (near - 1) * width, near - 1)
+             .when(F.col("value") >= F.col("_lo") + near * width, near + 1).otherwise(near))
     binned = vals.join(F.broadcast(mm), KEYS).select(
-        *KEYS, F.when(const, F.lit(1)).otherwise(
-            F.least(F.floor((F.col("value") - F.col("_lo")) / width) + 1, F.lit(bins))).alias("bin"))
+        *KEYS, F.when(const, F.lit(1)).otherwise(F.least(moved, F.lit(bins))).alias("bin"))
     counts = binned.groupBy(*KEYS, "bin").agg(F.count("*").alias("n"))
     out = grid.join(counts, KEYS + ["bin"], "left")
     return out.select(

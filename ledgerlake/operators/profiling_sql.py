@@ -115,10 +115,10 @@ WITH v AS ({_numeric_long()}),
 mm AS (SELECT table_name, column_name, min(value) AS lo, max(value) AS hi FROM v GROUP BY ALL),
 grid AS (SELECT table_name, column_name, lo, hi, b AS bin
          FROM mm, range(1, 51) r(b) WHERE hi > lo OR b = 1),
-binned AS (SELECT v.table_name, v.column_name,
-                  CASE WHEN hi = lo THEN 1
-                       ELSE least(CAST(floor((value - lo) / ((hi - lo) / 50.0)) AS BIGINT) + 1, 50) END AS bin
-           FROM v JOIN mm USING (table_name, column_name)),
+binned AS (SELECT v.table_name, v.column_name, g.bin
+           FROM v JOIN grid g ON v.table_name = g.table_name AND v.column_name = g.column_name
+            AND (g.hi = g.lo OR (value >= lo + (g.bin - 1) * ((hi - lo) / 50.0)
+                                 AND (value < lo + g.bin * ((hi - lo) / 50.0) OR g.bin = 50)))),
 cnt AS (SELECT table_name, column_name, bin, count(*) AS n FROM binned GROUP BY ALL)
 SELECT g.table_name, g.column_name, CAST(g.bin AS BIGINT) AS bin,
        CASE WHEN hi = lo THEN lo ELSE lo + (g.bin - 1) * ((hi - lo) / 50.0) END AS lower,

@@ -155,6 +155,16 @@ def reject_log_repeats(log: DataFrame) -> DataFrame:
                       (F.col("n_rows") - F.col("n_lines")).alias("n_repeats"), "n_seen_before")
 
 
+def reject_log_compaction(log: DataFrame) -> DataFrame:
+    """One row per rejected line with the first and last batch that logged it.
+
+    A line is a log row without its audit columns; nulls compare equal, and so do NaNs.
+    """
+    line_cols = ["invoice_no", "stock_code", "description", "quantity", "invoice_date", "unit_price", "customer_id",
+                 "country", "is_guest_customer", "is_return", "source_dataset", "rejection_reason"]
+    return log.groupBy(*line_cols).agg(F.min("batch_id").alias("first_batch_id"), F.max("batch_id").alias("last_batch_id"))
+
+
 def inconsistent_descriptions(silver: DataFrame) -> DataFrame:
     """Codes with more than one distinct non-empty description."""
     agg = (silver.where(has_text(F.col("description")))

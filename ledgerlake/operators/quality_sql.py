@@ -114,3 +114,9 @@ UNION ALL
 SELECT 'online_retail', 'key', sum(n), count(*), sum(n) - count(*)
 FROM (SELECT count(*) AS n FROM online_retail
       GROUP BY Invoice, StockCode, Customer_ID, InvoiceDate, Quantity)"""
+
+REJECT_LOG_COMPACTION_SQL = """
+SELECT invoice_no, stock_code, description, quantity, invoice_date, unit_price, customer_id, country,
+       is_guest_customer, is_return, source_dataset, rejection_reason,
+       min(batch_id) AS first_batch_id, max(batch_id) AS last_batch_id
+FROM rejected_history GROUP BY ALL"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.categories import CATEGORY_RULES, DEFAULT_CATEGORY, categorize
@@ -13,7 +13,7 @@ FACT_COLUMNS = ("invoice_no", "stock_code", "customer_id", "date_id", "exact_tim
                 "source_dataset")
 
 
-def fact_sales(silver: DataFrame) -> DataFrame:
+def fact_sales(silver: DataFrame, *extra: Column) -> DataFrame:
     """One row per silver line with its UTC date and signed revenue (net despite its name).
 
     A projection only: no shuffle.
@@ -24,7 +24,7 @@ def fact_sales(silver: DataFrame) -> DataFrame:
         F.col("invoice_date").alias("exact_timestamp"),
         "country", "quantity", "unit_price",
         (F.col("quantity") * F.col("unit_price")).alias("gross_revenue"),
-        "is_return", "source_dataset",
+        "is_return", "source_dataset", *extra,
     )
 
 
@@ -51,6 +51,12 @@ def dim_customers(silver: DataFrame) -> DataFrame:
                         .otherwise(F.lit("Registered"))))
 
 
+def typed_sales(silver: DataFrame) -> DataFrame:
+    """fact_sales with each line's customer_type, so that reports by type need no customer join."""
+    kind = F.when(F.col("is_guest_customer"), F.lit("Guest")).otherwise(F.lit("Registered"))
+    return fact_sales(silver, kind.alias("customer_type"))
+
+
 def latest_valid_description(silver: DataFrame) -> DataFrame:
     """Per code, its most recent non-empty description; ties go to the greatest text.
 
@@ -65,4 +71,4 @@ def latest_valid_description(silver: DataFrame) -> DataFrame:
 
 
 __all__ = ["GUEST_ID", "FACT_COLUMNS", "fact_sales", "canonical_description", "dim_products",
-           "dim_customers", "latest_valid_description"]
+           "dim_customers", "typed_sales", "latest_valid_description"]

@@ -9,6 +9,7 @@ write it under a fresh run folder of the warehouse and return it read back.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,8 +73,7 @@ def approx_country_tickets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_type_behavior(spark: SparkSession, folder: str) -> DataFrame:
-    g = _gold(spark, folder)
-    return reports.customer_type_behavior(g.fact, g.customers)
+    return reports.customer_type_behavior(star.typed_sales(gold_plan.silver_from_tables(spark, folder)))
 
 
 def undescribed_products(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,8 +89,7 @@ def unique_product_codes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_category_net_sales(spark: SparkSession, folder: str) -> DataFrame:
-    g = _gold(spark, folder)
-    return reports.monthly_category_net_sales(g.fact, g.products)
+    return reports.monthly_category_net_sales_from_silver(gold_plan.silver_from_tables(spark, folder))
 
 
 def country_monthly_net_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,18 +100,20 @@ def monthly_return_rate(spark: SparkSession, folder: str) -> DataFrame:
     return reports.monthly_return_rate(_gold(spark, folder).fact)
 
 
+def country_monthly_return_value(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.country_monthly_return_value(_gold(spark, folder).fact)
+
+
 def daily_net_sales(spark: SparkSession, folder: str) -> DataFrame:
     return reports.daily_net_sales(_gold(spark, folder).fact)
 
 
 def customer_type_monthly(spark: SparkSession, folder: str) -> DataFrame:
-    g = _gold(spark, folder)
-    return reports.customer_type_monthly(g.fact, g.customers)
+    return reports.customer_type_monthly(star.typed_sales(gold_plan.silver_from_tables(spark, folder)))
 
 
 def category_product_counts(spark: SparkSession, folder: str) -> DataFrame:
-    g = _gold(spark, folder)
-    return reports.category_product_counts(g.fact, g.products)
+    return reports.category_product_counts_from_lines(_product_lines(spark, folder))
 
 
 def country_return_rates(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,7 +141,8 @@ def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_source_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.monthly_source_coverage(_gold(spark, folder).fact)
+    valid = gold_plan.conform_all(gold_plan.read_bronze(spark, folder)).valid
+    return reports.monthly_source_coverage(valid[ECOMMERCE], valid[RETAIL])
 
 
 def latest_valid_description(spark: SparkSession, folder: str) -> DataFrame:
@@ -275,6 +277,11 @@ def reject_log_repeats(spark: SparkSession, folder: str) -> DataFrame:
     return quality.reject_log_repeats(read_table(spark, folder, REJECT_HISTORY))
 
 
+def reject_log_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    ensure_utc(spark)
+    return quality.reject_log_compaction(read_table(spark, folder, REJECT_HISTORY))
+
+
 def inconsistent_descriptions(spark: SparkSession, folder: str) -> DataFrame:
     return quality.inconsistent_descriptions(gold_plan.silver_from_tables(spark, folder))
 
@@ -467,13 +474,23 @@ def medallion_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def run_business_queries(spark: SparkSession, folder: str) -> DataFrame:
     """The seven reports in pipeline order, each run to completion before the next.
 
-    The first failure stops the run. Returns one row per report with its row count.
+    Silver is stored once and all reports read it. Each report is stored before the next one starts,
+    so the first failure stops the run. Returns every row of every report, as JSON, in its order.
     """
-    g = _gold(spark, folder)
-    rows = []
-    for name, report in reports.run_business_queries(g.fact, g.products, g.customers).items():
-        rows.append((len(rows) + 1, name, report.count()))
-    return spark.createDataFrame(rows, "position int, report string, n_rows bigint")
+    root = new_run_folder(spark, "run_business_queries")
+
+    def store(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{root}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{root}/{name}")
+
+    g = gold_plan.gold_from_silver(store(gold_plan.silver_from_tables(spark, folder), "silver"))
+    out = None
+    for position, (name, report) in enumerate(reports.run_business_queries(g.fact, g.products, g.customers).items(), 1):
+        rows = store(report.withColumn("_order", F.monotonically_increasing_id()), name).select(
+            F.lit(position).alias("position"), F.lit(name).alias("report"), F.col("_order").alias("row_order"),
+            F.to_json(F.struct(*report.columns)).alias("row"))
+        out = rows if out is None else out.unionByName(rows)
+    return out
 
 
 def _report_rows(df: DataFrame, section: str, ids: list[str]) -> DataFrame:
@@ -537,14 +554,18 @@ JDBC_TABLE = "SILVER_TRANSACTIONS"
 def sink_jdbc_bulk(spark: SparkSession, folder: str) -> DataFrame:
     """Load the silver transactions into a database table and read the table back.
 
-    The URL comes from `spark.ledgerlake.jdbc.url`; without one, an in-memory Derby database
-    inside this process is used.
+    The URL comes from `spark.ledgerlake.jdbc.url`. With a local master it may be unset, and an
+    in-memory Derby database inside this process is used; executors of a cluster could not share it.
     """
-    url = spark.conf.get(JDBC_URL_CONF, None) or "jdbc:derby:memory:ledgerlake;create=true"
+    url = spark.conf.get(JDBC_URL_CONF, None)
+    if not url:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+            raise ValueError(f"Set {JDBC_URL_CONF} to a database that every executor can reach")
+        url = "jdbc:derby:memory:ledgerlake;create=true"
     silver = gold_plan.silver_from_tables(spark, folder)
     jdbc.write_table(silver, url, JDBC_TABLE, partitions=spark.sparkContext.defaultParallelism)
     # Spark creates the columns with quoted lower-case names.
-    preds = jdbc.modulo_predicates('ABS("customer_id" * 7 + "quantity")', spark.sparkContext.defaultParallelism)
+    preds = jdbc.modulo_predicates('ABS(COALESCE("customer_id", 0) * 7 + COALESCE("quantity", 0))', spark.sparkContext.defaultParallelism)
     back = jdbc.read_table(spark, url, JDBC_TABLE, predicates=preds)
     return back.select(*SILVER_COLUMNS)
 

@@ -248,13 +248,23 @@ CUSTOMER_COHORTS_SQL = SILVER_CTES + """
   SELECT customer_id, year(date_id) * 100 + month(date_id) AS ym,
          sum(CAST(gross_revenue AS DECIMAL(18,4))) AS rev
   FROM fact_sales WHERE customer_id <> -1 GROUP BY ALL
-), fm AS (SELECT customer_id, min(ym) AS cohort FROM pm GROUP BY customer_id)
+), fm AS (SELECT customer_id, min(year(date_id) * 100 + month(date_id)) AS cohort
+          FROM fact_sales WHERE NOT is_return GROUP BY customer_id)
 SELECT CAST(cohort // 100 AS BIGINT) AS cohort_anio, CAST(cohort % 100 AS BIGINT) AS cohort_mes,
        CAST(ym // 100 AS BIGINT) AS anio, CAST(ym % 100 AS BIGINT) AS mes,
        count(*) AS n_customers, CAST(sum(rev) AS DOUBLE) AS net_revenue
-FROM pm JOIN fm USING (customer_id) GROUP BY cohort, ym"""
+FROM pm JOIN fm USING (customer_id) WHERE ym >= cohort GROUP BY cohort, ym"""
 
 MONTHLY_SOURCE_COVERAGE_SQL = SILVER_CTES + """
-SELECT CAST(year(date_id) AS BIGINT) AS anio, CAST(month(date_id) AS BIGINT) AS mes,
-       source_dataset, count(*) AS n_lines
+, held AS (
+  SELECT invoice_date, bool_or(src_rank = 0) AS e, bool_or(src_rank = 1) AS r
+  FROM valid GROUP BY invoice_no, stock_code, customer_id, invoice_date, quantity
+)
+SELECT CAST(year(invoice_date) AS BIGINT) AS anio, CAST(month(invoice_date) AS BIGINT) AS mes,
+       count_if(e AND NOT r) AS only_ecommerce, count_if(r AND NOT e) AS only_retail, count_if(e AND r) AS both
+FROM held GROUP BY 1, 2"""
+
+COUNTRY_MONTHLY_RETURN_VALUE_SQL = SILVER_CTES + """
+SELECT country, CAST(year(date_id) AS BIGINT) AS anio, CAST(month(date_id) AS BIGINT) AS mes,
+       coalesce(CAST(sum(CAST(gross_revenue AS DECIMAL(18,4))) FILTER (is_return) AS DOUBLE), 0.0) AS returns
 FROM fact_sales GROUP BY 1, 2, 3"""

@@ -13,13 +13,14 @@ lines × 100 / lines as doubles. Top-k reports break ties on the group key, asce
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.categories import categorize
 from ledgerlake.functions.money import LINE_DECIMAL, exact_sum, exact_sum_if, rate_pct
 from ledgerlake.functions.numeric import GUEST_ID
 from ledgerlake.functions.text import has_text
+from ledgerlake.operators.dedup import DEDUP_KEY
 
 TOP_K = 10
 MIN_LINES = 50
@@ -120,18 +121,18 @@ def country_tickets(fact: DataFrame, k: int | None = TOP_K) -> DataFrame:
     return out.orderBy(F.col("total_transacciones").desc(), F.col("country").asc_nulls_last()).limit(k)
 
 
-# Relative standard deviation of the invoice-count sketch: 4 standard errors inside 2%, so
-# every country stays within bounds even with many countries.
-TICKETS_RSD = 0.005
+# Size of the invoice-count sketch: 2^14 registers have a standard error of 0.65%, a third of the
+# 2% that counts may be off. Small countries are counted almost exactly.
+TICKETS_LOG_SIZE = 14
 
 
-def approx_country_tickets(fact: DataFrame, rsd: float = TICKETS_RSD) -> DataFrame:
-    """country_tickets for every country from a HyperLogLog++ distinct count of invoices.
+def approx_country_tickets(fact: DataFrame, log_size: int = TICKETS_LOG_SIZE) -> DataFrame:
+    """country_tickets for every country from a HyperLogLog sketch of its invoices.
 
     One pass with map-side sketches instead of the two shuffles an exact distinct count needs.
     """
     return (fact.groupBy("country")
-            .agg(F.approx_count_distinct("invoice_no", rsd).alias("total_transacciones"),
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("invoice_no", F.lit(log_size))).alias("total_transacciones"),
                  exact_sum(F.col("gross_revenue")).alias("_revenue"))
             .select("country", F.col("total_transacciones").cast("long").alias("total_transacciones"),
                     F.try_divide(F.col("_revenue"), F.col("total_transacciones").cast("double"))
@@ -161,9 +162,19 @@ def join_customers(per: DataFrame, customers: DataFrame) -> DataFrame:
     return hot.unionByName(rest)
 
 
-def customer_type_behavior(fact: DataFrame, customers: DataFrame) -> DataFrame:
-    """Guests against registered customers: invoices, revenue, average ticket, return rate."""
-    joined = join_customers(_per_customer_invoice(fact), customers)
+def _typed_invoices(fact: DataFrame, customers: DataFrame | None, *extra) -> DataFrame:
+    """Invoice totals with their customer type, from the dimension or from the fact's own column."""
+    if customers is not None:
+        return join_customers(_per_customer_invoice(fact, *extra), customers)
+    return _per_customer_invoice(fact, "customer_type", *extra)
+
+
+def customer_type_behavior(fact: DataFrame, customers: DataFrame | None = None) -> DataFrame:
+    """Guests against registered customers: invoices, revenue, average ticket, return rate.
+
+    Without customers, the fact must have a customer_type column, as star.typed_sales adds.
+    """
+    joined = _typed_invoices(fact, customers)
     agg = joined.groupBy("customer_type").agg(
         F.count_distinct("invoice_no").alias("total_transacciones"),
         F.sum("_revenue").cast("double").alias("total_revenue"),
@@ -212,6 +223,12 @@ def country_monthly_net_sales(fact: DataFrame) -> DataFrame:
         F.count_distinct("invoice_no").alias("n_invoices"))
 
 
+def country_monthly_return_value(fact: DataFrame) -> DataFrame:
+    """Signed value of return lines per country (as stored), year and month; 0 for months without returns."""
+    return fact.groupBy("country", *_year_month()).agg(
+        exact_sum_if(F.col("is_return"), F.col("gross_revenue")).alias("returns"))
+
+
 def monthly_return_rate(fact: DataFrame) -> DataFrame:
     """Lines, return lines and return-line percentage per year and month."""
     agg = fact.groupBy(*_year_month()).agg(F.count("*").alias("n_lines"),
@@ -227,14 +244,31 @@ def daily_net_sales(fact: DataFrame) -> DataFrame:
         exact_sum(F.col("gross_revenue")).alias("ventas_netas"))
 
 
-def customer_type_monthly(fact: DataFrame, customers: DataFrame) -> DataFrame:
-    """Distinct invoices and net revenue per customer type, year and month."""
-    joined = join_customers(_per_customer_invoice(fact, *_year_month()), customers)
+def customer_type_monthly(fact: DataFrame, customers: DataFrame | None = None) -> DataFrame:
+    """Distinct invoices and net revenue per customer type, year and month.
+
+    Without customers, the fact must have a customer_type column, as star.typed_sales adds.
+    """
+    joined = _typed_invoices(fact, customers, *_year_month())
     return joined.groupBy("customer_type", "anio", "mes").agg(
         F.count_distinct("invoice_no").alias("total_transacciones"),
         F.sum("_revenue").cast("double").alias("total_revenue"))
 
 
+def monthly_category_net_sales_from_silver(silver: DataFrame) -> DataFrame:
+    """monthly_category_net_sales in one pass: months per product, then its category over all of them."""
+    per = silver.groupBy("stock_code", *_year_month("invoice_date")).agg(
+        F.sum((F.col("quantity") * F.col("unit_price")).cast(LINE_DECIMAL)).alias("_revenue"),
+        F.max("description").alias("_described"))
+    described = per.withColumn("category", categorize(F.max("_described").over(Window.partitionBy("stock_code"))))
+    return described.groupBy("anio", "mes", "category").agg(F.sum("_revenue").cast("double").alias("ventas_netas"))
+
+
+def category_product_counts_from_lines(lines: DataFrame) -> DataFrame:
+    """category_product_counts from product_lines_from_silver."""
+    return lines.groupBy("category").agg(F.count("*").alias("n_products"), F.sum("_lines").cast("long").alias("n_lines"))
+
+
 def category_product_counts(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Products and fact lines per category; a category without lines counts 0."""
     lines = fact.groupBy("stock_code").agg(F.count("*").alias("_lines"))
@@ -315,18 +349,18 @@ def run_business_queries(fact: DataFrame, products: DataFrame, customers: DataFr
 
 
 def customer_cohorts(fact: DataFrame) -> DataFrame:
-    """Registered customers by the month of their first purchase (cohort) and each later month:
-    active customers and their net revenue.
+    """Registered customers by the month of their first purchase (cohort), in that month and each
+    later one: active customers and their net revenue.
 
-    The fact is first reduced to one row per customer and month, so the join with each
-    customer's first month sees at most one row per customer-month.
+    A return is no purchase: months before the first one, and customers who only returned, are out.
+    The fact is first reduced to one row per customer and month.
     """
     ym = F.year("date_id").cast("long") * 100 + F.month("date_id").cast("long")
     per_month = (fact.where(F.col("customer_id") != GUEST_ID)
                  .groupBy("customer_id", ym.alias("_ym"))
-                 .agg(_dec_revenue().alias("_revenue")))
-    first = per_month.groupBy("customer_id").agg(F.min("_ym").alias("_cohort"))
-    joined = per_month.join(first, "customer_id")
+                 .agg(_dec_revenue().alias("_revenue"), F.count_if(~F.col("is_return")).alias("_purchases")))
+    first = F.min(F.when(F.col("_purchases") > 0, F.col("_ym"))).over(Window.partitionBy("customer_id"))
+    joined = per_month.withColumn("_cohort", first).where("_ym >= _cohort")
     agg = joined.groupBy("_cohort", "_ym").agg(
         F.count("*").alias("n_customers"), F.sum("_revenue").cast("double").alias("net_revenue"))
     return agg.select(
@@ -336,6 +370,10 @@ def customer_cohorts(fact: DataFrame) -> DataFrame:
         "n_customers", "net_revenue")
 
 
-def monthly_source_coverage(fact: DataFrame) -> DataFrame:
-    """Fact lines per year, month and the export whose copy survived the merge."""
-    return fact.groupBy(*_year_month(), "source_dataset").agg(F.count("*").alias("n_lines"))
+def monthly_source_coverage(ecommerce: DataFrame, retail: DataFrame) -> DataFrame:
+    """Invoice lines per year and month that only one export holds, and that both hold, by the dedup key."""
+    sides = ecommerce.select(*DEDUP_KEY, F.lit(1).alias("_side")).union(retail.select(*DEDUP_KEY, F.lit(2)))
+    held = sides.groupBy(*DEDUP_KEY).agg(F.min("_side").alias("_low"), F.max("_side").alias("_high"))
+    return held.groupBy(*_year_month("invoice_date")).agg(
+        F.count_if(F.col("_high") == 1).alias("only_ecommerce"), F.count_if(F.col("_low") == 2).alias("only_retail"),
+        F.count_if(F.col("_low") != F.col("_high")).alias("both"))

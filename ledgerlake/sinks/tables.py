@@ -7,7 +7,10 @@ the stored table rather than from the raw files.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from ledgerlake.operators.conform import REJECT_COLUMNS
 
@@ -80,7 +83,9 @@ class RejectLog:
         self.path = path.rstrip("/")
 
     def _batch_path(self, batch_id: str) -> str:
-        return f"{self.path}/batch_id={batch_id}"
+        # Escaped as Spark escapes partition values.
+        name = re.sub(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""", lambda m: f"%{ord(m[0]):02X}", batch_id)
+        return f"{self.path}/batch_id={name}"
 
     def seed(self, history: DataFrame) -> None:
         """Start the log from an existing history table (all of its batches)."""
@@ -99,5 +104,8 @@ class RejectLog:
             .parquet(f"{self._batch_path(batch_id)}/source_dataset={source}")
 
     def read(self) -> DataFrame:
-        df = self.spark.read.option("basePath", self.path).parquet(self.path)
-        return df.select(*REJECT_COLUMNS, "batch_id")
+        """The whole log; batch ids stay text even where all of them look like numbers."""
+        log = self.spark.read.option("basePath", self.path)
+        fields = [T.StructField(f.name, T.StringType()) if f.name in self.PARTITIONS else f
+                  for f in log.parquet(self.path).schema]
+        return log.schema(T.StructType(fields)).parquet(self.path).select(*REJECT_COLUMNS, "batch_id")

@@ -35,7 +35,7 @@ def start(files: DataFrame, root: str, checkpoint: str, folders: dict[str, str]
         batch.persist()
         try:
             for dataset, folder in folders.items():
-                chosen = landing.loadable_files(batch, folder)
+                chosen = landing.loadable_files(batch, folder).dropDuplicates(["path"])
                 done = _loaded_paths(spark, root, dataset, epoch)
                 if done is not None:
                     chosen = chosen.join(done, "path", "left_anti")

@@ -14,19 +14,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.money import exact_sum
 from ledgerlake.operators.dedup import DEDUP_KEY, SOURCE_RANK, keep_last
 from ledgerlake.sinks.tables import path_exists
 from ledgerlake.streaming.silver_merge import ROW_ORDER, cleaned_stream
 
-UNITS_PER_POUND = 10_000
-
 
 def candidates(valid: DataFrame) -> DataFrame:
-    """Valid lines as (key, rank, row order, month, revenue units)."""
+    """Valid lines as (key, rank, row order, month, revenue)."""
     return valid.select(
         *DEDUP_KEY, SOURCE_RANK, ROW_ORDER,
         (F.year("invoice_date") * 100 + F.month("invoice_date")).alias("month"),
-        F.round(F.col("quantity") * F.col("unit_price") * UNITS_PER_POUND).cast("long").alias("units"))
+        (F.col("quantity") * F.col("unit_price")).alias("revenue"))
 
 
 def start(sources: dict[str, DataFrame], root: str, checkpoint: str, available_now: bool = True,
@@ -50,9 +49,8 @@ def current_totals(spark: SparkSession, root: str) -> DataFrame:
     if not path_exists(spark, path):
         return spark.createDataFrame([], "anio bigint, mes bigint, ventas_netas double")
     survivors = keep_last(spark.read.parquet(path), order=(SOURCE_RANK, ROW_ORDER))
-    totals = survivors.groupBy("month").agg(F.sum("units").alias("units"))
+    totals = survivors.groupBy("month").agg(exact_sum(F.col("revenue")).alias("ventas_netas"))
     return (totals.select((F.col("month") / 100).cast("long").alias("anio"),
                           (F.col("month") % 100).cast("long").alias("mes"),
-                          (F.col("units").cast("decimal(38,0)") / F.lit(UNITS_PER_POUND)).cast("double")
-                          .alias("ventas_netas"))
+                          "ventas_netas")
             .orderBy("anio", "mes"))
