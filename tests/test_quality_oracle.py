@@ -12,7 +12,7 @@ from tests.oracle import assert_same
 NAMES = [
     "late_arrivals", "invoice_attribute_conflicts", "country_variants", "stock_code_collisions",
     "source_overlap", "duplicate_price_conflicts", "reject_reason_summary", "reject_log_repeats",
-    "audit_row_counts", "profile_duplicates",
+    "audit_row_counts", "profile_duplicates", "reject_log_compaction",
 ]
 
 

@@ -13,6 +13,7 @@ UNORDERED = [
     "daily_product_net_revenue", "guest_share_by_country", "latest_valid_description",
     "unify_silver", "fact_sales", "dim_products", "dim_customers", "transform_ecommerce",
     "transform_retail", "customer_cohorts", "monthly_source_coverage",
+    "country_monthly_return_value",
 ]
 ORDERED = [
     "monthly_net_sales", "category_revenue_returns", "top_products_by_revenue",
