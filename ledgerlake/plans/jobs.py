@@ -480,7 +480,7 @@ def run_business_queries(spark: SparkSession, folder: str) -> DataFrame:
     root = new_run_folder(spark, "run_business_queries")
 
     def store(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{root}/{name}")
+        df.write.mode("overwrite").parquet(f"{root}/{name}")
         return spark.read.schema(df.schema).parquet(f"{root}/{name}")
 
     g = gold_plan.gold_from_silver(store(gold_plan.silver_from_tables(spark, folder), "silver"))

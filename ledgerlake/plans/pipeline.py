@@ -17,7 +17,7 @@ from ledgerlake.operators.conform import SILVER_COLUMNS, conform_source
 from ledgerlake.operators.dedup import unify
 from ledgerlake.plans import reports
 from ledgerlake.session import ensure_utc
-from ledgerlake.sinks.tables import RejectLog, Warehouse, path_exists
+from ledgerlake.sinks.tables import RejectLog, Warehouse
 from ledgerlake.sources import landing
 
 SOURCES = ("ecommerce_data", "online_retail")
@@ -59,9 +59,9 @@ def medallion_refresh(spark: SparkSession, files: DataFrame, history: DataFrame,
             wh.write(fn(table, name), "profiles", f"{name}_{kind}")
 
     # Silver staging and this batch's rejects. The log starts from the history once; a
-    # completed seed leaves its _SUCCESS marker, so a seed cut short is redone.
+    # completed seed leaves a marker, so a seed cut short is redone.
     log = RejectLog(spark, wh.path("silver", "rejected_log"))
-    if not path_exists(spark, log.path + "/_SUCCESS"):
+    if not log.is_seeded():
         log.seed(history)
     rejects = None
     for name in SOURCES:

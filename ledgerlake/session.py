@@ -39,5 +39,11 @@ def warehouse_root(spark: SparkSession) -> str:
 
 
 def new_run_folder(spark: SparkSession, label: str) -> str:
-    """A fresh folder name for one run of a job, so concurrent runs never share files."""
+    """Where one run of a job keeps its tables and stream progress.
+
+    With `spark.ledgerlake.warehouse.dir` set, every run of the job uses the same folder there, so it
+    replaces its tables and resumes its streams. Otherwise each run gets a fresh folder.
+    """
+    if spark.conf.get(WAREHOUSE_CONF, None):
+        return f"{warehouse_root(spark)}/{label}"
     return f"{warehouse_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"

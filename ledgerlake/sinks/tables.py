@@ -77,6 +77,7 @@ class RejectLog:
     """
 
     PARTITIONS = ("batch_id", "source_dataset")
+    SEEDED = "_seeded"
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -91,6 +92,12 @@ class RejectLog:
         """Start the log from an existing history table (all of its batches)."""
         history.select(*REJECT_COLUMNS, "batch_id").write.mode("overwrite") \
             .partitionBy(*self.PARTITIONS).parquet(self.path)
+        marker, fs = _hadoop_path(self.spark, f"{self.path}/{self.SEEDED}")
+        fs.create(marker).close()
+
+    def is_seeded(self) -> bool:
+        """A seed ran to its end. Spark's own marker counts too, but not every cluster writes it."""
+        return any(path_exists(self.spark, f"{self.path}/{name}") for name in (self.SEEDED, "_SUCCESS"))
 
     def write_batch(self, rejects: DataFrame, batch_id: str) -> None:
         """Replace every row of `batch_id` with `rejects` (which may be empty)."""

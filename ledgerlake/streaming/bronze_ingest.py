@@ -19,11 +19,11 @@ FOLDERS = {"ecommerce_data": "/landing/ecommerce_data/", "online_retail": "/land
 
 
 def _loaded_paths(spark: SparkSession, root: str, dataset: str, epoch: int) -> DataFrame | None:
-    path = f"{root}/bronze/{dataset}"
+    """Paths that earlier batches loaded, from a table with one row per file."""
+    path = f"{root}/loaded_files/{dataset}"
     if not path_exists(spark, path):
         return None
-    done = spark.read.parquet(path)
-    return done.where(F.col("epoch") != epoch).select("path").distinct()
+    return spark.read.parquet(path).where(F.col("epoch") != epoch).select("path")
 
 
 def start(files: DataFrame, root: str, checkpoint: str, folders: dict[str, str] = FOLDERS,
@@ -41,6 +41,7 @@ def start(files: DataFrame, root: str, checkpoint: str, folders: dict[str, str]
                     chosen = chosen.join(done, "path", "left_anti")
                 records = landing.read_records(chosen)
                 records.write.mode("overwrite").parquet(f"{root}/bronze/{dataset}/epoch={epoch}")
+                chosen.select("path").write.mode("overwrite").parquet(f"{root}/loaded_files/{dataset}/epoch={epoch}")
         finally:
             batch.unpersist()
 

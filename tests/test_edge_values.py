@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -10,8 +11,10 @@ from ledgerlake.functions.money import exact_sum
 from ledgerlake.functions.timeparse import parse_utc_timestamp
 from ledgerlake.operators.profiling import profile_histogram
 from ledgerlake.plans import jobs, reports
+from ledgerlake.session import WAREHOUSE_CONF
 from ledgerlake.sinks.tables import RejectLog
 from ledgerlake.sources import landing
+from ledgerlake.streaming import bronze_ingest
 from pyspark.sql import functions as F
 
 
@@ -93,12 +96,32 @@ def test_batch_ids_stay_text(spark, sf001, scratch):
 
 def test_the_report_run_returns_every_row(spark, sf01):
     rows = jobs.run_business_queries(spark, sf01).orderBy("position", "row_order").collect()
-    assert {r.position for r in rows} == set(range(1, 8))
-    months = [json.loads(r.row) for r in rows if r.report == "monthly_net_sales"]
-    assert months == [json.loads(x) for x in jobs.monthly_net_sales(spark, sf01).toJSON().collect()]
+    for name in ("monthly_net_sales", "country_tickets", "undescribed_products"):
+        alone = getattr(jobs, name)(spark, sf01).toJSON().collect()
+        assert [json.loads(r.row) for r in rows if r.report == name] == [json.loads(x) for x in alone]
 
 
 def test_return_value_counts_months_without_returns(spark):
     fact = spark.createDataFrame([("France", dt.date(2011, 1, 1), 5.0, False), ("France", dt.date(2011, 2, 1), -2.5, True)],
                                  "country string, date_id date, gross_revenue double, is_return boolean")
     assert sorted(map(tuple, reports.country_monthly_return_value(fact).collect())) == [("France", 2011, 1, 0.0), ("France", 2011, 2, -2.5)]
+
+
+def test_a_named_warehouse_is_replaced_and_resumed(spark, sf001, scratch):
+    spark.conf.set(WAREHOUSE_CONF, scratch)
+    try:
+        loaded = [jobs.incremental_bronze_ingest(spark, sf001).count() for _ in range(2)]
+        facts = [jobs.fact_sales(spark, sf001).count() for _ in range(2)]
+    finally:
+        spark.conf.unset(WAREHOUSE_CONF)
+    assert loaded[0] == loaded[1] > 0 and facts[0] == facts[1] > 0
+    assert sorted(p.name for p in Path(scratch).iterdir()) == ["fact_sales", "incremental_bronze_ingest"]
+
+
+def test_a_path_repeated_within_a_batch_loads_once(spark, scratch):
+    content = bytearray(b"InvoiceNo,Quantity\n536365,2\n")
+    rows = [("/landing/ecommerce_data/a.csv", content)] * 2 + [("/landing/ecommerce_data/b.csv", content)]
+    spark.createDataFrame(rows, "path string, content binary").write.parquet(f"{scratch}/files")
+    files = spark.readStream.schema("path string, content binary").parquet(f"{scratch}/files")
+    bronze_ingest.start(files, f"{scratch}/tables", f"{scratch}/progress").awaitTermination()
+    assert bronze_ingest.loaded_records(spark, f"{scratch}/tables").count() == 2
