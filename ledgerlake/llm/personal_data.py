@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.spans import overlap_test
 from ledgerlake.llm.tables import stored, with_row_key
 from ledgerlake.llm.textarrays import slices
 
@@ -21,8 +22,11 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-#: What an unseen identifier looks like: at least six digits, with single separators.
-CANDIDATE = re.compile(r"(?<![0-9A-Za-z])[0-9A-Za-z]*(?:[0-9][-._/]?){6,}(?![0-9A-Za-z])")
+#: What an unseen identifier looks like: a word that ends in a digit, and groups of digits with single
+#: separators. It needs MIN_DIGITS digits. Possessive groups keep the search linear in long digit runs.
+CANDIDATE = re.compile(r"(?<![0-9A-Za-z])(?:(?<![0-9][-._/])|(?=[A-Za-z]))"
+                       r"[0-9A-Za-z]++(?<=[0-9])(?:[-._/][0-9]++)*+(?![0-9A-Za-z])")
+MIN_DIGITS = 6
 CONTEXT_CHARS = 60
 SPAN = "struct<kind string, start int, end int>"
 
@@ -66,8 +70,9 @@ def _occurrences(text: str) -> list[tuple[int, int, int, str, str]]:
     The context is the two words before and the word after, in lower case.
     """
     base = pattern_matches(text)
+    known = overlap_test([(a, b) for a, _, b in base])
     found = base + [(m.start(), len(KINDS), m.end()) for m in CANDIDATE.finditer(text)
-                    if not any(a < m.end() and m.start() < b for a, _, b in base)]
+                    if sum(map(str.isdigit, m[0])) >= MIN_DIGITS and not known(*m.span())]
     result = []
     for start, kind, end in sorted(found):
         before = text[max(0, start - CONTEXT_CHARS):start].lower().split()[-2:]

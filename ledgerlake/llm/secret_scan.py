@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.automata import ProbabilisticAutomaton
+from ledgerlake.llm.spans import overlap_test
 from ledgerlake.llm.textarrays import slices
 
 #: The pattern matches, in the order in which spans with the same start are listed.
@@ -21,7 +22,6 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
-MAX_LENGTH = 200
 SPANS = "array<struct<kind string, start int, end int>>"
 
 #: Letters and digits count by class, so that a format is learnt and not its examples.
@@ -51,7 +51,7 @@ class CredentialGrammar:
     def __init__(self, examples: dict[str, list[str]]):
         self.automata = []
         for values in examples.values():
-            shapes = [_shape(v[:MAX_LENGTH]) for v in values]
+            shapes = [_shape(v) for v in values]
             automaton = ProbabilisticAutomaton(shapes)
             scores = sorted(map(automaton.log_likelihood, shapes))
             self.automata.append((automaton, scores[len(scores) // 20]))
@@ -64,25 +64,26 @@ class CredentialGrammar:
         """All pattern matches, and candidates outside them that the grammar accepts."""
         base = pattern_matches(text)
         spans = [(start, kind, end) for start, kind, end, _ in base]
+        known = overlap_test([(start, end) for start, _, end, _ in base])
         for m in CANDIDATE.finditer(text):
-            value = m[0]
-            if (not value.isalpha() and len(value) <= MAX_LENGTH and any(c.isdigit() for c in value)
-                    and not any(s < m.end() and m.start() < e for s, _, e in spans) and self.accepts(value)):
+            if any(map(str.isdigit, m[0])) and not known(*m.span()) and self.accepts(m[0]):
                 spans.append((m.start(), len(KINDS), m.end()))
         return [((*KINDS, LEARNT)[kind], start, end) for start, kind, end in sorted(spans)]
 
 
-def learn_grammar(docs: DataFrame, max_examples: int = 300, max_texts: int = 20_000, text_col: str = "text") -> CredentialGrammar:
+def learn_grammar(docs: DataFrame, max_examples: int = 300, max_texts: int = 20_000, max_length: int = 200,
+                  text_col: str = "text") -> CredentialGrammar:
     """Infer the grammar from credentials that the patterns find in about max_texts texts.
 
-    Texts are chosen by a hash. At most max_examples different credentials of each kind are used.
+    Texts are chosen by a hash. At most max_examples different credentials of each kind are used,
+    none longer than max_length. The grammar then scores candidates of any length.
     """
     share = max_texts / max(1, docs.count())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = {(kind, value[:MAX_LENGTH]) for t in pc.fill_null(batch.column(0), "").to_pylist()
-                     for _, kind, _, value in pattern_matches(t)}
+            found = {(kind, value) for t in pc.fill_null(batch.column(0), "").to_pylist()
+                     for _, kind, _, value in pattern_matches(t) if len(value) <= max_length}
             kinds, values = zip(*sorted(found)) if found else ((), ())
             yield pa.RecordBatch.from_arrays([pa.array(kinds, pa.int32()), pa.array(values, pa.string())], ["kind", "value"])
 
