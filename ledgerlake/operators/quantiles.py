@@ -160,3 +160,17 @@ def exact_quantiles(values: DataFrame, keys: Sequence[str], value: str, probs: S
             out.append(g + (p, a if frac == 0 or a == b else a + frac * (b - a)))
     schema = T.StructType(key_fields + [T.StructField("p", T.DoubleType()), T.StructField("q", T.DoubleType())])
     return spark.createDataFrame(out, schema)
+
+
+def bin_limits(values: DataFrame, key: str, value: str, bins: int, accuracy: int = DEFAULT_ACCURACY,
+               band_limit: int = DEFAULT_BAND_LIMIT) -> dict[object, list[float]]:
+    """For each key with n values, the ceil(n·k/bins)-th smallest for k = 1 to bins - 1.
+
+    A value is above the k-th limit exactly if at least k/bins of the key's values are smaller.
+    """
+    vals = values.select(key, F.col(value).cast("double").alias("_val"))
+    sizes = {r[0]: r[1] for r in vals.groupBy(key).count().collect()}
+    ranks = {g: [-(-n * k // bins) - 1 for k in range(1, bins)] for g, n in sizes.items()}
+    requests = [((g,), k / bins, [rank]) for g, of in ranks.items() for k, rank in enumerate(of, 1)]
+    found, _ = _select(vals, [key], requests, [vals.schema[key]], accuracy, band_limit)
+    return {g: [found[(g,), rank] for rank in of] for g, of in ranks.items()}

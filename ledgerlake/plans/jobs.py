@@ -14,10 +14,10 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.operators import profiling, quality, star
+from ledgerlake.operators import gate, profiling, quality, sequences, star
 from ledgerlake.operators.conform import REJECT_COLUMNS, SILVER_COLUMNS
 from ledgerlake.plans import gold as gold_plan
-from ledgerlake.plans import pipeline, reports
+from ledgerlake.plans import behavior, pipeline, reports
 from ledgerlake.session import ensure_utc, new_run_folder
 from ledgerlake.sinks import jdbc
 from ledgerlake.sinks.tables import RejectLog, Warehouse
@@ -145,6 +145,25 @@ def monthly_source_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return reports.monthly_source_coverage(valid[ECOMMERCE], valid[RETAIL])
 
 
+def customer_rfm(spark: SparkSession, folder: str) -> DataFrame:
+    """Registered customers scored by how recently, how often and for how much they buy."""
+    wh, _ = _run(spark, "customer_rfm")
+    wh.write(behavior.customer_activity(_gold(spark, folder).fact), "gold", "customer_activity")
+    return behavior.customer_rfm(wh.read("gold", "customer_activity"))
+
+
+def returned_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    """Registered customers' returns with the purchase that each follows."""
+    return behavior.returned_purchases(_gold(spark, folder).fact)
+
+
+def product_affinity(spark: SparkSession, folder: str) -> DataFrame:
+    """Products that at least one percent of all baskets hold together."""
+    wh, _ = _run(spark, "product_affinity")
+    wh.write(behavior.baskets(_gold(spark, folder).fact), "gold", "baskets")
+    return behavior.product_affinity(wh.read("gold", "baskets"))
+
+
 def latest_valid_description(spark: SparkSession, folder: str) -> DataFrame:
     return star.latest_valid_description(gold_plan.silver_from_tables(spark, folder))
 
@@ -212,6 +231,18 @@ def dim_customers(spark: SparkSession, folder: str) -> DataFrame:
     return _gold_table(spark, folder, "dim_customers")
 
 
+def gold_quality_gate(spark: SparkSession, folder: str) -> DataFrame:
+    """Check a new star schema and publish it only if every blocking check passes."""
+    wh, log = _run(spark, "gold_quality_gate")
+    silver = _unify(spark, folder, wh, log)
+    built = gold_plan.gold_from_silver(silver)
+    wh.write(gate.gold_checks(built.fact, built.products, built.customers, quality.inconsistent_descriptions(silver)),
+             "audit", "gold_checks")
+    checks = wh.read("audit", "gold_checks")
+    gate.publish(wh, {"fact_sales": built.fact, "dim_products": built.products, "dim_customers": built.customers}, checks)
+    return checks
+
+
 def quarantine_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Both sources' rejected lines, cleaned as silver, with reason, run time and batch id."""
     conformed = gold_plan.conform_all(gold_plan.read_bronze(spark, folder), RUN_TIME)
@@ -461,6 +492,20 @@ def ingest_bronze_retail(spark: SparkSession, folder: str) -> DataFrame:
     return _ingest(spark, folder, RETAIL)
 
 
+def invoice_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Invoice numbers that each export table and each landing folder lacks within its sequence."""
+    wh, _ = _run(spark, "invoice_gaps")
+    bronze = _bronze(spark, folder)
+    exports = {ECOMMERCE: bronze[ECOMMERCE].select("InvoiceNo"), RETAIL: bronze[RETAIL].select("Invoice")}
+    exports |= {f: landing.load_folder(_files(spark, folder), f).select("invoice_no") for f in EXPORT_FOLDERS.values()}
+    numbers = None
+    for name, invoices in exports.items():
+        part = invoices.select(F.lit(name).alias("export_name"), sequences.invoice_number(F.col(invoices.columns[0])).alias("number"))
+        numbers = part if numbers is None else numbers.unionByName(part)
+    wh.write(numbers.distinct(), "audit", "invoice_numbers")
+    return sequences.missing_runs(wh.read("audit", "invoice_numbers"), "export_name", "number")
+
+
 # ---------------------------------------------------------------- pipeline and database load
 
 def medallion_refresh(spark: SparkSession, folder: str) -> DataFrame:
