@@ -21,7 +21,7 @@ from ledgerlake.plans import behavior, pipeline, reports
 from ledgerlake.session import ensure_utc, new_run_folder
 from ledgerlake.sinks import jdbc
 from ledgerlake.sinks.tables import RejectLog, Warehouse
-from ledgerlake.sources import landing
+from ledgerlake.sources import csv_folder, landing
 from ledgerlake.streaming import bronze_ingest, monthly_sales, silver_merge
 from ledgerlake.streaming import sources as stream_sources
 from ledgerlake.sources.tables import ECOMMERCE, LANDING, REJECT_HISTORY, RETAIL, read_table
@@ -492,6 +492,15 @@ def ingest_bronze_retail(spark: SparkSession, folder: str) -> DataFrame:
     return _ingest(spark, folder, RETAIL)
 
 
+def load_export_folder(spark: SparkSession, path: str) -> DataFrame:
+    """Replace the bronze table with the CSV exports in the folder at `path`; all source columns stay."""
+    wh, _ = _run(spark, "load_export_folder")
+    wh.write(csv_folder.csv_texts(spark, path), "staging", "export_texts")
+    wh.write(csv_folder.parse_texts(wh.read("staging", "export_texts"), {"_row_seq": "long"}), "bronze", "exports")
+    wh.drop("staging", "export_texts")
+    return wh.read("bronze", "exports")
+
+
 def invoice_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Invoice numbers that each export table and each landing folder lacks within its sequence."""
     wh, _ = _run(spark, "invoice_gaps")

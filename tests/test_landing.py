@@ -6,13 +6,15 @@ import datetime as dt
 import io
 import re
 import zipfile
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from ledgerlake.plans import jobs
-from ledgerlake.sources import landing
+from ledgerlake.sources import csv_folder, landing
 
 HEADERS = {
     "source_index": ["index"], "invoice_no": ["InvoiceNo", "Invoice"], "stock_code": ["StockCode"],
@@ -202,3 +204,30 @@ def test_made_up_files(spark):
     assert (c.invoice_no, c.quantity, c.invoice_date, c.unit_price, c.customer_id, c.description) == \
         ("3", 4, "2011-04-30 19:02:00", 0.52, None, None)
     assert got["d.xlsx"].description == "café £"
+
+
+def test_a_folder_is_read_in_splits(spark, scratch):
+    """Made-up exports with line breaks in fields, other column orders and unknown columns."""
+    one = '﻿InvoiceNo,Description,Note,Quantity\r\n1,"a ""b"",\r\n\r\nc",x,3\r\n\r\n2,,NA,4.0\r\n' + "".join(
+        f'{i},"line\n\n{i}",n{i},{i}\n' for i in range(3, 200))
+    (Path(scratch) / "one.csv").write_bytes(one.encode())
+    (Path(scratch) / "two.csv").write_bytes(b"Quantity,path,InvoiceNo\n5,p,9")
+    (Path(scratch) / "notes.txt").write_bytes(b'"')
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    try:
+        loaded = csv_folder.parse_texts(csv_folder.csv_texts(spark, scratch)).orderBy("path", "record_no").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    rows = [(r.record_no, r.invoice_no, r.description, r.Note, r.quantity, r.path_) for r in loaded]
+    assert rows[:2] == [(1, "1", 'a "b",\r\n\r\nc', "x", 3, None), (2, "2", None, None, 4, None)]
+    assert rows[2:-1] == [(i, str(i), f"line\n\n{i}", f"n{i}", i, None) for i in range(3, 200)]
+    assert rows[-1] == (1, "9", None, None, 5, "p")
+
+
+def test_a_folder_without_exports_or_with_an_unclosed_quote_fails(spark, scratch):
+    for folder in (scratch, scratch + "/none"):
+        with pytest.raises(FileNotFoundError):
+            csv_folder.csv_texts(spark, folder)
+    (Path(scratch) / "a.csv").write_text('InvoiceNo\n"1\n2\n')
+    with pytest.raises(PySparkException, match="Unclosed quote"):
+        csv_folder.csv_texts(spark, scratch).collect()
