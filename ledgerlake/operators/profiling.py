@@ -161,7 +161,7 @@ def profile_numeric_detail(df: DataFrame, table: str, accuracy: int = DEFAULT_AC
     dev = vals.join(F.broadcast(med), KEYS).select(*KEYS, F.abs(F.col("value") - F.col("_med")).alias("d"))
     mad = exact_quantiles(dev, KEYS, "d", [0.5], accuracy).select(*KEYS, F.col("q").alias("mad"))
     n = F.col("_n").cast("double")
-    skew = F.when(n >= 3, F.col("_g1") * F.sqrt(n * (n - 1)) / (n - 2))
+    skew = sample_skewness("_g1", n)
     kurt = F.when(n >= 4, ((n + 1) * F.col("_g2") + 6) * (n - 1) / ((n - 2) * (n - 3)))
     cols = column_list(df.sparkSession, df, table, numeric_fields(df)).drop("dtype")
     out = (cols.join(mom, KEYS, "left").join(qw, KEYS, "left").join(mad, KEYS, "left")
@@ -326,10 +326,18 @@ def approx_column_overview(df: DataFrame, table: str, rsd: float = OVERVIEW_RSD,
     return out.select(*KEYS, "dtype", "n_missing", n_distinct.cast("long").alias("n_distinct"))
 
 
-def profile_alerts(df: DataFrame, table: str, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+def sample_skewness(g1: str, n: Column) -> Column:
+    """Skewness with the sample correction; null below three values."""
+    return F.when(n >= 3, F.col(g1) * F.sqrt(n * (n - 1)) / (n - 2))
+
+
+def profile_alerts(df: DataFrame, table: str) -> DataFrame:
     """Alerts per column: constant, unique, high_cardinality, missing, zeros, skewed."""
     ov = profile_column_overview(df, table)
-    detail = profile_numeric_detail(df, table, accuracy).select(*KEYS, "n_zeros", "skewness")
+    finite = F.when(F.abs("value") != float("inf"), F.col("value"))
+    shape = numeric_values(df, table).groupBy(*KEYS).agg(
+        F.count_if(F.col("value") == 0).alias("n_zeros"), F.count(finite).cast("double").alias("_n"), F.skewness(finite).alias("_g1"))
+    detail = shape.select(*KEYS, "n_zeros", sample_skewness("_g1", F.col("_n")).alias("skewness"))
     rows = missing_counts(df, table).select(*KEYS, "n_rows")
     j = ov.join(rows, KEYS).join(detail, KEYS, "left")
     non_missing = F.col("n_rows") - F.col("n_missing")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,9 +16,19 @@ from ledgerlake.operators.dedup import DEDUP_KEY, SOURCE_RANK, union_sources
 
 # Rows per block of the running maximum in `late_arrivals`; each block is one window task.
 ROWS_PER_BLOCK = 1 << 20
-# Most blocks: the per-block maxima are broadcast, so their count is bounded; beyond it the
-# blocks grow instead (the window spills to disk).
-MAX_BLOCKS = 100_000
+# Most blocks: their bounds and maxima pass through the driver, so their count is bounded; beyond
+# it the blocks grow instead (the window spills to disk).
+MAX_BLOCKS = 10_000
+
+
+def with_blocks(df: DataFrame, order: str, rows_per_block: int) -> DataFrame:
+    """Add `_block`, which rises with `order` and takes about `rows_per_block` rows per value."""
+    n_blocks = min(MAX_BLOCKS, max(1, -(-df.count() // rows_per_block)))
+    cuts = df.approxQuantile(order, [i / n_blocks for i in range(1, n_blocks)], 0.25 / n_blocks) if n_blocks > 1 else []
+    if cuts:
+        splits = [-float("inf"), *sorted(set(cuts)), float("inf")]
+        return Bucketizer(splits=splits, inputCol=order, outputCol="_block", handleInvalid="skip").transform(df)
+    return df.where(F.col(order).isNotNull()).withColumn("_block", F.lit(0.0))
 
 
 def running_max_before(df: DataFrame, order: str, value: str, out: str,
@@ -25,16 +36,12 @@ def running_max_before(df: DataFrame, order: str, value: str, out: str,
     """Add `out` = max of `value` over rows whose `order` is strictly smaller.
 
     A running maximum over a global order, computed without an unpartitioned window: rows
-    are cut into blocks of consecutive `order` values; each block takes its own running
-    maximum in one task, and a small table of per-block maxima (one row per block) carries
-    the maximum of all earlier blocks into it. `order` must be integral.
+    are cut into blocks of about `rows_per_block` at approximate quantiles of `order`; each block
+    takes its own running maximum in one task, and a small table of per-block maxima (one row per
+    block) carries the maximum of all earlier blocks into it. Rows with equal `order` share a block.
+    `order` must be numeric; rows where it is null are left out.
     """
-    bounds = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi"), F.count("*").alias("n")).first()
-    if bounds is None or bounds["n"] == 0:
-        return df.withColumn(out, F.lit(None).cast(df.schema[value].dataType))
-    n_blocks = min(MAX_BLOCKS, max(1, -(-bounds["n"] // rows_per_block)))
-    width = max(1, -(-(bounds["hi"] - bounds["lo"] + 1) // n_blocks))
-    blocked = df.withColumn("_block", F.floor((F.col(order) - F.lit(bounds["lo"])) / F.lit(width)))
+    blocked = with_blocks(df, order, rows_per_block)
     inside = Window.partitionBy("_block").orderBy(F.col(order)).rangeBetween(Window.unboundedPreceding, -1)
     blocked = blocked.withColumn("_in_block", F.max(value).over(inside))
     per_block = blocked.groupBy("_block").agg(F.max(value).alias("_block_max"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ledgerlake.operators import gate, profiling, quality, sequences, star
 from ledgerlake.operators.conform import REJECT_COLUMNS, SILVER_COLUMNS
 from ledgerlake.plans import gold as gold_plan
-from ledgerlake.plans import behavior, pipeline, reports
+from ledgerlake.plans import behavior, daily_load, pipeline, reports
 from ledgerlake.session import ensure_utc, new_run_folder
 from ledgerlake.sinks import jdbc
 from ledgerlake.sinks.tables import RejectLog, Warehouse
@@ -243,6 +243,18 @@ def gold_quality_gate(spark: SparkSession, folder: str) -> DataFrame:
     return checks
 
 
+def daily_sales_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the retail history, then the ecommerce export's days that are not loaded yet; one row per day.
+
+    All outstanding days go into one load, so a backlog costs no more jobs than a single day.
+    """
+    ensure_utc(spark)
+    root = new_run_folder(spark, "daily_sales_load")
+    for source in (RETAIL, ECOMMERCE):
+        daily_load.load_export(spark, root, read_table(spark, folder, source), source, RUN_TIME)
+    return daily_load.load_log(spark, root).where(F.col("source_dataset") == ECOMMERCE).drop("source_dataset", "version")
+
+
 def quarantine_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Both sources' rejected lines, cleaned as silver, with reason, run time and batch id."""
     conformed = gold_plan.conform_all(gold_plan.read_bronze(spark, folder), RUN_TIME)

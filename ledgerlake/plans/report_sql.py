@@ -268,3 +268,26 @@ COUNTRY_MONTHLY_RETURN_VALUE_SQL = SILVER_CTES + """
 SELECT country, CAST(year(date_id) AS BIGINT) AS anio, CAST(month(date_id) AS BIGINT) AS mes,
        coalesce(CAST(sum(CAST(gross_revenue AS DECIMAL(18,4))) FILTER (is_return) AS DOUBLE), 0.0) AS returns
 FROM fact_sales GROUP BY 1, 2, 3"""
+
+DAILY_SALES_LOAD_SQL = SILVER_CTES + """,
+export_lines AS (SELECT *, CAST(invoice_date AS DATE) AS date_id FROM cleaned WHERE source_dataset = 'ecommerce_data'),
+new_lines AS (
+  SELECT date_id, quantity, unit_price
+  FROM export_lines e
+  WHERE price_ok AND NOT EXISTS (
+    SELECT 1 FROM valid r
+    WHERE r.source_dataset = 'online_retail' AND r.invoice_no IS NOT DISTINCT FROM e.invoice_no
+      AND r.stock_code = e.stock_code AND r.customer_id = e.customer_id AND r.invoice_date = e.invoice_date
+      AND r.quantity IS NOT DISTINCT FROM e.quantity)
+  QUALIFY row_number() OVER (
+    PARTITION BY invoice_no, stock_code, customer_id, invoice_date, quantity ORDER BY _row_seq DESC) = 1
+),
+days AS (
+  SELECT date_id, count(*) AS n_read, count(*) FILTER (WHERE NOT price_ok) AS n_rejected FROM export_lines GROUP BY date_id
+),
+added AS (
+  SELECT date_id, count(*) AS n_new, sum(quantity * unit_price) AS revenue FROM new_lines GROUP BY date_id
+)
+SELECT date_id, n_read, n_rejected, coalesce(n_new, 0) AS n_new, n_read - n_rejected - coalesce(n_new, 0) AS n_known,
+       coalesce(revenue, 0.0) AS net_revenue_new
+FROM days LEFT JOIN added USING (date_id)"""

@@ -1,9 +1,8 @@
 """Keep silver current as bronze lines arrive: clean, log rejects, upsert by the dedup key.
 
 Each micro-batch cleans its lines exactly as the batch transform does, writes its rejects to
-the reject log and its valid lines, already reduced to one per key, to the silver change log.
-Silver is read as the keep-last survivor per key over the change log (merge on read). The
-survivor is fixed by an explicit order (source rank, then row order), so it does not depend on
+the reject log and merges its valid lines into the days of silver that they fall on. The survivor
+of a key is fixed by an explicit order (source rank, then row order), so it does not depend on
 arrival order or on how the sources interleave.
 """
 
@@ -17,8 +16,9 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.numeric import is_valid_price
 from ledgerlake.operators.conform import (REJECT_COLUMNS, REJECTION_REASON, SILVER_COLUMNS,
                                           clean_lines, harmonize_columns)
-from ledgerlake.operators.dedup import SOURCE_RANK, keep_last
-from ledgerlake.sinks.tables import path_exists
+from ledgerlake.operators.dedup import SOURCE_RANK
+from ledgerlake.plans.daily_load import silver_table
+from ledgerlake.sinks.daily import DAY
 
 SOURCE_ORDER = ("ecommerce_data", "online_retail")
 ROW_ORDER = "_row_seq"
@@ -43,10 +43,11 @@ def start(sources: dict[str, DataFrame], root: str, checkpoint: str,
     when = F.lit(run_time).cast("timestamp") if run_time is not None else F.current_timestamp()
 
     def write_batch(batch: DataFrame, epoch: int) -> None:
+        spark = batch.sparkSession
         batch.persist()
         try:
-            valid = keep_last(batch.where(F.col("_ok")), order=(SOURCE_RANK, ROW_ORDER))
-            valid.drop("_ok").write.mode("overwrite").parquet(f"{root}/changes/epoch={epoch}")
+            valid = batch.where("_ok").drop("_ok").withColumn(DAY, F.to_date("invoice_date"))
+            silver_table(spark, root).merge(valid, epoch)
             rejects = batch.where(~F.col("_ok")).withColumns(
                 {"rejection_reason": reason, "rejection_date": when})
             rejects.select(*REJECT_COLUMNS).write.mode("overwrite").parquet(f"{root}/rejects/epoch={epoch}")
@@ -62,14 +63,7 @@ def start(sources: dict[str, DataFrame], root: str, checkpoint: str,
 
 def current_silver(spark: SparkSession, root: str) -> DataFrame:
     """Silver as of the last completed batch: one survivor per dedup key."""
-    path = f"{root}/changes"
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], ", ".join(
-            f"{c} {t}" for c, t in zip(SILVER_COLUMNS, (
-                "string", "string", "string", "bigint", "timestamp", "double", "bigint", "string",
-                "boolean", "boolean", "string"))))
-    changes = spark.read.parquet(path)
-    return keep_last(changes, order=(SOURCE_RANK, ROW_ORDER)).select(*SILVER_COLUMNS)
+    return silver_table(spark, root).read().select(*SILVER_COLUMNS)
 
 
 def reject_log(spark: SparkSession, root: str) -> DataFrame:

@@ -39,6 +39,14 @@ def test_running_max_in_blocks_matches_brute_force(spark):
     assert sorted(got, key=str) == sorted(expected, key=str)
 
 
+def test_a_far_off_number_leaves_blocks_even(spark):
+    df = spark.range(1000).union(spark.createDataFrame([(10 ** 15,)], "id long"))
+    sizes = [r["count"] for r in quality.with_blocks(df, "id", 100).groupBy("_block").count().collect()]
+    assert sum(sizes) == 1001 and max(sizes) <= 200
+    got = quality.running_max_before(df, "id", "id", "m", rows_per_block=100)
+    assert sorted(r.m for r in got.where("m is not null").collect()) == list(range(1000))
+
+
 def test_late_arrivals_blocks_agree_with_one_block(spark, odd):
     raw = spark.read.parquet(f"{odd}/online_retail.parquet")
     one = quality.late_arrivals(raw, "online_retail")
