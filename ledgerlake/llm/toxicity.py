@@ -78,50 +78,117 @@ def _fit_words(words: list[str], toxic: np.ndarray, clean: np.ndarray, dimension
     return weights
 
 
+def _sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Sum of values between each two bounds; empty ranges give 0."""
+    total = np.concatenate(([0.0], np.cumsum(values)))
+    return total[bounds[1:]] - total[bounds[:-1]]
+
+
+def _fit_texts(texts: list[str], toxic: np.ndarray, dimensions: int = 8, steps: int = 40, rate: float = 1.0) -> np.ndarray:
+    """Train embeddings and a softmax layer on whole texts; returns each subword's share of the log-odds.
+
+    A text's embedding is the average of those of all its words. Both labels weigh the same.
+    """
+    place: dict[str, int] = {}
+    bags = [Counter(WORD.findall(t.lower())) for t in texts]
+    word = np.array([place.setdefault(w, len(place)) for bag in bags for w in bag])
+    bounds = np.cumsum([0, *map(len, bags)])
+    share = np.array([n / bag.total() for bag in bags for n in bag.values()])
+    text = np.repeat(np.arange(len(texts)), np.diff(bounds))
+    grams, ends = _subwords(list(place))
+    used, grams = np.unique(grams, return_inverse=True)
+    sizes = np.diff(ends)
+    weight = np.where(toxic, 0.5 / max(1, toxic.sum()), 0.5 / max(1, (1 - toxic).sum()))
+    rng = np.random.default_rng(0)
+    vectors, layer, offset = rng.normal(0, 0.1, (dimensions, len(used))), rng.normal(0, 1, dimensions), 0.0
+    moments = [[np.zeros_like(p), np.zeros_like(p)] for p in (vectors, layer)]
+    for step in range(1, steps + 1):
+        odds = _sums(share * (_sums((layer @ vectors)[grams], ends) / sizes)[word], bounds) + offset
+        error = (1 / (1 + np.exp(-np.clip(odds, -30, 30))) - toxic) * weight
+        by_word = np.bincount(word, share * error[text], len(place)) / sizes
+        spread = np.bincount(grams, np.repeat(by_word, sizes), len(used))
+        slopes = np.outer(layer, spread) + 1e-5 * vectors, vectors @ spread + 1e-6 * layer
+        for param, slope, (mean, square) in zip((vectors, layer), slopes, moments):
+            mean += 0.1 * (slope - mean)
+            square += 0.01 * (slope ** 2 - square)
+            param -= rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-12)
+        offset -= rate * error.sum()
+    weights = np.zeros(BUCKETS, np.float32)
+    weights[used] = layer @ vectors
+    return weights
+
+
 class ToxicityModel:
-    """Scores texts by their most toxic words."""
+    """Scores texts by the average of all their words and by their most toxic words.
+
+    The more words a text has, the stronger its strongest ones are by chance, so their number counts too.
+    """
 
-    def __init__(self, weights: np.ndarray):
-        self.weights = weights
-        self.slope, self.offset = np.zeros(2), 0.0
-        self.known: dict[str, float] = {}
+    def __init__(self, word_weights: np.ndarray, text_weights: np.ndarray):
+        self.word_weights, self.text_weights = word_weights, text_weights
+        self.slope, self.offset = np.zeros(4), 0.0
+        self.strength: dict[str, float] = {}
+        self.part: dict[str, float] = {}
 
     def __getstate__(self):
-        return self.__dict__ | {"known": {}}
+        return self.__dict__ | {"strength": {}, "part": {}}
 
     def _features(self, texts: list[str]) -> np.ndarray:
-        """Log-odds of the strongest word, and the mean of the STRONGEST distinct ones."""
-        words = [list(dict.fromkeys(WORD.findall(t.lower()))) for t in texts]
-        if len(self.known) > TABLE_ROWS:
-            self.known.clear()
-        new = list({w for of in words for w in of} - self.known.keys())
+        """Log-odds of the strongest word, the mean of the STRONGEST distinct ones, the average
+        over the whole text, and the logarithm of the number of distinct words."""
+        words = [WORD.findall(t.lower()) for t in texts]
+        distinct = [set(of) for of in words]
+        if len(self.strength) > TABLE_ROWS:
+            self.strength.clear()
+            self.part.clear()
+        new = list(set().union(*distinct) - self.strength.keys())
         if new:
             grams, bounds = _subwords(new)
-            odds = np.add.reduceat(self.weights[grams], bounds[:-1]) / np.diff(bounds)
-            self.known.update(zip(new, odds.tolist()))
-        result = np.full((len(texts), 2), -10.0)
-        for i, of in enumerate(words):
+            for known, weights in ((self.strength, self.word_weights), (self.part, self.text_weights)):
+                known.update(zip(new, (np.add.reduceat(weights[grams], bounds[:-1]) / np.diff(bounds)).tolist()))
+        result = np.tile([-10.0, -10.0, 0.0, 0.0], (len(texts), 1))
+        for i, (of, once) in enumerate(zip(words, distinct)):
             if of:
-                top = sorted(map(self.known.__getitem__, of))[-STRONGEST:]
-                result[i] = top[-1], sum(top) / len(top)
-        return np.clip(result, -10, 10)
+                top = sorted(map(self.strength.__getitem__, once))[-STRONGEST:]
+                result[i] = top[-1], sum(top) / len(top), sum(map(self.part.__getitem__, of)) / len(of), np.log1p(len(once))
+        result[:, :2] = np.clip(result[:, :2], -10, 10)
+        return result
 
     def calibrate(self, texts: list[str], toxic: np.ndarray) -> None:
-        """Fit the two features to labelled texts that the word weights have not seen."""
-        x = np.column_stack((self._features(texts), np.ones(len(texts))))
-        coefficients = np.zeros(3)
+        """Fit the features to labelled texts that the weights have not seen."""
+        features = self._features(texts)
+        middle, spread = features.mean(0), np.maximum(features.std(0), 0.01)
+        x = np.column_stack(((features - middle) / spread, np.ones(len(texts))))
+        coefficients = np.zeros(x.shape[1])
         for _ in range(50):
             p = 1 / (1 + np.exp(-np.clip(x @ coefficients, -30, 30)))
-            slope = x.T @ (p - toxic) + 1e-2 * coefficients
-            bend = (x * (p * (1 - p))[:, None]).T @ x + 1e-2 * np.eye(3)
+            slope = x.T @ (p - toxic) + 0.1 * coefficients
+            bend = (x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(len(coefficients))
             coefficients -= np.clip(np.linalg.solve(bend, slope), -1, 1)
-        self.slope, self.offset = coefficients[:2], coefficients[2]
+        self.slope = coefficients[:-1] / spread
+        self.offset = coefficients[-1] - middle @ self.slope
 
     def score(self, texts: list[str]) -> np.ndarray:
         """Probability that each text is toxic; a text without words gets the lowest evidence."""
         return 1 / (1 + np.exp(-np.clip(self._features(texts) @ self.slope + self.offset, -30, 30)))
 
 
+def fit_model(clean: list[str], toxic: list[str]) -> ToxicityModel:
+    """A model of example texts; every third one is kept back to calibrate the scores."""
+    samples = clean, toxic
+    seen = [[t for i, t in enumerate(texts) if i % 3] for texts in samples]
+    counts = [Counter(w for t in texts for w in set(WORD.findall(t.lower()))) for texts in seen]
+    words = sorted(counts[0].keys() | counts[1].keys())
+    model = ToxicityModel(np.zeros(BUCKETS, np.float32), np.zeros(BUCKETS, np.float32))
+    if words:
+        clean_share, toxic_share = (np.array([c[w] for w in words], float) / len(s) for c, s in zip(counts, samples))
+        model.word_weights = _fit_words(words, toxic_share, clean_share)
+        model.text_weights = _fit_texts(seen[0] + seen[1], np.repeat([0.0, 1.0], [len(seen[0]), len(seen[1])]))
+    held = [texts[::3] for texts in samples]
+    model.calibrate(held[0] + held[1], np.repeat([0.0, 1.0], [len(held[0]), len(held[1])]))
+    return model
+
+
 def train_toxicity(docs: DataFrame, labels: DataFrame, max_texts: int = 2000, id_col: str = "doc_id",
                    text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
     """Fit a model to a sample of about max_texts documents of each label (0 or 1), chosen by a hash of the id.
@@ -134,18 +201,11 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_texts: int = 2000, id
     rows = (labelled_sample(texts, labels.where(F.col(label_col).isin(0, 1)), label_col, id_col, max_texts)
             .select(label_col, "sample_text").collect())
     samples = [sorted(r[1] for r in rows if r[0] == label) for label in (0, 1)]
-    model = ToxicityModel(np.zeros(BUCKETS, np.float32))
     if min(map(len, samples)) < 2:
+        model = ToxicityModel(np.zeros(BUCKETS, np.float32), np.zeros(BUCKETS, np.float32))
         model.offset = -1.0
         return model
-    counts = [Counter(w for i, t in enumerate(texts) if i % 3 for w in set(WORD.findall(t.lower()))) for texts in samples]
-    words = sorted(counts[0].keys() | counts[1].keys())
-    if words:
-        clean, toxic = (np.array([c[w] for w in words], float) / max(1, len(s)) for c, s in zip(counts, samples))
-        model.weights = _fit_words(words, toxic, clean)
-    held = [texts[::3] for texts in samples]
-    model.calibrate(held[0] + held[1], np.repeat([0.0, 1.0], [len(held[0]), len(held[1])]))
-    return model
+    return fit_model(*samples)
 
 
 def toxicity_scores(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
