@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from heapq import nsmallest
+from zlib import crc32
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm.automata import ProbabilisticAutomaton
 from ledgerlake.llm.spans import overlap_test
+from ledgerlake.llm.tables import stored
 from ledgerlake.llm.textarrays import slices
 
 #: The pattern matches, in the order in which spans with the same start are listed.
@@ -71,26 +74,29 @@ class CredentialGrammar:
         return [((*KINDS, LEARNT)[kind], start, end) for start, kind, end in sorted(spans)]
 
 
-def learn_grammar(docs: DataFrame, max_examples: int = 300, max_texts: int = 20_000, max_length: int = 200,
-                  text_col: str = "text") -> CredentialGrammar:
-    """Infer the grammar from credentials that the patterns find in about max_texts texts.
+def learn_grammar(docs: DataFrame, max_examples: int = 300, max_length: int = 200, text_col: str = "text") -> CredentialGrammar:
+    """Infer the grammar from credentials that the patterns find in all texts.
 
-    Texts are chosen by a hash. At most max_examples different credentials of each kind are used,
-    none longer than max_length. The grammar then scores candidates of any length.
+    At most max_examples different credentials of each kind are used, chosen by a checksum, none
+    longer than max_length. The grammar then scores candidates of any length.
     """
-    share = max_texts / max(1, docs.count())
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = {(kind, value) for t in pc.fill_null(batch.column(0), "").to_pylist()
-                     for _, kind, _, value in pattern_matches(t) if len(value) <= max_length}
-            kinds, values = zip(*sorted(found)) if found else ((), ())
-            yield pa.RecordBatch.from_arrays([pa.array(kinds, pa.int32()), pa.array(values, pa.string())], ["kind", "value"])
-
-    chosen = F.pmod(F.xxhash64(text_col), F.lit(1 << 30)) < share * (1 << 30)
-    values = (docs.where(chosen).select(F.col(text_col).cast("string")).mapInArrow(run, "kind int, value string").distinct())
-    examples = {KINDS[k]: [r[0] for r in values.where(F.col("kind") == k).select("value")
-                           .orderBy(F.xxhash64("value")).limit(max_examples).collect()] for k in range(len(KINDS))}
+        found: list[set[tuple[int, str]]] = [set() for _ in KINDS]
+        for part in (s for b in batches for s in slices(b, 0)):
+            for text in pc.fill_null(part.column(0), "").to_pylist():
+                for _, kind, _, value in pattern_matches(text):
+                    if len(value) <= max_length:
+                        found[kind].add((crc32(value.encode()), value))
+            found = [set(nsmallest(max_examples, values)) for values in found]
+        rows = [(kind, *v) for kind, values in enumerate(found) for v in sorted(values)]
+        kinds, draws, values = zip(*rows) if rows else ((), (), ())
+        yield pa.RecordBatch.from_arrays([pa.array(kinds, pa.int32()), pa.array(draws, pa.int64()), pa.array(values, pa.string())],
+                                         ["kind", "draw", "value"])
+
+    values = stored(docs.select(F.col(text_col).cast("string")).mapInArrow(run, "kind int, draw long, value string").distinct(),
+                    "credential-examples")
+    examples = {KINDS[k]: [r.value for r in values.where(F.col("kind") == k).orderBy("draw", "value").limit(max_examples).collect()]
+                for k in range(len(KINDS))}
     return CredentialGrammar({k: v for k, v in examples.items() if v})
 
 
