@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import (decontamination, exact_dedup, importance, language_id, personal_data, secret_scan,
+from ledgerlake.llm import (decontamination, exact_dedup, importance, language_id, line_dedup, personal_data, secret_scan,
                             sentencepiece_codec, simhash, substring_dedup, toxicity)
 from ledgerlake.sources.tables import read_table
 
@@ -110,3 +110,9 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language_id.train_languages(docs.where(_fold(3) != 1), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     found = language_id.identify_languages(docs, model)
     return found.select("doc_id", (_fold(3) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines of each document an earlier document holds too, and a digest of what is left."""
+    kept = line_dedup.drop_repeated_lines(read_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", _digest("kept_text").alias("kept_sha256"))
