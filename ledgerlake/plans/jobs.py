@@ -504,13 +504,38 @@ def ingest_bronze_retail(spark: SparkSession, folder: str) -> DataFrame:
     return _ingest(spark, folder, RETAIL)
 
 
+def _load_path(wh: Warehouse, path: str, name: str, extra_types: dict[str, str] | None = None) -> DataFrame:
+    """Replace a bronze table with all exports in the folder at `path`."""
+    made = []
+
+    def store(df: DataFrame, table: str) -> DataFrame:
+        wh.write(df, "staging", f"{name}_{table}")
+        made.append(f"{name}_{table}")
+        return wh.read("staging", made[-1])
+
+    wh.write(csv_folder.load_path(wh.spark, path, store, extra_types), "bronze", name)
+    for table in made:
+        wh.drop("staging", table)
+    return wh.read("bronze", name)
+
+
 def load_export_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Replace the bronze table with the CSV exports in the folder at `path`; all source columns stay."""
-    wh, _ = _run(spark, "load_export_folder")
-    wh.write(csv_folder.csv_texts(spark, path), "staging", "export_texts")
-    wh.write(csv_folder.parse_texts(wh.read("staging", "export_texts"), {"_row_seq": "long"}), "bronze", "exports")
-    wh.drop("staging", "export_texts")
-    return wh.read("bronze", "exports")
+    """Replace the bronze table with the exports in the folder at `path`; all source columns stay."""
+    return _load_path(_run(spark, "load_export_folder")[0], path, "exports", {"_row_seq": "long"})
+
+
+def load_landing_folder(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Replace one bronze table per folder with its exports, CSV and workbooks alike, and return all records.
+
+    `dataset` is the folder's name.
+    """
+    wh, _ = _run(spark, "load_landing_folder")
+    out = None
+    for path in paths:
+        name = path.rstrip("/").rpartition("/")[2]
+        part = _load_path(wh, path, name).select(F.lit(name).alias("dataset"), *landing.RECORD_COLUMNS)
+        out = part if out is None else out.unionByName(part)
+    return out
 
 
 def invoice_gaps(spark: SparkSession, folder: str) -> DataFrame:

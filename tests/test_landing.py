@@ -206,7 +206,15 @@ def test_made_up_files(spark):
     assert got["d.xlsx"].description == "café £"
 
 
-def test_a_folder_is_read_in_splits(spark, scratch):
+@pytest.fixture
+def store(spark, tmp_path):
+    def write(df, name):
+        df.write.parquet(f"{tmp_path}/stored/{name}")
+        return spark.read.parquet(f"{tmp_path}/stored/{name}")
+    return write
+
+
+def test_a_folder_is_read_in_splits(spark, scratch, store):
     """Made-up exports with line breaks in fields, other column orders and unknown columns."""
     one = '﻿InvoiceNo,Description,Note,Quantity\r\n1,"a ""b"",\r\n\r\nc",x,3\r\n\r\n2,,NA,4.0\r\n' + "".join(
         f'{i},"line\n\n{i}",n{i},{i}\n' for i in range(3, 200))
@@ -215,7 +223,7 @@ def test_a_folder_is_read_in_splits(spark, scratch):
     (Path(scratch) / "notes.txt").write_bytes(b'"')
     spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
     try:
-        loaded = csv_folder.parse_texts(csv_folder.csv_texts(spark, scratch)).orderBy("path", "record_no").collect()
+        loaded = csv_folder.load_path(spark, scratch, store).orderBy("path", "record_no").collect()
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     rows = [(r.record_no, r.invoice_no, r.description, r.Note, r.quantity, r.path_) for r in loaded]
@@ -224,10 +232,39 @@ def test_a_folder_is_read_in_splits(spark, scratch):
     assert rows[-1] == (1, "9", None, None, 5, "p")
 
 
-def test_a_folder_without_exports_or_with_an_unclosed_quote_fails(spark, scratch):
+def test_a_path_may_hold_files_of_every_kind(spark, scratch, store):
+    """Made-up exports: a file is ISO-8859-1 if one byte at its very end is not UTF-8, whatever its splits hold."""
+    lines = "".join(f'{i},"café, ""{i}""\nnaïve"\n' for i in range(200))
+    head = "InvoiceNo,Description\n"
+    (Path(scratch) / "utf8.csv").write_bytes((head + lines).encode())
+    (Path(scratch) / "latin.csv").write_bytes((head + lines).encode("latin-1"))
+    (Path(scratch) / "late.csv").write_bytes((head + lines).encode() + b"200,\xa3")
+    (Path(scratch) / "named.xlsx").write_bytes((head + lines).encode("latin-1"))
+    (Path(scratch) / "book.xlsx").write_bytes(_workbook([["Invoice", "Quantity", "Description"], ["7", 4, "£"]], date_col=9))
+    (Path(scratch) / "empty.csv").write_bytes(b"")
+    (Path(scratch) / "sub").mkdir()
+    (Path(scratch) / "sub" / "utf8.csv").write_bytes(b"InvoiceNo\n1")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    try:
+        got = csv_folder.load_path(spark, scratch, store).orderBy("path", "record_no").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    texts = {}
+    for r in got:
+        texts.setdefault(r.path.rpartition("/")[2], []).append((r.record_no, r.invoice_no, r.description))
+    plain = [(i + 1, str(i), f'café, "{i}"\nnaïve') for i in range(200)]
+    assert texts["utf8.csv"] == texts["latin.csv"] == texts["named.xlsx"] == plain
+    assert texts["late.csv"] == [(n, i, t.encode().decode("latin-1")) for n, i, t in plain] + [(201, "200", "£")]
+    assert texts["book.xlsx"] == [(1, "7", "£")] and len(texts) == 5
+
+
+def test_a_path_that_cannot_be_loaded_fails(spark, scratch, store):
     for folder in (scratch, scratch + "/none"):
         with pytest.raises(FileNotFoundError):
-            csv_folder.csv_texts(spark, folder)
+            csv_folder.load_path(spark, folder, store)
     (Path(scratch) / "a.csv").write_text('InvoiceNo\n"1\n2\n')
     with pytest.raises(PySparkException, match="Unclosed quote"):
-        csv_folder.csv_texts(spark, scratch).collect()
+        csv_folder.csv_texts(spark, scratch, []).collect()
+    (Path(scratch) / "old.xlsx").write_bytes(bytes.fromhex(landing.LEGACY_MAGIC) + b"rest")
+    with pytest.raises(landing.LegacyWorkbookError, match="old.xlsx"):
+        csv_folder.load_path(spark, scratch, store)
