@@ -17,7 +17,9 @@ from ledgerlake.llm.tables import labelled_sample
 from ledgerlake.llm.textarrays import slices
 
 MARK = "▁"
-WORD = re.compile(r"[^\W\d_]+")
+#: Signs that Python counts as word characters although they are neither letters nor digits, like fractions.
+NUMBER_SIGNS = "".join(c for c in map(chr, range(0x20000)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
+WORD = re.compile(rf"[^\W\d_{NUMBER_SIGNS}]+")
 #: Longer words are scored in parts of this many characters, which keeps sums within doubles.
 PART_CHARS = 24
 TABLE_ROWS = 1 << 19
@@ -157,14 +159,14 @@ def train_languages(docs: DataFrame, model_path: str, max_texts: int = 500, id_c
                     text_col: str = "text", label_col: str = "lang") -> LanguageModel:
     """Learn piece probabilities from about max_texts documents of each language, chosen by a hash of the id.
 
-    model_path names a SentencePiece model, of which only the pieces of lower-case letters are used. Rows without
+    model_path names a SentencePiece model, of which the pieces of letters without capitals are used. Rows without
     a text or a language are left out. Without any, every text is of unknown language.
     """
     import sentencepiece
 
     library = sentencepiece.SentencePieceProcessor(model_file=model_path)
-    pieces = [library.id_to_piece(i) for i in range(library.vocab_size())
-              if WORD.fullmatch(library.id_to_piece(i).removeprefix(MARK) or "a") and library.id_to_piece(i).islower()]
+    pieces = [p for p in map(library.id_to_piece, range(library.vocab_size()))
+              if WORD.fullmatch(p.removeprefix(MARK)) and p == p.lower()]
     usable = docs.where(F.col(text_col).isNotNull())
     rows = (labelled_sample(usable.select(id_col, F.col(text_col).alias("sample_text")), usable.select(id_col, label_col),
                             label_col, id_col, max_texts).select(label_col, "sample_text").collect())
@@ -177,7 +179,7 @@ def train_languages(docs: DataFrame, model_path: str, max_texts: int = 500, id_c
 def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """id_col, lang_pred and score for every row; texts that are null or have no letter are `und` with score 0.
 
-    Repeated rows and null ids come back as they are; other columns are ignored.
+    Repeated rows and null ids come back as they are; other columns are ignored. An empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
