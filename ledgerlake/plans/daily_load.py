@@ -1,13 +1,16 @@
 """Load sales exports day by day into one lasting set of silver and gold tables.
 
-A load takes the days of an export that the load log doesn't list yet, merges them into silver,
-brings the gold tables up to date and logs the days last. A stopped load is simply run again: it
-writes the same tables under the same version.
+A load takes the days of an export that the load log doesn't list yet, or lists with an earlier issue,
+and replaces them: in silver, in the reject log, in the sales fact, and in one small table each of the
+products and customers seen on a day, from which the dimensions are made. It reads only those days and
+these small tables, and logs the days last. A stopped load is simply run again: it writes the same
+tables under the same version.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +18,11 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.money import exact_sum
 from ledgerlake.functions.numeric import is_valid_price
 from ledgerlake.operators import star
-from ledgerlake.operators.conform import SILVER_COLUMNS, clean_lines, harmonize_columns, split_valid
-from ledgerlake.operators.dedup import ROW_ORDER, SOURCE_RANK
+from ledgerlake.operators.conform import REJECT_COLUMNS, SILVER_COLUMNS, clean_lines, harmonize_columns, split_valid
+from ledgerlake.operators.dedup import ROW_ORDER, SOURCE_RANK, keep_last
 from ledgerlake.plans.gold import SOURCE_ORDER
 from ledgerlake.sinks.daily import DAY, DailyTable
-from ledgerlake.sinks.tables import RejectLog, Warehouse, path_exists
+from ledgerlake.sinks.tables import Warehouse, path_exists
 
 SILVER_SCHEMA = ("invoice_no string, stock_code string, description string, quantity bigint, invoice_date timestamp, "
                  "unit_price double, customer_id bigint, country string, is_guest_customer boolean, is_return boolean, "
@@ -27,8 +30,12 @@ SILVER_SCHEMA = ("invoice_no string, stock_code string, description string, quan
 FACT_SCHEMA = ("invoice_no string, stock_code string, customer_id bigint, date_id date, exact_timestamp timestamp, "
                "country string, quantity bigint, unit_price double, gross_revenue double, is_return boolean, "
                "source_dataset string")
-LOG_SCHEMA = ("source_dataset string, date_id date, n_read bigint, n_rejected bigint, n_new bigint, n_known bigint, "
+REJECT_SCHEMA = ("invoice_no string, stock_code string, description string, quantity bigint, invoice_date timestamp, "
+                 "unit_price double, customer_id bigint, country string, is_guest_customer boolean, is_return boolean, "
+                 "source_dataset string, rejection_reason string, rejection_date timestamp, date_id date")
+LOG_SCHEMA = ("source_dataset string, date_id date, issue int, n_read bigint, n_rejected bigint, n_new bigint, n_known bigint, "
               "net_revenue_new double, version bigint")
+CHANGE_SCHEMA = "date_id date, n_added bigint, n_withdrawn bigint, n_changed bigint, net_revenue double, version bigint"
 
 
 def silver_table(spark: SparkSession, root: str) -> DailyTable:
@@ -39,44 +46,98 @@ def fact_table(spark: SparkSession, root: str) -> DailyTable:
     return DailyTable(spark, f"{root}/gold/fact_sales", FACT_SCHEMA)
 
 
+def reject_table(spark: SparkSession, root: str) -> DailyTable:
+    return DailyTable(spark, f"{root}/silver/rejected_lines", REJECT_SCHEMA)
+
+
+def day_products(spark: SparkSession, root: str) -> DailyTable:
+    """The codes of each day with their greatest description, from which dim_products is made."""
+    return DailyTable(spark, f"{root}/gold/day_products", "date_id date, stock_code string, description string")
+
+
+def day_customers(spark: SparkSession, root: str) -> DailyTable:
+    """The customers of each day, from which dim_customers is made."""
+    return DailyTable(spark, f"{root}/gold/day_customers", "date_id date, customer_id bigint, is_guest_customer boolean")
+
+
+def _audit(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
+    path = f"{root}/audit/{name}"
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+
 def load_log(spark: SparkSession, root: str) -> DataFrame:
-    """One row per source and loaded day: lines read, rejected, new and known, and the new revenue."""
-    path = f"{root}/audit/loads"
-    return spark.read.schema(LOG_SCHEMA).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], LOG_SCHEMA)
+    """One row per source, loaded day and issue: lines read, rejected, new and known, and the new revenue."""
+    return _audit(spark, root, "loads", LOG_SCHEMA)
+
+
+def issue_changes(spark: SparkSession, root: str) -> DataFrame:
+    """One row per day that was issued again: fact lines added, withdrawn and changed, and the day's revenue since."""
+    return _audit(spark, root, "changes", CHANGE_SCHEMA)
+
 
+def _changed_lines(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per day, how its fact lines differ. Lines match on the dedup key; nulls equal nulls."""
+    key = [DAY, "invoice_no", "stock_code", "customer_id", "exact_timestamp", "quantity"]
+    sides = before.withColumn("side", F.lit(0)).unionByName(after.withColumn("side", F.lit(1)))
+    value = F.struct("country", "unit_price")
+    lines = sides.groupBy(*key).agg(*[F.max(F.when(F.col("side") == i, value)).alias(name) for i, name in enumerate(("old", "new"))],
+                                    F.max(F.when(F.col("side") == 1, F.col("gross_revenue"))).alias("revenue"))
+    return lines.groupBy(DAY).agg(
+        F.count_if(F.col("old").isNull()).alias("n_added"), F.count_if(F.col("new").isNull()).alias("n_withdrawn"),
+        F.count_if(F.col("old").isNotNull() & F.col("new").isNotNull() & ~F.col("old").eqNullSafe(F.col("new"))).alias("n_changed"),
+        F.coalesce(exact_sum(F.col("revenue")), F.lit(0.0)).alias("net_revenue"))
 
-def load_export(spark: SparkSession, root: str, raw: DataFrame, source: str, run_time: dt.datetime | None = None) -> None:
-    """Load the days of `raw` that are not in the load log; days that are change nothing.
+
+def load_export(spark: SparkSession, root: str, raw: DataFrame, source: str, run_time: dt.datetime | None = None,
+                issue: int = 1, days: Sequence[dt.date] = ()) -> None:
+    """Load the days of `raw` whose `issue` is not in the load log; days that are change nothing.
+
+    A day is replaced whole: lines of its earlier issue that this one lacks leave every table. `days` names
+    days that the issue covers even if it has no lines for them. An issue older than the logged one is
+    ignored.
 
     The history must be loaded before the daily exports, as a line counts as new only if silver lacks it.
+    Silver keeps no lines that a preferred source has too, so only the least preferred source can be issued
+    again.
     """
+    if issue > 1 and SOURCE_ORDER.index(source):
+        raise ValueError(f"{source} cannot be issued again, since silver lacks the lines that yielded to it")
     log = load_log(spark, root)
     version = (log.agg(F.max("version")).first()[0] or 0) + 1
-    done = log.where(F.col("source_dataset") == source).select(F.col(DAY).alias("_done"))
+    done = {r[0] for r in log.where((F.col("source_dataset") == source) & (F.col("issue") >= issue)).select(DAY).distinct().collect()}
     lines = clean_lines(harmonize_columns(raw), source).withColumn(DAY, F.to_date("invoice_date"))
-    # The log holds one row per calendar day and source: small enough to broadcast.
-    lines = lines.join(F.broadcast(done), F.col(DAY).eqNullSafe(F.col("_done")), "left_anti")
-    read = lines.groupBy(DAY).agg(F.count("*").alias("n_read"), F.count_if(~is_valid_price(F.col("unit_price"))).alias("n_rejected"))
-    if read.isEmpty():
+    read = {r[0]: r[1:] for r in lines.groupBy(DAY).agg(F.count("*"), F.count_if(~is_valid_price(F.col("unit_price")))).collect()}
+    covered = [day for day in {*read, *days} if day not in done]
+    if not covered:
         return
+
+    # Days are at most a few thousand, so their counts and lists fit on the driver.
+    counts = spark.createDataFrame([(day, *read.get(day, (0, 0))) for day in covered], f"{DAY} date, n_read long, n_rejected long")
+    lines = lines.join(F.broadcast(counts.select(F.col(DAY).alias("_day"))), F.col(DAY).eqNullSafe(F.col("_day")), "left_semi")
     valid, rejected = split_valid(lines, run_time)
-    wh = Warehouse(spark, root)
-    RejectLog(spark, wh.path("silver", "rejected_log")).write_batch(rejected, f"load-{version}")
-    silver = silver_table(spark, root)
+    others = F.col("source_dataset") != source
+    rejects, silver, fact = reject_table(spark, root), silver_table(spark, root), fact_table(spark, root)
+    rejects.write(rejects.read(covered, version).where(others).unionByName(rejected.select(*REJECT_COLUMNS, DAY)), covered, version)
     ranked = valid.select(*SILVER_COLUMNS, *ROW_ORDER, F.lit(SOURCE_ORDER.index(source)).alias(SOURCE_RANK), DAY)
-    days = silver.merge(ranked, version)
-    current = silver.read()
-    changed = current.where(F.col(DAY).isin(days) | F.col(DAY).isNull())
-    if days:
-        fact_table(spark, root).write(star.fact_sales(changed), days, version)
-        wh.write(star.dim_products(current), "gold", "dim_products")
-        wh.write(star.dim_customers(current), "gold", "dim_customers")
+    silver.write(keep_last(silver.read(covered, version).where(others).unionByName(ranked)), covered, version)
+    changed = silver.read(covered)
+    fact.write(star.fact_sales(changed), covered, version)
+    products, customers, wh = day_products(spark, root), day_customers(spark, root), Warehouse(spark, root)
+    products.write(changed.groupBy(DAY, "stock_code").agg(F.max("description").alias("description")), covered, version)
+    customers.write(changed.select(DAY, "customer_id", "is_guest_customer").distinct(), covered, version)
+    wh.write(star.dim_products(products.read()), "gold", "dim_products")
+    wh.write(star.dim_customers(customers.read()), "gold", "dim_customers")
+
+    if issue > 1:
+        _changed_lines(fact.read(covered, version), fact.read(covered)).join(counts.select(DAY), DAY, "right") \
+            .select(DAY, *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n_added", "n_withdrawn", "n_changed", "net_revenue")]) \
+            .coalesce(1).write.mode("overwrite").parquet(f"{root}/audit/changes/version={version}")
     # Silver keeps a line of this source only where no preferred source has its key.
-    new = changed.where(F.col("source_dataset") == source).groupBy(F.col(DAY).alias("_day")).agg(
+    new = changed.where(~others).groupBy(F.col(DAY).alias("_day")).agg(
         F.count("*").alias("_new"), exact_sum(F.col("quantity") * F.col("unit_price")).alias("_revenue"))
     n_new = F.coalesce("_new", F.lit(0))
-    read.join(new, F.col(DAY).eqNullSafe(F.col("_day")), "left").select(
-        F.lit(source).alias("source_dataset"), DAY, "n_read", "n_rejected", n_new.alias("n_new"),
+    counts.join(new, F.col(DAY).eqNullSafe(F.col("_day")), "left").select(
+        F.lit(source).alias("source_dataset"), DAY, F.lit(issue).alias("issue"), "n_read", "n_rejected", n_new.alias("n_new"),
         (F.col("n_read") - F.col("n_rejected") - n_new).alias("n_known"),
         F.coalesce("_revenue", F.lit(0.0)).alias("net_revenue_new"),
     ).coalesce(1).write.mode("overwrite").parquet(f"{root}/audit/loads/version={version}")

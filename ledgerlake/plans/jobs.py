@@ -252,7 +252,23 @@ def daily_sales_load(spark: SparkSession, folder: str) -> DataFrame:
     root = new_run_folder(spark, "daily_sales_load")
     for source in (RETAIL, ECOMMERCE):
         daily_load.load_export(spark, root, read_table(spark, folder, source), source, RUN_TIME)
-    return daily_load.load_log(spark, root).where(F.col("source_dataset") == ECOMMERCE).drop("source_dataset", "version")
+    return daily_load.load_log(spark, root).where(F.col("source_dataset") == ECOMMERCE) \
+        .drop("source_dataset", "issue", "version")
+
+
+def reissued_days_load(spark: SparkSession, history: DataFrame, issues: list[DataFrame]) -> DataFrame:
+    """Load the retail history and each issue of the daily exports in turn; what the last one changed per day.
+
+    Every issue covers all days that an earlier one has.
+    """
+    ensure_utc(spark)
+    root = new_run_folder(spark, "reissued_days_load")
+    daily_load.load_export(spark, root, history, RETAIL, RUN_TIME)
+    for number, issue in enumerate(issues, 1):
+        known = daily_load.load_log(spark, root).where(F.col("source_dataset") == ECOMMERCE).select("date_id").distinct()
+        daily_load.load_export(spark, root, issue, ECOMMERCE, RUN_TIME, number, [r[0] for r in known.collect()])
+    last = F.broadcast(daily_load.load_log(spark, root).where(F.col("issue") == len(issues)).select("version").distinct())
+    return daily_load.issue_changes(spark, root).join(last, "version", "left_semi").drop("version")
 
 
 def quarantine_rejects(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,36 +23,60 @@ class DailyTable:
 
     A write stores its days as a new version and lists them afterwards. Readers take the last listed
     version of each day, so they never see half a write, and a stopped write can be run again under
-    the same version. Earlier versions of a day stay on disk.
+    the same version. A version is a few files sorted by day, however many days it has.
+
+    Rows of replaced days stay in their files, where readers skip them. Once a version has lost half
+    of its days, the next write takes over the others, so a read meets at most twice the current rows.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
 
-    def _versions(self, before: int | None) -> list[tuple[dt.date | None, int]]:
-        """Each day with its last version; one entry per calendar day."""
+    def _versions(self, before: int | None) -> list[tuple[int, dt.date | None, bool]]:
+        """Every listed version, day, and whether it is the day's last; a few entries per calendar day."""
         if not path_exists(self.spark, f"{self.path}/days"):
             return []
         listed = self.spark.read.schema(f"{DAY} date, version long").parquet(f"{self.path}/days")
         if before is not None:
             listed = listed.where(F.col("version") < before)
-        return [tuple(r) for r in listed.groupBy(DAY).agg(F.max("version")).collect()]
+        found = [tuple(r) for r in listed.distinct().collect()]
+        last: dict[dt.date | None, int] = {}
+        for day, version in found:
+            last[day] = max(version, last.get(day, version))
+        return [(version, day, version == last[day]) for day, version in found]
 
     def read(self, days: Sequence[dt.date | None] | None = None, before: int | None = None) -> DataFrame:
         """The current rows, or those of `days`; with `before`, as they were before that version."""
+        listed = self._versions(before)
         wanted = None if days is None else set(days)
-        folders = [f"{self.path}/rows/version={version}/{DAY}={day or '__HIVE_DEFAULT_PARTITION__'}"
-                   for day, version in self._versions(before) if wanted is None or day in wanted]
-        if not folders:
-            return self.spark.createDataFrame([], self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", f"{self.path}/rows")
-        return reader.parquet(*folders).select(*self.spark.createDataFrame([], self.schema).columns)
+        current = {(v, d) for v, d, last in listed if last and (wanted is None or d in wanted)}
+        empty = self.spark.createDataFrame([], self.schema)
+        versions = sorted({v for v, _ in current})
+        if not versions:
+            return empty
+        rows = (self.spark.read.schema(f"{self.schema}, version long").option("basePath", f"{self.path}/rows")
+                .parquet(*[f"{self.path}/rows/version={v}" for v in versions]))
+        if wanted is not None:
+            rows = rows.where(F.col(DAY).isin([d for d in wanted if d]) | (F.col(DAY).isNull() if None in wanted else F.lit(False)))
+        if any(v in versions and (v, d) not in current for v, d, _ in listed):
+            # One entry per calendar day: small enough to broadcast.
+            live = self.spark.createDataFrame(sorted(current, key=str), "live_version long, live_day date")
+            rows = rows.join(F.broadcast(live), (F.col("version") == F.col("live_version"))
+                             & F.col(DAY).eqNullSafe(F.col("live_day")), "left_semi")
+        return rows.select(*empty.columns)
 
     def write(self, rows: DataFrame, days: Sequence[dt.date | None], version: int) -> None:
-        """Replace `days`, each of which must have rows. Large days are split over several files."""
-        rows.hint("rebalance", F.col(DAY)).write.mode("overwrite").partitionBy(DAY) \
+        """Replace `days` by `rows`, which has no others; days without rows become empty."""
+        left: dict[int, list[tuple[dt.date | None, bool]]] = {}
+        for v, day, last in self._versions(version):
+            left.setdefault(v, []).append((day, last and day not in days))
+        moved = [day for listed in left.values() if 2 * sum(stays for _, stays in listed) < len(listed)
+                 for day, stays in listed if stays]
+        if moved:
+            rows = rows.unionByName(self.read(moved, before=version))
+        rows.hint("rebalance", F.col(DAY)).sortWithinPartitions(DAY).write.mode("overwrite") \
             .parquet(f"{self.path}/rows/version={version}")
-        self.spark.createDataFrame([(d,) for d in days], f"{DAY} date").coalesce(1) \
+        self.spark.createDataFrame([(d,) for d in (*days, *moved)], f"{DAY} date").coalesce(1) \
             .write.mode("overwrite").parquet(f"{self.path}/days/version={version}")
 
     def merge(self, lines: DataFrame, version: int) -> list[dt.date | None]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.plans import daily_load, gold, jobs, report_sql
 from ledgerlake.sinks.daily import DailyTable
-from ledgerlake.sinks.tables import RejectLog
+from ledgerlake.sinks.tables import Warehouse
 from ledgerlake.sources.tables import ECOMMERCE, RETAIL
 from tests.oracle import assert_same
 
@@ -37,7 +37,7 @@ def test_days_load_in_any_order_and_once(spark, scratch, monkeypatch):
 
     def loaded():
         log = daily_load.load_log(spark, scratch).where(F.col("source_dataset") == ECOMMERCE).orderBy("date_id")
-        return [tuple(r)[1:7] for r in log.collect()]
+        return [tuple(r.asDict()[c] for c in ("date_id", "n_read", "n_rejected", "n_new", "n_known", "net_revenue_new")) for r in log.collect()]
 
     daily_load.load_export(spark, scratch, history, RETAIL)
     load_day(3)
@@ -56,7 +56,7 @@ def test_days_load_in_any_order_and_once(spark, scratch, monkeypatch):
     fact = daily_load.fact_table(spark, scratch).read()
     expected = gold.gold_from_silver(silver).fact
     assert fact.count() == 4 and fact.exceptAll(expected).isEmpty()
-    assert RejectLog(spark, f"{scratch}/silver/rejected_log.parquet").read().count() == 3
+    assert daily_load.reject_table(spark, scratch).read().count() == 3
 
 
 def test_an_unlisted_version_is_not_read(spark, scratch):
@@ -65,8 +65,46 @@ def test_an_unlisted_version_is_not_read(spark, scratch):
     rows = [spark.createDataFrame([(n, day)], table.schema) for n in (1, 2)]
     assert table.read().collect() == []
     table.write(rows[0], [day], 1)
-    rows[1].write.partitionBy("date_id").parquet(f"{scratch}/rows/version=2")
+    rows[1].write.parquet(f"{scratch}/rows/version=2")
     assert [r.n for r in table.read().collect()] == [1]
     table.write(rows[1], [day], 2)
     assert [r.n for r in table.read([day]).collect()] == [2]
     assert [r.n for r in table.read([day], before=2).collect()] == [1]
+
+
+def test_versions_that_lost_half_of_their_days_are_taken_over(spark, scratch):
+    table = DailyTable(spark, scratch, "n long, date_id date")
+    days = [dt.date(2011, 1, d) for d in range(1, 6)] + [None]
+    state = {}
+    for version, chosen in enumerate([days, days[:2], days[1:3], days[3:4], days[4:], days[:1]]):
+        chosen_rows = [(10 * version + i, d) for i, d in enumerate(chosen) if version != 2 or i]
+        table.write(spark.createDataFrame(chosen_rows, table.schema), chosen, version)
+        state |= {d: None for d in chosen} | {d: n for n, d in chosen_rows}
+        assert {r.date_id: r.n for r in table.read().collect()} == {d: n for d, n in state.items() if n is not None}
+        assert {r.n for r in table.read(days[2:]).collect()} == {n for d, n in state.items() if d in days[2:] and n is not None}
+    listed = table._versions(None)
+    assert all(2 * sum(last for w, _, last in listed if w == v) >= sum(w == v for w, _, _ in listed)
+               for v in {w for w, _, last in listed if last})
+
+
+def test_an_issue_replaces_its_days_whole(spark, scratch):
+    history = lines(spark, RETAIL_SCHEMA, [("1", 1, 2, 5.0), ("2", 3, 1, 4.0)])
+    first = lines(spark, EXPORT_SCHEMA, [("1", 1, 2, 9.0), ("4", 1, 3, 1.0), ("5", 1, 1, -1.0), ("6", 2, 1, 3.0), ("7", 3, 1, 8.0)])
+    second = lines(spark, EXPORT_SCHEMA, [("4", 1, 3, 2.0), ("8", 1, 1, 6.0), ("7", 3, 1, 0.0)])
+    second = second.withColumn("StockCode", F.when(F.col("InvoiceNo") == "8", "B").otherwise(F.col("StockCode")))
+    daily_load.load_export(spark, scratch, history, RETAIL)
+    daily_load.load_export(spark, scratch, first, ECOMMERCE)
+    days = [dt.date(2011, 1, d) for d in (1, 2, 3)]
+    for issue, export in ((2, second), (2, second), (1, first)):  # the last two change nothing
+        daily_load.load_export(spark, scratch, export, ECOMMERCE, issue=issue, days=days)
+        silver = daily_load.silver_table(spark, scratch).read()
+        assert sorted((r.invoice_no, r.unit_price) for r in silver.collect()) == [("1", 5.0), ("2", 4.0), ("4", 2.0), ("8", 6.0)]
+    got = sorted(tuple(r)[:5] for r in daily_load.issue_changes(spark, scratch).collect())
+    assert got == [(days[0], 1, 0, 1, 22.0), (days[1], 0, 1, 0, 0.0), (days[2], 0, 1, 0, 4.0)]
+    full, wh = gold.gold_from_silver(silver), Warehouse(spark, scratch)
+    for name, expected in (("dim_products", full.products), ("dim_customers", full.customers)):
+        assert sorted(wh.read("gold", name).collect()) == sorted(expected.collect())
+    assert sorted(daily_load.fact_table(spark, scratch).read().collect()) == sorted(full.fact.collect())
+    assert [r.invoice_no for r in daily_load.reject_table(spark, scratch).read().collect()] == ["7"]
+    with pytest.raises(ValueError):
+        daily_load.load_export(spark, scratch, history, RETAIL, issue=2)
