@@ -38,7 +38,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--out", help="write the result as Parquet here instead of showing it")
     run.add_argument("--rows", type=int, default=20, help="rows to show")
     pipe = sub.add_parser("pipeline", help="run one batch from landing files to reports")
-    pipe.add_argument("--landing", required=True, help="landing root, read with the binaryFile source")
+    pipe.add_argument("--landing", required=True, help="folder that holds ecommerce_data/ and online_retail/")
     pipe.add_argument("--history", required=True, help="Parquet reject log before this batch")
     pipe.add_argument("--warehouse", required=True, help="warehouse root for all layer tables")
     pipe.add_argument("--batch-id", required=True)
@@ -54,9 +54,9 @@ def main(argv: list[str] | None = None) -> int:
             df.show(args.rows, truncate=False)
         return 0
     run_time = dt.datetime.fromisoformat(args.run_time) if args.run_time else dt.datetime.now(dt.timezone.utc)
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(args.landing)
     history = spark.read.parquet(args.history)
-    counts = pipeline.medallion_refresh(spark, files, history, args.warehouse, args.batch_id, run_time)
+    folders = {name: f"/{name}/" for name in pipeline.SOURCES}
+    counts = pipeline.medallion_refresh(spark, args.landing, history, args.warehouse, args.batch_id, run_time, folders)
     counts.show(truncate=False)
     return 0
 

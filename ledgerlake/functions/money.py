@@ -13,6 +13,17 @@ from pyspark.sql import functions as F
 LINE_DECIMAL = "decimal(38,12)"
 
 
+def partial_sum(col: Column) -> Column:
+    """A sum to be completed by total_of: the exact sum of finite values, and that of infinite ones."""
+    infinite = F.abs(col) == float("inf")
+    return F.struct(F.sum(F.when(~infinite, col).cast(LINE_DECIMAL)).alias("finite"), F.sum(F.when(infinite, col)).alias("infinite"))
+
+
+def total_of(partial: str) -> Column:
+    """The sum of partial sums as a double; infinite when a value is."""
+    return F.coalesce(F.sum(f"{partial}.infinite"), F.sum(f"{partial}.finite").cast("double"))
+
+
 def exact_sum(col: Column) -> Column:
     """Exact, order-independent sum of money values, as a double; infinite when a value is."""
     infinite = F.sum(F.when(F.abs(col) == float("inf"), col))

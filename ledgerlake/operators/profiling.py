@@ -224,12 +224,14 @@ def profile_text_lengths(df: DataFrame, table: str, accuracy: int = DEFAULT_ACCU
 
 
 def double_text(c: Column) -> Column:
-    """A double as its shortest round-trip digits with a decimal point, without an exponent
-    from 1e7 up to 1e16 (Spark's own text switches to an exponent at 1e7)."""
-    plain = F.regexp_replace(c.cast("decimal(38,10)").cast("string"), "0+$", "")
+    """A double as its shortest round-trip digits with a decimal point, from 1e-8 up to 1e16 without an
+    exponent (Spark's own text has one below 1e-3 and from 1e7 on). Zero has no sign."""
+    plain = F.when(F.abs(c) < 1, c.cast("decimal(38,30)").cast("string")).otherwise(c.cast("decimal(38,10)").cast("string"))
+    plain = F.regexp_replace(plain, "0+$", "")
     plain = F.when(plain.endswith("."), F.concat(plain, F.lit("0"))).otherwise(plain)
-    big = (F.abs(c) >= 1e7) & (F.abs(c) < 1e16)
-    return F.when(big, plain).otherwise(c.cast("string"))
+    size = F.abs(c)
+    with_exponent = (size >= 1e7) & (size < 1e16) | (size < 1e-3) & (size >= 1e-8)
+    return F.when(size == 0, F.lit("0.0")).when(with_exponent, plain).otherwise(c.cast("string"))
 
 
 def value_counts(df: DataFrame, table: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.categories import categorize
-from ledgerlake.functions.money import LINE_DECIMAL, exact_sum, exact_sum_if, rate_pct
+from ledgerlake.functions.money import exact_sum, exact_sum_if, partial_sum, rate_pct, total_of
 from ledgerlake.functions.numeric import GUEST_ID
 from ledgerlake.functions.text import has_text
 from ledgerlake.operators.dedup import DEDUP_KEY
@@ -30,14 +30,10 @@ def _year_month(col: str = "date_id"):
     return [F.year(col).cast("long").alias("anio"), F.month(col).cast("long").alias("mes")]
 
 
-def _dec_revenue():
-    return F.sum(F.col("gross_revenue").cast(LINE_DECIMAL))
-
-
 def _per_product(fact: DataFrame) -> DataFrame:
     """Fact lines pre-aggregated per stock code: exact revenue, lines and return lines."""
     return fact.groupBy("stock_code").agg(
-        _dec_revenue().alias("_revenue"),
+        partial_sum(F.col("gross_revenue")).alias("_revenue"),
         F.count("*").alias("_lines"),
         F.count_if("is_return").alias("_returns"),
     )
@@ -57,7 +53,7 @@ def product_lines_from_silver(silver: DataFrame) -> DataFrame:
     """
     agg = silver.groupBy("stock_code").agg(
         F.max("description").alias("description"),
-        F.sum((F.col("quantity") * F.col("unit_price")).cast(LINE_DECIMAL)).alias("_revenue"),
+        partial_sum(F.col("quantity") * F.col("unit_price")).alias("_revenue"),
         F.count("*").alias("_lines"),
         F.count_if("is_return").alias("_returns"))
     return agg.withColumn("category", categorize(F.col("description")))
@@ -77,7 +73,7 @@ def category_revenue_returns(fact: DataFrame, products: DataFrame, lines: DataFr
     """
     joined = lines if lines is not None else product_lines(fact, products)
     return (joined.groupBy("category")
-            .agg(F.sum("_revenue").cast("double").alias("total_revenue_bruto"),
+            .agg(total_of("_revenue").alias("total_revenue_bruto"),
                  rate_pct(F.sum("_returns"), F.sum("_lines")).alias("porcentaje_devoluciones"))
             .orderBy(F.col("total_revenue_bruto").desc_nulls_first(), F.col("category").asc_nulls_last()))
 
@@ -85,7 +81,7 @@ def category_revenue_returns(fact: DataFrame, products: DataFrame, lines: DataFr
 def _per_description(fact: DataFrame, products: DataFrame, lines: DataFrame | None = None) -> DataFrame:
     joined = lines if lines is not None else product_lines(fact, products)
     return joined.groupBy("description").agg(
-        F.sum("_revenue").cast("double").alias("revenue_neto"),
+        total_of("_revenue").alias("revenue_neto"),
         F.sum("_lines").alias("n_lines"),
         F.sum("_returns").alias("n_returns"),
     )
@@ -142,7 +138,7 @@ def approx_country_tickets(fact: DataFrame, log_size: int = TICKETS_LOG_SIZE) ->
 def _per_customer_invoice(fact: DataFrame, *extra) -> DataFrame:
     """Fact lines pre-aggregated per (customer, invoice[, extra keys])."""
     return fact.groupBy("customer_id", "invoice_no", *extra).agg(
-        _dec_revenue().alias("_revenue"),
+        partial_sum(F.col("gross_revenue")).alias("_revenue"),
         F.count("*").alias("_lines"),
         F.count_if("is_return").alias("_returns"),
     )
@@ -177,7 +173,7 @@ def customer_type_behavior(fact: DataFrame, customers: DataFrame | None = None)
     joined = _typed_invoices(fact, customers)
     agg = joined.groupBy("customer_type").agg(
         F.count_distinct("invoice_no").alias("total_transacciones"),
-        F.sum("_revenue").cast("double").alias("total_revenue"),
+        total_of("_revenue").alias("total_revenue"),
         F.sum("_lines").alias("_lines"),
         F.sum("_returns").alias("_returns"),
     )
@@ -210,10 +206,10 @@ def unique_product_codes(products: DataFrame) -> DataFrame:
 
 def monthly_category_net_sales(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Net sales per year, month and category."""
-    per = fact.groupBy("stock_code", *_year_month()).agg(_dec_revenue().alias("_revenue"))
+    per = fact.groupBy("stock_code", *_year_month()).agg(partial_sum(F.col("gross_revenue")).alias("_revenue"))
     joined = per.join(products.select("stock_code", "category"), "stock_code")
     return joined.groupBy("anio", "mes", "category").agg(
-        F.sum("_revenue").cast("double").alias("ventas_netas"))
+        total_of("_revenue").alias("ventas_netas"))
 
 
 def country_monthly_net_sales(fact: DataFrame) -> DataFrame:
@@ -252,16 +248,16 @@ def customer_type_monthly(fact: DataFrame, customers: DataFrame | None = None) -
     joined = _typed_invoices(fact, customers, *_year_month())
     return joined.groupBy("customer_type", "anio", "mes").agg(
         F.count_distinct("invoice_no").alias("total_transacciones"),
-        F.sum("_revenue").cast("double").alias("total_revenue"))
+        total_of("_revenue").alias("total_revenue"))
 
 
 def monthly_category_net_sales_from_silver(silver: DataFrame) -> DataFrame:
     """monthly_category_net_sales in one pass: months per product, then its category over all of them."""
     per = silver.groupBy("stock_code", *_year_month("invoice_date")).agg(
-        F.sum((F.col("quantity") * F.col("unit_price")).cast(LINE_DECIMAL)).alias("_revenue"),
+        partial_sum(F.col("quantity") * F.col("unit_price")).alias("_revenue"),
         F.max("description").alias("_described"))
     described = per.withColumn("category", categorize(F.max("_described").over(Window.partitionBy("stock_code"))))
-    return described.groupBy("anio", "mes", "category").agg(F.sum("_revenue").cast("double").alias("ventas_netas"))
+    return described.groupBy("anio", "mes", "category").agg(total_of("_revenue").alias("ventas_netas"))
 
 
 def category_product_counts_from_lines(lines: DataFrame) -> DataFrame:
@@ -358,11 +354,11 @@ def customer_cohorts(fact: DataFrame) -> DataFrame:
     ym = F.year("date_id").cast("long") * 100 + F.month("date_id").cast("long")
     per_month = (fact.where(F.col("customer_id") != GUEST_ID)
                  .groupBy("customer_id", ym.alias("_ym"))
-                 .agg(_dec_revenue().alias("_revenue"), F.count_if(~F.col("is_return")).alias("_purchases")))
+                 .agg(partial_sum(F.col("gross_revenue")).alias("_revenue"), F.count_if(~F.col("is_return")).alias("_purchases")))
     first = F.min(F.when(F.col("_purchases") > 0, F.col("_ym"))).over(Window.partitionBy("customer_id"))
     joined = per_month.withColumn("_cohort", first).where("_ym >= _cohort")
     agg = joined.groupBy("_cohort", "_ym").agg(
-        F.count("*").alias("n_customers"), F.sum("_revenue").cast("double").alias("net_revenue"))
+        F.count("*").alias("n_customers"), total_of("_revenue").alias("net_revenue"))
     return agg.select(
         (F.col("_cohort") / 100).cast("long").alias("cohort_anio"),
         (F.col("_cohort") % 100).cast("long").alias("cohort_mes"),

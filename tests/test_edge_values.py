@@ -9,8 +9,9 @@ from pyspark.errors import PySparkException
 
 from ledgerlake.functions.money import exact_sum
 from ledgerlake.functions.timeparse import parse_utc_timestamp
+from ledgerlake.operators import profiling
 from ledgerlake.operators.profiling import profile_histogram
-from ledgerlake.plans import jobs, reports
+from ledgerlake.plans import gold, jobs, reports
 from ledgerlake.session import WAREHOUSE_CONF
 from ledgerlake.sinks.tables import RejectLog
 from ledgerlake.sources import landing
@@ -125,3 +126,28 @@ def test_a_path_repeated_within_a_batch_loads_once(spark, scratch):
     files = spark.readStream.schema("path string, content binary").parquet(f"{scratch}/files")
     bronze_ingest.start(files, f"{scratch}/tables", f"{scratch}/progress").awaitTermination()
     assert bronze_ingest.loaded_records(spark, f"{scratch}/tables").count() == 2
+
+
+def test_an_infinite_line_counts_in_every_revenue_report(spark):
+    """Made-up lines: one price is infinite, which is a valid price."""
+    rows = [(str(i), "A", "MUG", 2, dt.datetime(2011, 1, 1 + i), price, 7, "France", False, False, "online_retail")
+            for i, price in enumerate([1.5, float("inf"), 2.0])]
+    silver = spark.createDataFrame(rows, "invoice_no string, stock_code string, description string, quantity long, invoice_date timestamp, "
+                                   "unit_price double, customer_id long, country string, is_guest_customer boolean, is_return boolean, "
+                                   "source_dataset string")
+    fact, products, customers = (g := gold.gold_from_silver(silver)).fact, g.products, g.customers
+    lines = reports.product_lines_from_silver(silver)
+    totals = [reports.monthly_net_sales(fact).first().ventas_netas, reports.category_revenue_returns(fact, products).first().total_revenue_bruto,
+              reports.top_products_by_revenue(fact, products).first().revenue_neto, reports.customer_type_behavior(fact, customers).first().total_revenue,
+              reports.top_products_by_revenue(None, None, lines=lines).first().revenue_neto, reports.customer_cohorts(fact).first().net_revenue,
+              reports.monthly_category_net_sales_from_silver(silver).first().ventas_netas,
+              reports.customer_type_monthly(fact, customers).first().total_revenue]
+    assert totals == [float("inf")] * len(totals)
+
+
+def test_doubles_read_as_plain_digits(spark):
+    values = {0.0001: "0.0001", -0.0: "0.0", 0.00012345678901234567: "0.00012345678901234567", -2.5e-8: "-0.000000025", 12345678.25: "12345678.25"}
+    table = spark.createDataFrame([(v,) for v in [*values, 0.0]], "v double")
+    assert {r[0] for r in table.select(profiling.double_text(F.col("v"))).collect()} == set(values.values())
+    overview = profiling.profile_column_overview(table, "t").first()
+    assert (overview.n_distinct, overview.n_unique) == (5, 4)

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.conform import REJECT_COLUMNS
@@ -122,3 +123,46 @@ def test_pipeline_repairs_a_run_stopped_part_way(spark, sf001, scratch):
     la, lb = RejectLog(spark, a.path("silver", "rejected_log")).read(), \
         RejectLog(spark, b.path("silver", "rejected_log")).read()
     assert la.exceptAll(lb).count() == 0 and lb.exceptAll(la).count() == 0
+
+
+def test_a_failed_batch_is_finished_without_its_files(spark, sf001, scratch):
+    files = spark.read.parquet(f"{sf001}/landing_files.parquet")
+    history = spark.read.parquet(f"{sf001}/rejected_history.parquet")
+    clean, broken = Warehouse(spark, f"{scratch}/clean"), Warehouse(spark, f"{scratch}/broken")
+    expected = sorted(pipeline.medallion_refresh(spark, files, history, clean.root, "b1", RUN).collect())
+    started = []
+
+    def failing_at(*names):
+        def before(step):
+            started.append(step)
+            if step in names:
+                raise OSError(step)
+        return before
+
+    with pytest.raises(pipeline.UnfinishedBatch, match="profile_retail, transform_retail"):
+        pipeline.medallion_refresh(spark, files, history, broken.root, "b1", RUN, before_step=failing_at("transform_retail", "profile_retail"))
+    assert "transform_ecommerce" in started and "unify_silver" not in started
+    started.clear()
+    got = pipeline.medallion_refresh(spark, files.limit(0), history.limit(0), broken.root, "b1", RUN, before_step=failing_at())
+    assert sorted(got.collect()) == expected
+    assert started == ["profile_retail", "transform_retail", "unify_silver", "row_counts", *pipeline.GOLD_TABLES, "reports"]
+    steps = {r.step: (r.finished_in_run, r.n_rows) for r in pipeline.finished_steps(spark, broken.root, "b1").collect()}
+    assert {s for s, (run, _) in steps.items() if run == 2} == set(started)
+    for layer, name in [("silver", "transactions"), ("gold", "fact_sales"), ("gold", "dim_customers"), ("reports", "country_tickets"),
+                        ("profiles", "online_retail_nulls")]:
+        x, y = clean.read(layer, name), broken.read(layer, name)
+        assert x.exceptAll(y).isEmpty() and y.exceptAll(x).isEmpty(), (layer, name)
+    x, y = (RejectLog(spark, wh.path("silver", "rejected_log")).read() for wh in (clean, broken))
+    assert x.exceptAll(y).isEmpty() and y.exceptAll(x).isEmpty()
+    assert steps["fact_sales"][1] == clean.read("gold", "fact_sales").count()
+
+
+def test_a_batch_starts_anew_after_another_one(spark, scratch):
+    steps = ["a", "b"]
+    pipeline.StepLog(spark, scratch, "one", steps).finish("a", 1)
+    assert pipeline.StepLog(spark, scratch, "one", steps).done == {"a"}
+    pipeline.StepLog(spark, scratch, "two", steps).finish("a", 1)
+    assert pipeline.StepLog(spark, scratch, "one", steps).done == set()
+    log = pipeline.StepLog(spark, scratch, "two", steps)
+    log.finish("b", 1)
+    assert log.run == 2 and pipeline.StepLog(spark, scratch, "two", steps).done == set()
