@@ -4,9 +4,8 @@ Each micro-batch reduces its valid lines to one candidate per dedup key (source
 order, month and revenue) and writes them to its own epoch folder of a slim change log. The
 monthly totals are read as the keep-last survivor per key over the log, summed per month: a
 line later displaced by its survivor counts only through the survivor, wherever the batches
-fall, and late lines count in their own month (no watermark, nothing dropped). Revenue travels
-as integer units of 1/10,000 of a pound, so totals are exact. All of it runs in the JVM:
-grouping by key is a distributed shuffle, with no per-key Python.
+fall, and late lines count in their own month (no watermark, nothing dropped). All of it runs in
+the JVM: grouping by key is a distributed shuffle, with no per-key Python.
 """
 
 from __future__ import annotations
