@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.money import exact_sum
+from ledgerlake.functions.money import exact_sum, exact_sum_if
 from ledgerlake.functions.numeric import GUEST_ID
 from ledgerlake.operators.quantiles import bin_limits
 
@@ -50,8 +50,8 @@ def customer_rfm(activity: DataFrame) -> DataFrame:
     return customers
 
 
-def returned_purchases(fact: DataFrame) -> DataFrame:
-    """Each registered customer's return lines with the latest earlier purchase of the same product.
+def _with_purchase(fact: DataFrame) -> DataFrame:
+    """Registered customers' lines; `_sale` is the latest purchase of the same product up to then.
 
     Ties go to the greatest invoice number, then quantity. One window per customer and product
     walks through purchases and returns in time order, so no return meets all purchases in a join.
@@ -59,15 +59,39 @@ def returned_purchases(fact: DataFrame) -> DataFrame:
     sale = F.struct("invoice_no", F.col("exact_timestamp").alias("sold"), "quantity", "unit_price")
     order = Window.partitionBy("customer_id", "stock_code").orderBy("exact_timestamp", "is_return", "invoice_no", "quantity")
     before = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    traced = (fact.where(F.col("customer_id") != GUEST_ID)
-              .withColumn("_sale", F.last(F.when(~F.col("is_return"), sale), ignorenulls=True).over(before)))
-    return traced.where("is_return").select(
+    return (fact.where(F.col("customer_id") != GUEST_ID)
+            .withColumn("_sale", F.last(F.when(~F.col("is_return"), sale), ignorenulls=True).over(before)))
+
+
+def returned_purchases(fact: DataFrame) -> DataFrame:
+    """Each registered customer's return lines with the latest earlier purchase of the same product."""
+    return _with_purchase(fact).where("is_return").select(
         "invoice_no", "stock_code", "customer_id", "exact_timestamp", "quantity", "unit_price",
         F.col("_sale.invoice_no").alias("sale_invoice_no"), F.col("_sale.sold").alias("sale_timestamp"),
         F.col("_sale.quantity").alias("sale_quantity"), F.col("_sale.unit_price").alias("sale_unit_price"),
         F.date_diff(F.to_date("exact_timestamp"), F.to_date("_sale.sold")).cast("long").alias("days_to_return"))
 
 
+def cohort_return_share(fact: DataFrame) -> DataFrame:
+    """Per month of purchase and months until the return: the share of the purchases' value that came back.
+
+    Every cohort has a row for its own month. Returns without a known purchase don't count. A purchase is
+    its own `_sale`, so purchases and returns go into one grouping and no join is needed.
+    """
+    months = [F.year(day) * 12 + F.month(day) for day in ("date_id", "_sale.sold")]
+    value = F.col("gross_revenue")
+    parts = (_with_purchase(fact).where("_sale IS NOT NULL")
+             .groupBy(F.year("_sale.sold").cast("long").alias("anio"), F.month("_sale.sold").cast("long").alias("mes"),
+                      (months[0] - months[1]).cast("long").alias("months_since"))
+             .agg(exact_sum(F.when(~F.col("is_return"), value)).alias("_bought"),
+                  exact_sum_if(F.col("is_return"), -value).alias("returned_value")))
+    # One row per pair of months is left, and only a cohort's own month holds purchases.
+    cohort = Window.partitionBy("anio", "mes")
+    return (parts.withColumn("purchase_value", F.max("_bought").over(cohort))
+            .select("anio", "mes", "months_since", "purchase_value", "returned_value",
+                    F.try_divide("returned_value", "purchase_value").alias("return_share")))
+
+
 def baskets(fact: DataFrame) -> DataFrame:
     """The distinct products that each invoice sold."""
     return fact.where(~F.col("is_return")).select("invoice_no", "stock_code").distinct()

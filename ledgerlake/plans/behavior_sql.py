@@ -43,3 +43,25 @@ SELECT antecedent, consequent, n_baskets, n_baskets / total.n AS support, n_bask
        n_baskets / a.n / (b.n / total.n) AS lift
 FROM pairs, total, products a, products b
 WHERE a.stock_code = antecedent AND b.stock_code = consequent AND n_baskets * 100 >= total.n"""
+
+COHORT_RETURN_SHARE_SQL = SILVER_CTES + """,
+traced AS (
+  SELECT date_trunc('month', s.date_id) AS cohort, date_diff('month', s.date_id, r.date_id) AS months_since, r.gross_revenue
+  FROM fact_sales r JOIN fact_sales s
+    ON NOT s.is_return AND s.customer_id = r.customer_id AND s.stock_code = r.stock_code
+       AND s.exact_timestamp <= r.exact_timestamp
+  WHERE r.is_return AND r.customer_id <> -1
+  QUALIFY row_number() OVER (PARTITION BY r.invoice_no, r.stock_code, r.customer_id, r.exact_timestamp, r.quantity
+                             ORDER BY s.exact_timestamp DESC, s.invoice_no DESC, s.quantity DESC) = 1
+),
+cohorts AS (
+  SELECT date_trunc('month', date_id) AS cohort, CAST(sum(CAST(gross_revenue AS DECIMAL(38,12))) AS DOUBLE) AS purchase_value
+  FROM fact_sales WHERE NOT is_return AND customer_id <> -1 GROUP BY ALL
+),
+returned AS (
+  SELECT cohort, months_since, -CAST(sum(CAST(gross_revenue AS DECIMAL(38,12))) AS DOUBLE) AS returned_value
+  FROM (SELECT * FROM traced UNION ALL SELECT cohort, 0, 0 FROM cohorts) GROUP BY ALL
+)
+SELECT year(cohort) AS anio, month(cohort) AS mes, months_since, purchase_value, returned_value,
+       returned_value / purchase_value AS return_share
+FROM cohorts JOIN returned USING (cohort)"""

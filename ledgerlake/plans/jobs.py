@@ -157,6 +157,16 @@ def returned_purchases(spark: SparkSession, folder: str) -> DataFrame:
     return behavior.returned_purchases(_gold(spark, folder).fact)
 
 
+def cohort_return_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each month's purchases that came back, by months since the purchase."""
+    return behavior.cohort_return_share(_gold(spark, folder).fact)
+
+
+def monthly_revenue_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Why net sales changed from month to month."""
+    return reports.monthly_revenue_drivers(_gold(spark, folder).fact)
+
+
 def product_affinity(spark: SparkSession, folder: str) -> DataFrame:
     """Products that at least one percent of all baskets hold together."""
     wh, _ = _run(spark, "product_affinity")

@@ -291,3 +291,31 @@ added AS (
 SELECT date_id, n_read, n_rejected, coalesce(n_new, 0) AS n_new, n_read - n_rejected - coalesce(n_new, 0) AS n_known,
        coalesce(revenue, 0.0) AS net_revenue_new
 FROM days LEFT JOIN added USING (date_id)"""
+
+MONTHLY_REVENUE_DRIVERS_SQL = SILVER_CTES + """,
+months AS (SELECT DISTINCT date_trunc('month', date_id) AS m FROM fact_sales),
+sales AS (
+  SELECT date_trunc('month', date_id) AS m, stock_code, sum(quantity) AS q, sum(CAST(gross_revenue AS DECIMAL(38,12))) AS r
+  FROM fact_sales WHERE NOT is_return GROUP BY ALL
+),
+paired AS (
+  SELECT coalesce(n.m, b.m + INTERVAL 1 MONTH) AS m, n.q AS q, CAST(n.r AS DOUBLE) AS r, b.q AS q0, CAST(b.r AS DOUBLE) AS r0
+  FROM sales n FULL JOIN sales b ON n.stock_code = b.stock_code AND n.m = b.m + INTERVAL 1 MONTH
+),
+effects AS (
+  SELECT m, sum((q - q0) * (r0 / q0)) AS volume_effect, sum(q * (r / q - r0 / q0)) AS price_effect,
+         sum(r) FILTER (WHERE q0 IS NULL) AS gained_products, -sum(r0) FILTER (WHERE q IS NULL) AS lost_products
+  FROM paired GROUP BY m
+),
+totals AS (
+  SELECT date_trunc('month', date_id) AS m, sum(CAST(gross_revenue AS DECIMAL(38,12))) AS net,
+         coalesce(sum(CAST(gross_revenue AS DECIMAL(38,12))) FILTER (WHERE is_return), 0) AS returned
+  FROM fact_sales GROUP BY ALL
+)
+SELECT year(m) AS anio, month(m) AS mes, round(coalesce(volume_effect, 0), 4) AS volume_effect,
+       round(coalesce(price_effect, 0), 4) AS price_effect, round(coalesce(gained_products, 0), 4) AS gained_products,
+       round(coalesce(lost_products, 0), 4) AS lost_products,
+       round(CAST(n.returned - coalesce(b.returned, 0) AS DOUBLE), 4) AS returns_effect,
+       round(CAST(n.net - coalesce(b.net, 0) AS DOUBLE), 4) AS net_change
+FROM months LEFT JOIN effects USING (m) LEFT JOIN totals n USING (m)
+LEFT JOIN (SELECT m + INTERVAL 1 MONTH AS m, net, returned FROM totals) b USING (m)"""

@@ -373,3 +373,35 @@ def monthly_source_coverage(ecommerce: DataFrame, retail: DataFrame) -> DataFram
     return held.groupBy(*_year_month("invoice_date")).agg(
         F.count_if(F.col("_high") == 1).alias("only_ecommerce"), F.count_if(F.col("_low") == 2).alias("only_retail"),
         F.count_if(F.col("_low") != F.col("_high")).alias("both"))
+
+
+def monthly_revenue_drivers(fact: DataFrame) -> DataFrame:
+    """Each month's change in net sales, split into volume, price, products gained, products lost and returns.
+
+    A month is compared with the calendar month just before it. Lines without a date take no part. After the
+    first grouping, a row per product and month stands once for its own month and once for the next.
+    """
+    month, sold = F.year("date_id") * 12 + F.month("date_id") - 1, ~F.col("is_return")
+    totals = (fact.where("date_id IS NOT NULL").groupBy("stock_code", month.alias("month"))
+              .agg(F.sum(F.when(sold, F.col("quantity"))).alias("q"), exact_sum(F.when(sold, F.col("gross_revenue"))).alias("r"),
+                   exact_sum_if(F.col("is_return"), F.col("gross_revenue")).alias("returned")))
+    sides = (totals.select("stock_code", F.explode(F.array(F.lit(0), F.lit(1))).alias("later"), "month", F.struct("q", "r", "returned").alias("v"))
+             .groupBy("stock_code", (F.col("month") + F.col("later")).alias("month"))
+             .agg(F.max(F.when(F.col("later") == 0, F.col("v"))).alias("now"), F.max(F.when(F.col("later") == 1, F.col("v"))).alias("before")))
+    q, r, q0, r0 = (F.col(c) for c in ("now.q", "now.r", "before.q", "before.r"))
+
+    def change(field: str):
+        return F.coalesce(F.col(f"now.{field}"), F.lit(0.0)) - F.coalesce(F.col(f"before.{field}"), F.lit(0.0))
+
+    effects = {
+        "volume_effect": (q - q0) * r0 / q0,
+        "price_effect": q * (r / q - r0 / q0),
+        "gained_products": F.when(q0.isNull(), r),
+        "lost_products": F.when(q.isNull(), -r0),
+        "returns_effect": change("returned"),
+        "net_change": change("returned") + change("r"),
+    }
+    return (sides.groupBy("month").agg(F.count("now").alias("_lines"), *[
+                F.round(F.coalesce(exact_sum(effect), F.lit(0.0)), 4).alias(name) for name, effect in effects.items()])
+            .where("_lines > 0")
+            .select(F.floor(F.col("month") / 12).cast("long").alias("anio"), (F.col("month") % 12 + 1).cast("long").alias("mes"), *effects))

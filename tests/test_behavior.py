@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from ledgerlake.operators import gate, sequences, star
-from ledgerlake.plans import behavior, behavior_sql, gold, jobs
+from ledgerlake.plans import behavior, behavior_sql, gold, jobs, report_sql, reports
 from ledgerlake.sinks.tables import Warehouse
 from pyspark.sql import functions as F
 from tests.oracle import assert_same
@@ -15,20 +15,26 @@ FACT = ("invoice_no string, stock_code string, customer_id long, exact_timestamp
 
 
 def fact(spark, rows):
-    """A fact from (invoice, code, customer, day of January, quantity, price) rows made up for the test."""
-    lines = [(i, s, c, dt.datetime(2011, 1, d, 12), q, p) for i, s, c, d, q, p in rows]
+    """A fact from (invoice, code, customer, day of the year, quantity, price) rows made up for the test."""
+    lines = [(i, s, c, dt.datetime(2011, 1, 1, 12) + dt.timedelta(d - 1), q, p) for i, s, c, d, q, p in rows]
     return spark.createDataFrame(lines, FACT).withColumns({
         "date_id": F.to_date("exact_timestamp"), "is_return": F.col("quantity") <= 0,
         "gross_revenue": F.col("quantity") * F.col("unit_price")})
 
 
-@pytest.mark.parametrize("name", ["customer_rfm", "returned_purchases", "product_affinity"])
+@pytest.mark.parametrize("name", ["customer_rfm", "returned_purchases", "product_affinity", "cohort_return_share"])
 @pytest.mark.parametrize("tables", ["sf01", "odd"])
 def test_job_matches_sql(spark, request, tables, name):
     folder = request.getfixturevalue(tables)
     assert assert_same(getattr(jobs, name)(spark, folder), folder, getattr(behavior_sql, name.upper() + "_SQL")) > 0
 
 
+@pytest.mark.parametrize("tables", ["sf01", "odd"])
+def test_revenue_drivers_match_sql(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    assert assert_same(jobs.monthly_revenue_drivers(spark, folder), folder, report_sql.MONTHLY_REVENUE_DRIVERS_SQL) > 0
+
+
 def test_equal_customers_get_equal_scores(spark):
     rows = [(str(c), "A", c, 1 + c, 1, 2.0) for c in range(1, 6)] + [("9", "A", -1, 20, 1, 1.0), ("10", "A", 7, 3, -1, 1.0)]
     scored = {r.customer_id: r for r in behavior.customer_rfm(behavior.customer_activity(fact(spark, rows))).collect()}
@@ -45,6 +51,21 @@ def test_a_return_follows_the_latest_purchase(spark):
     assert traced == {"C5": ("3", 2, 0), "C6": (None, None, None), "C8": (None, None, None)}
 
 
+def test_returns_count_for_the_month_of_their_purchase(spark):
+    rows = [("1", "A", 7, 1, 4, 10.0), ("C2", "A", 7, 3, -1, 10.0), ("C3", "A", 7, 40, -2, 9.0), ("C4", "B", 7, 41, -2, 9.0),
+            ("C5", "A", -1, 5, -1, 9.0), ("6", "B", 8, 60, 1, 5.0)]
+    shares = sorted(tuple(r) for r in behavior.cohort_return_share(fact(spark, rows)).collect())
+    assert shares == [(2011, 1, 0, 40.0, 10.0, 0.25), (2011, 1, 1, 40.0, 18.0, 0.45), (2011, 3, 0, 5.0, 0.0, 0.0)]
+
+
+def test_effects_add_up_to_the_change(spark):
+    rows = [("1", "A", 7, 1, 4, 10.0), ("2", "B", 7, 2, 1, 7.0), ("3", "A", 7, 35, 6, 11.0), ("4", "C", 7, 36, 1, 3.0), ("C5", "C", 7, 37, -1, 2.0),
+            ("6", "A", 7, 100, 1, 1.0)]
+    drivers = sorted(tuple(r) for r in reports.monthly_revenue_drivers(fact(spark, rows)).collect())
+    assert drivers == [(2011, 1, 0.0, 0.0, 47.0, 0.0, 0.0, 47.0), (2011, 2, 20.0, 6.0, 3.0, -7.0, -2.0, 20.0),
+                       (2011, 4, 0.0, 0.0, 1.0, 0.0, 0.0, 1.0)]
+
+
 def test_pairs_count_each_basket_once(spark):
     rows = [("1", "A", 1, 1, 1, 1.0), ("1", "A", 1, 1, 2, 1.0), ("1", "B", 1, 1, 1, 1.0), ("2", "A", 1, 1, 1, 1.0), ("3", "C", 1, 1, 1, 1.0),
             ("4", "B", 1, 1, -1, 1.0)]
