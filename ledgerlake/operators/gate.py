@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -62,26 +61,19 @@ def gold_checks(fact: DataFrame, products: DataFrame, customers: DataFrame, inco
     return out
 
 
-def published_version(wh: Warehouse) -> str | None:
-    """The layer that holds the gold tables published last, if any."""
-    if not wh.exists("gold", "versions"):
-        return None
-    last = wh.read("gold", "versions").agg(F.max_by("layer", "number")).first()
-    return last[0]
+def blocking_failures(checks: DataFrame) -> list[str]:
+    """The names of the failed checks that forbid publication."""
+    return sorted(r[0] for r in checks.where("blocking AND n_failed > 0").select("check_name").collect())
 
 
 def publish(wh: Warehouse, tables: dict[str, DataFrame], checks: DataFrame) -> bool:
-    """Publish the tables as a new version if no blocking check failed; returns whether it did.
+    """Publish the gold tables if no blocking check failed; returns whether it did.
 
-    The tables are written first and become current by one appended row, so readers see either all
-    of the new version or all of the previous one.
+    They become current in one step, so readers see either all of the new version or all of the previous one.
     """
-    if not checks.where("blocking AND n_failed > 0").isEmpty():
+    if blocking_failures(checks):
         return False
-    layer = f"gold/{uuid.uuid4().hex}"
     for name, table in tables.items():
-        wh.write(table, layer, name)
-    number = wh.read("gold", "versions").count() if wh.exists("gold", "versions") else 0
-    wh.spark.range(1).select(F.lit(number).cast("long").alias("number"), F.lit(layer).alias("layer")) \
-        .write.mode("append").parquet(wh.path("gold", "versions"))
+        wh.stage(table, "gold", name)
+    wh.publish("gold", list(tables))
     return True

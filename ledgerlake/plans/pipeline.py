@@ -4,6 +4,7 @@ The batch is a list of steps. Every step replaces its tables in full from stored
 a log records each step that has finished. So running a finished batch again gives the same state, and
 running a stopped one repeats only what is left, even if the landing files are gone by then. Staging
 tables stay until the next batch replaces them. Empty results replace their tables with empty ones.
+The gold tables become current together, once their checks have passed.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.operators import profiling, star
+from ledgerlake.operators import gate, profiling, quality, star
 from ledgerlake.operators.conform import SILVER_COLUMNS, conform_source
 from ledgerlake.operators.dedup import unify
 from ledgerlake.plans import reports
@@ -51,17 +52,18 @@ class StepLog:
     A run continues the batch's last attempt if steps of it are left and no other batch has started since,
     as that would have replaced the stored tables. Else it is a new attempt from the first step. Each entry
     is a file of its own, written after the step's tables, so a stop at any moment repeats at most the step
-    that it hit.
+    that it hit. `restart` asks for a new attempt in any case.
     """
 
     SCHEMA = "batch_id string, attempt long, run long, step string, n_rows long"
 
-    def __init__(self, spark: SparkSession, root: str, batch_id: str, steps: Sequence[str]):
+    def __init__(self, spark: SparkSession, root: str, batch_id: str, steps: Sequence[str],
+                 restart: bool = False):
         self.spark, self.path, self.batch_id = spark, f"{root}/audit/steps", batch_id
         entries = self.entries()
         latest = entries.agg(F.max("attempt")).first()[0] or 0
         own = entries.where((F.col("attempt") == latest) & (F.col("batch_id") == batch_id)).collect()
-        if not own or {r.step for r in own} >= set(steps):
+        if restart or not own or {r.step for r in own} >= set(steps):
             latest, own = latest + 1, []
         self.attempt, self.run = latest, 1 + max((r.run for r in own), default=0)
         self.done = {r.step for r in own}
@@ -81,7 +83,7 @@ class Refresh:
     """The steps of one batch. Each reads stored tables only, replaces its own, and returns its row count."""
 
     def __init__(self, spark: SparkSession, files: DataFrame | str, history: DataFrame, root: str,
-                 batch_id: str, run_time: dt.datetime, folders: dict[str, str] | None = None):
+                 batch_id: str, run_time: dt.datetime, folders: dict[str, str] | None = None, restart: bool = False):
         self.spark, self.files, self.history = spark, files, history
         self.batch_id, self.run_time = batch_id, run_time
         self.folders = folders or {name: f"/landing/{name}/" for name in SOURCES}
@@ -100,9 +102,10 @@ class Refresh:
             "unify_silver": (self._unify, ("transform_ecommerce", "transform_retail")),
             "row_counts": (self._count, ("unify_silver",)),
             **{name: (lambda name=name: self._gold(name), ("unify_silver",)) for name in GOLD_TABLES},
-            "reports": (self._report, GOLD_TABLES),
+            "publish_gold": (self._publish, GOLD_TABLES),
+            "reports": (self._report, ("publish_gold",)),
         }
-        self.log = StepLog(spark, self.wh.root, batch_id, list(self.steps))
+        self.log = StepLog(spark, self.wh.root, batch_id, list(self.steps), restart)
 
     def run(self, before_step: Callable[[str], None] | None = None) -> None:
         """Run every unfinished step whose inputs are there; fails after the last one if any step failed."""
@@ -164,7 +167,21 @@ class Refresh:
                            "audit", f"row_counts_{self.batch_id}")
 
     def _gold(self, name: str) -> int:
-        return self._write(getattr(star, name)(self.wh.read("silver", "transactions")), "gold", name)
+        self.wh.stage(getattr(star, name)(self.wh.read("silver", "transactions")), "gold", name)
+        return self.wh.staged("gold", name).count()
+
+    def _publish(self) -> int:
+        """Check the new gold tables and make them current; if a blocking check fails, the previous ones stay."""
+        release = f"{self.batch_id} {self.log.attempt}"
+        if self.wh.release() != release:  # else a run stopped right after it had published them
+            tables = [self.wh.staged("gold", name) for name in GOLD_TABLES]
+            several = quality.inconsistent_descriptions(self.wh.read("silver", "transactions"))
+            self.wh.write(gate.gold_checks(*tables, several), "audit", "gold_checks")
+            failed = gate.blocking_failures(self.wh.read("audit", "gold_checks"))
+            if failed:
+                raise ValueError(f"The new gold tables fail {', '.join(failed)}")
+            self.wh.publish("gold", GOLD_TABLES, release)
+        return self.wh.read("audit", "gold_checks").count()
 
     def _report(self) -> int:
         """The reports over the stored gold tables."""
@@ -174,16 +191,17 @@ class Refresh:
 
 def medallion_refresh(spark: SparkSession, files: DataFrame | str, history: DataFrame, root: str,
                       batch_id: str, run_time: dt.datetime, folders: dict[str, str] | None = None,
-                      before_step: Callable[[str], None] | None = None) -> DataFrame:
+                      before_step: Callable[[str], None] | None = None, restart: bool = False) -> DataFrame:
     """Run one batch into the warehouse at `root` and return its row counts (the audit table).
 
     `files` is a file listing with contents, or the root path below which the landing folders lie.
     `before_step` is called with the name of each step that starts, for example to log it. If a step fails,
     those that don't need it still run, and UnfinishedBatch is raised at the end. Running the batch again then
-    repeats only the steps that have not finished.
+    repeats only the steps that have not finished, or all of them with `restart`, as when gold failed its checks
+    and the exports were mended.
     """
     ensure_utc(spark)
-    refresh = Refresh(spark, files, history, root, batch_id, run_time, folders)
+    refresh = Refresh(spark, files, history, root, batch_id, run_time, folders, restart)
     refresh.run(before_step)
     register_gold_views(spark, root)
     return refresh.wh.read("audit", f"row_counts_{batch_id}")

@@ -1,13 +1,16 @@
 """Parquet layer tables under one warehouse root.
 
-Tables are written whole with `mode('overwrite')`, and a job never reads the table it is
-overwriting. Reading a written table back cuts the lineage, so a lost executor recomputes from
-the stored table rather than from the raw files.
+A table is replaced whole, beside the version that readers see, and becomes current in one step. So a
+stop during a write leaves the old table readable, and a job may read the table that it replaces.
+Reading a written table back cuts the lineage, so a lost executor recomputes from the stored table
+rather than from the raw files.
 """
 
 from __future__ import annotations
 
+import json
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -26,19 +29,79 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+class TableList:
+    """Which version of each table is current, as numbered files of which the last complete one counts.
+
+    Every change writes the whole list as the next number, so several tables can change in one step. Of two
+    writers that change it at the same moment, the second fails and can try again.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path, self._last = spark, path, 0
+
+    def _file(self, number: int):
+        return _hadoop_path(self.spark, f"{self.path}/{number}.json")
+
+    def _in_use(self, number: int) -> bool:
+        file, fs = self._file(number)
+        return bool(fs.exists(file))
+
+    def _latest_number(self) -> int:
+        """The highest number in use; there are no gaps, so steps of doubled, then halved width find it."""
+        step = 1
+        while self._in_use(self._last + step):
+            self._last, step = self._last + step, 2 * step
+        while step > 1:
+            step //= 2
+            if self._in_use(self._last + step):
+                self._last += step
+        return self._last
+
+    def load(self) -> dict:
+        for number in range(self._latest_number(), 0, -1):
+            file, fs = self._file(number)
+            stream = fs.open(file)
+            try:
+                return json.loads(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+            except ValueError:  # its writer stopped half-way, so the list before it still holds
+                continue
+            finally:
+                stream.close()
+        return {"release": None, "tables": {}}
+
+    def save(self, listed: dict) -> None:
+        file, fs = self._file(self._latest_number() + 1)
+        stream = fs.create(file, False)
+        stream.write(json.dumps(listed).encode())
+        stream.close()
+
+
 class Warehouse:
-    """Layer tables (bronze, silver, gold) under `root`, one `<layer>/<name>.parquet` each."""
+    """Layer tables (bronze, silver, gold) under `root`.
+
+    Each table has two places, `<layer>/<name>/0.parquet` and `1.parquet`. One holds the current version; the
+    next is written to the other, where it replaces the one before. So a table takes at most twice its size, and
+    a read that has begun stays valid until the table is replaced twice.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._list = TableList(spark, f"{self.root}/_tables")
         self._made: set[str] = set()
 
     def path(self, layer: str, name: str) -> str:
+        """Where data that is not replaced whole, such as the reject log, lies."""
         return f"{self.root}/{layer}/{name}.parquet"
 
+    def _place(self, layer: str, name: str, place: int) -> str:
+        return f"{self.root}/{layer}/{name}/{place}.parquet"
+
+    def _free(self, layer: str, name: str) -> int:
+        return 1 - self._list.load()["tables"].get(f"{layer}/{name}", 1)
+
     def exists(self, layer: str, name: str) -> bool:
-        return path_exists(self.spark, self.path(layer, name))
+        return f"{layer}/{name}" in self._list.load()["tables"]
 
     def write(self, df: DataFrame, layer: str, name: str, skip_empty: bool = False,
               partition_by: tuple[str, ...] = ()) -> bool:
@@ -48,22 +111,44 @@ class Warehouse:
         """
         if skip_empty and df.isEmpty():
             return False
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        path = self.path(layer, name)
-        writer.parquet(path)
-        self._made.add(path)
+        self.stage(df, layer, name, partition_by)
+        self.publish(layer, [name])
         return True
 
+    def stage(self, df: DataFrame, layer: str, name: str, partition_by: tuple[str, ...] = ()) -> None:
+        """Write a table's next version, which readers don't see before it is published."""
+        path = self._place(layer, name, self._free(layer, name))
+        df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+        self._made.add(path)
+
+    def staged(self, layer: str, name: str) -> DataFrame:
+        """The version that `stage` wrote last, until it is published."""
+        return self.spark.read.parquet(self._place(layer, name, self._free(layer, name)))
+
+    def publish(self, layer: str, names: Sequence[str], release: str | None = None) -> None:
+        """Make the staged versions of these tables current, all in one step, and remember the release's name."""
+        listed = self._list.load()
+        for key in (f"{layer}/{name}" for name in names):
+            listed["tables"][key] = 1 - listed["tables"].get(key, 1)
+        self._list.save({"release": release or listed["release"], "tables": listed["tables"]})
+
+    def release(self) -> str | None:
+        """The last named release."""
+        return self._list.load()["release"]
+
     def read(self, layer: str, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(layer, name))
+        listed = self._list.load()["tables"]
+        if f"{layer}/{name}" not in listed:
+            raise FileNotFoundError(f"{self.root} has no table {layer}/{name}")
+        return self.spark.read.parquet(self._place(layer, name, listed[f"{layer}/{name}"]))
 
     def drop(self, layer: str, name: str) -> None:
         """Delete a table this warehouse object wrote; tables it did not write are left alone."""
-        path = self.path(layer, name)
+        listed = self._list.load()
+        path = self._place(layer, name, listed["tables"].pop(f"{layer}/{name}", 0))
         if path not in self._made:
             raise PermissionError(f"{path} was not written by this run; not deleting it")
+        self._list.save(listed)
         p, fs = _hadoop_path(self.spark, path)
         fs.delete(p, True)
         self._made.discard(path)

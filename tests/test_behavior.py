@@ -103,16 +103,20 @@ def test_gold_with_a_failing_check_is_not_published(spark, scratch, sf001):
         checks = gate.gold_checks(fact_rows, products, built.customers, none)
         return {r.check_name: r.n_failed for r in checks.collect()}, gate.publish(wh, {"fact_sales": fact_rows}, checks)
 
+    def current():
+        return wh.read("gold", "fact_sales").count()
+
     failed, published = checked(built.fact, built.products)
     assert published and not any(failed[c] for c in ("line_unique", "product_unique", "product_known", "price_positive"))
-    first = gate.published_version(wh)
+    first = current()
+    assert first == built.fact.count()
     one = built.products.orderBy("stock_code").limit(1)
     lost = built.fact.join(one, "stock_code", "left_semi").count()
     failed, published = checked(built.fact, built.products.exceptAll(one))
-    assert not published and failed["product_known"] == lost > 0 and gate.published_version(wh) == first
+    assert not published and failed["product_known"] == lost > 0 and current() == first
     doubled, published = checked(built.fact.union(built.fact.limit(2)), built.products)
-    assert not published and doubled["line_unique"] == 2
-    assert checked(built.fact, built.products)[1] and gate.published_version(wh) != first
+    assert not published and doubled["line_unique"] == 2 and current() == first
+    assert checked(built.fact.where("stock_code <> 'POSTAGE'"), built.products)[1] and current() < first
 
 
 def test_the_gate_returns_every_check(spark, odd):

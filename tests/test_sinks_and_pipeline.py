@@ -32,6 +32,46 @@ def test_skip_empty_keeps_or_replaces(spark, scratch):
     assert wh.read("silver", "t").count() == 0
 
 
+def test_a_stopped_write_leaves_the_old_table(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    wh.write(spark.range(3), "silver", "t")
+    with pytest.raises(Exception, match="stopped"):
+        wh.write(spark.range(9).select(F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error(F.lit("stopped"))).alias("id")), "silver", "t")
+    assert Warehouse(spark, scratch).read("silver", "t").count() == 3
+    # A stop while the list of tables is written leaves half a file, made up here.
+    with open(f"{scratch}/_tables/2.json", "w") as half:
+        half.write('{"tables": {"silv')
+    other = Warehouse(spark, scratch)
+    assert other.read("silver", "t").count() == 3
+    old = other.read("silver", "t")
+    other.write(other.read("silver", "t").where("id > 0"), "silver", "t")
+    assert (old.count(), wh.read("silver", "t").count()) == (3, 2)
+    for n in range(5, 9):
+        other.write(spark.range(n), "silver", "u")
+        assert Warehouse(spark, scratch).read("silver", "u").count() == wh.read("silver", "u").count() == n
+
+
+def test_only_tables_of_this_run_are_dropped(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    wh.write(spark.range(3), "silver", "t")
+    with pytest.raises(PermissionError):
+        Warehouse(spark, scratch).drop("silver", "t")
+    wh.drop("silver", "t")
+    assert not wh.exists("silver", "t")
+    with pytest.raises(FileNotFoundError):
+        wh.read("silver", "t")
+
+
+def test_several_tables_become_current_together(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    for n in (1, 2):
+        wh.stage(spark.range(n), "gold", "a")
+        wh.stage(spark.range(n), "gold", "b")
+        assert wh.exists("gold", "a") == (n > 1) and wh.staged("gold", "b").count() == n
+        wh.publish("gold", ["a", "b"], f"r{n}")
+        assert (wh.read("gold", "a").count(), wh.read("gold", "b").count(), wh.release()) == (n, n, f"r{n}")
+
+
 def test_reject_log_replaces_only_its_batch(spark, scratch):
     log = RejectLog(spark, f"{scratch}/log")
     log.seed(_rejects(spark, 2).withColumn("batch_id", F.lit("b0")))
@@ -145,7 +185,7 @@ def test_a_failed_batch_is_finished_without_its_files(spark, sf001, scratch):
     started.clear()
     got = pipeline.medallion_refresh(spark, files.limit(0), history.limit(0), broken.root, "b1", RUN, before_step=failing_at())
     assert sorted(got.collect()) == expected
-    assert started == ["profile_retail", "transform_retail", "unify_silver", "row_counts", *pipeline.GOLD_TABLES, "reports"]
+    assert started == ["profile_retail", "transform_retail", "unify_silver", "row_counts", *pipeline.GOLD_TABLES, "publish_gold", "reports"]
     steps = {r.step: (r.finished_in_run, r.n_rows) for r in pipeline.finished_steps(spark, broken.root, "b1").collect()}
     assert {s for s, (run, _) in steps.items() if run == 2} == set(started)
     for layer, name in [("silver", "transactions"), ("gold", "fact_sales"), ("gold", "dim_customers"), ("reports", "country_tickets"),
@@ -157,6 +197,24 @@ def test_a_failed_batch_is_finished_without_its_files(spark, sf001, scratch):
     assert steps["fact_sales"][1] == clean.read("gold", "fact_sales").count()
 
 
+def test_gold_that_fails_its_checks_is_not_published(spark, sf001, scratch):
+    files = spark.read.parquet(f"{sf001}/landing_files.parquet")
+    history = spark.read.parquet(f"{sf001}/rejected_history.parquet")
+    wh = Warehouse(spark, scratch)
+    pipeline.medallion_refresh(spark, files, history, scratch, "b1", RUN)
+    before = wh.read("gold", "dim_products").count()
+
+    def lose_products(step):
+        if step == "publish_gold":
+            wh.stage(wh.read("gold", "dim_products").limit(1), "gold", "dim_products")
+
+    with pytest.raises(pipeline.UnfinishedBatch, match="publish_gold"):
+        pipeline.medallion_refresh(spark, files, history, scratch, "b2", RUN, before_step=lose_products)
+    assert wh.read("gold", "dim_products").count() == before and wh.release() == "b1 1"
+    pipeline.medallion_refresh(spark, files, history, scratch, "b2", RUN, restart=True)
+    assert wh.read("gold", "dim_products").count() == before and wh.release() == "b2 3"
+
+
 def test_a_batch_starts_anew_after_another_one(spark, scratch):
     steps = ["a", "b"]
     pipeline.StepLog(spark, scratch, "one", steps).finish("a", 1)
