@@ -29,6 +29,10 @@ CANDIDATE = re.compile(r"(?<![0-9A-Za-z])(?:(?<![0-9][-._/])|(?=[A-Za-z]))"
 MIN_DIGITS = 6
 CONTEXT_CHARS = 60
 SPAN = "struct<kind string, start int, end int>"
+#: Words on both sides of an identifier, on its left alone, and on its right alone.
+SIDES = 3
+#: A context with more than this share of all pairs is joined by broadcast; so few can exist.
+HOT_SHARE = 1 / 2000
 
 
 def _passes_luhn(digits: str) -> bool:
@@ -64,10 +68,11 @@ def pattern_matches(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def _occurrences(text: str) -> list[tuple[int, int, int, str, str]]:
-    """(start, place in KINDS or past it, end, entity, context) of matches and of other identifiers.
+def _occurrences(text: str) -> list[tuple[int, int, int, str, list[str | None]]]:
+    """(start, place in KINDS or past it, end, entity, contexts) of matches and of other identifiers.
 
-    The context is the two words before and the word after, in lower case.
+    The contexts, in lower case, are the two words before with the word after, the two words before, and the
+    two words after. The last two are None where the text has fewer words there.
     """
     base = pattern_matches(text)
     known = overlap_test([(a, b) for a, _, b in base])
@@ -76,28 +81,39 @@ def _occurrences(text: str) -> list[tuple[int, int, int, str, str]]:
     result = []
     for start, kind, end in sorted(found):
         before = text[max(0, start - CONTEXT_CHARS):start].lower().split()[-2:]
-        after = text[end:end + CONTEXT_CHARS].lower().split()[:1]
-        result.append((start, kind, end, text[start:end], " ".join((*before, "_", *after))))
+        after = text[end:end + CONTEXT_CHARS].lower().split()[:2]
+        result.append((start, kind, end, text[start:end], [" ".join((*before, "_", *after[:1])), " ".join(before) if len(before) == 2 else None,
+                                                           " ".join(after) if len(after) == 2 else None]))
     return result
 
 
+def _with_trust(graph: DataFrame, contexts: DataFrame, pairs: int) -> DataFrame:
+    """graph with the trust of each context; `contexts` holds each one once, with its n pairs."""
+    keys, is_hot = ["side", "context"], F.col("n") > pairs * HOT_SHARE
+    hot = F.broadcast(contexts.where(is_hot))
+    return graph.join(hot, keys).unionByName(graph.join(hot.select(*keys), keys, "left_anti").join(contexts.where(~is_hot), keys))
+
+
 def _believed(graph: DataFrame, rounds: int, min_confidence: float) -> DataFrame:
     """Entities outside the patterns that contexts of known personal data vouch for.
 
-    graph(entity, context, known) has one row per pair. A context is as reliable as the entities
+    graph(entity, side, context, known) has one row per pair. A context is as reliable as the entities
     it surrounds, with one unknown entity added so that rare contexts prove little. An entity is
-    as credible as the chance that not all of its contexts are wrong. Both are scored in turn.
+    as credible as the chance that not all of its contexts are wrong. The contexts of one side are taken
+    together and the best side counts, as those of different sides share their words. Both are scored in turn.
     """
+    pairs, known = graph.count(), graph.where("known").select("entity").distinct()
     belief = graph.groupBy("entity").agg(F.max("known").cast("double").alias("belief"))
     for _ in range(rounds):
-        contexts = (graph.join(belief, "entity").groupBy("context")
-                    .agg((F.sum("belief") / (F.count("*") + 1)).alias("trust")))
-        belief = stored(graph.join(contexts, "context").groupBy("entity").agg(
-            F.when(F.max("known"), 1.0).otherwise(1 - F.exp(F.sum(F.log1p(-F.col("trust"))))).alias("belief"),
-            F.max("known").alias("known")), "beliefs").select("entity", "belief", "known")
-        unseen = belief.where(~F.col("known") & (F.col("belief") >= min_confidence)).select("entity")
-        belief = belief.select("entity", "belief")
-    return unseen
+        contexts = stored(graph.join(belief, "entity").groupBy("side", "context")
+                          .agg((F.sum("belief") / (F.count("*") + 1)).alias("trust"), F.count("*").alias("n")), "contexts")
+        doubt = F.log1p(-F.col("trust"))
+        sides = [F.coalesce(F.sum(F.when(F.col("side") == side, doubt)), F.lit(0.0)) for side in range(SIDES)]
+        # Known entities stay certain, so only other pairs meet their contexts again.
+        unseen = stored(_with_trust(graph.where("not known"), contexts, pairs).groupBy("entity")
+                        .agg((1 - F.exp(F.least(*sides))).alias("belief")).join(known, "entity", "left_anti"), "beliefs")
+        belief = unseen.union(known.select("entity", F.lit(1.0)))
+    return unseen.where(F.col("belief") >= min_confidence).select("entity")
 
 
 def find_personal_data(docs: DataFrame, rounds: int = 2, min_confidence: float = 0.8, id_col: str = "doc_id",
@@ -107,7 +123,8 @@ def find_personal_data(docs: DataFrame, rounds: int = 2, min_confidence: float =
     Kinds `email`, `ip`, `card` and `phone` are pattern matches: addresses with a dotted domain,
     four numbers up to 255, 14 to 19 digits that pass the Luhn test, and + with 10 to 15 digits.
     They are the seeds from which contexts are learnt. A `context` span is another identifier of
-    six or more digits that such contexts surround, at min_confidence or more. Spans are ordered
+    six or more digits that such contexts surround, at min_confidence or more; the words on one side are
+    enough. Spans are ordered
     by start, then kind. Null texts have none. Rows that repeat an id, or have none, are documents
     of their own; other columns are ignored; an empty table gives no rows.
     """
@@ -117,18 +134,19 @@ def find_personal_data(docs: DataFrame, rounds: int = 2, min_confidence: float =
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         item = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()),
-                          ("entity", pa.string()), ("context", pa.string())])
+                          ("entity", pa.string()), ("contexts", pa.list_(pa.string()))])
         for part in (s for b in batches for s in slices(b, 2)):
-            found = [[{"kind": names[k], "start": a, "end": b, "entity": e, "context": c} for a, k, b, e, c in _occurrences(t)]
+            found = [[{"kind": names[k], "start": a, "end": b, "entity": e, "contexts": c} for a, k, b, e, c in _occurrences(t)]
                      for t in pc.fill_null(part.column(2), "").to_pylist()]
             yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(found, pa.list_(item))],
                                              ["key", "id", "found"])
 
     scanned = stored(docs.select(F.col(key).cast("long").alias("key"), F.col(id_col).alias("id"), F.col(text_col).cast("string"))
                      .mapInArrow(run, f"key long, id {kind}, found array<struct<kind string, start int, end int, "
-                                      "entity string, context string>>"), "identifiers")
+                                      "entity string, contexts array<string>>>"), "identifiers")
     single = scanned.select("key", F.explode("found").alias("one")).select("key", "one.*")
-    graph = single.groupBy("entity", "context").agg(F.max(F.col("kind") != LEARNT).alias("known"))
+    graph = stored(single.select("entity", (F.col("kind") != LEARNT).alias("known"), F.posexplode("contexts").alias("side", "context"))
+                   .where("context is not null").groupBy("entity", "side", "context").agg(F.max("known").alias("known")), "context-graph")
     believed = single.where(F.col("kind") == LEARNT).join(_believed(graph, rounds, min_confidence), "entity", "left_semi")
     added = believed.groupBy("key").agg(F.collect_list(F.struct("kind", "start", "end")).alias("added"))
     base = F.transform(F.filter("found", lambda s: s["kind"] != LEARNT),
