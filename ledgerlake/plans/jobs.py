@@ -679,11 +679,11 @@ def sink_jdbc_bulk(spark: SparkSession, folder: str) -> DataFrame:
         if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
             raise ValueError(f"Set {JDBC_URL_CONF} to a database that every executor can reach")
         url = "jdbc:derby:memory:ledgerlake;create=true"
-    silver = gold_plan.silver_from_tables(spark, folder)
-    jdbc.write_table(silver, url, JDBC_TABLE, partitions=spark.sparkContext.defaultParallelism)
-    # Spark creates the columns with quoted lower-case names.
-    preds = jdbc.modulo_predicates('ABS(COALESCE("customer_id", 0) * 7 + COALESCE("quantity", 0))', spark.sparkContext.defaultParallelism)
-    back = jdbc.read_table(spark, url, JDBC_TABLE, predicates=preds)
+    wh, log = _run(spark, "sink_jdbc_bulk")
+    silver, parts = _unify(spark, folder, wh, log), spark.sparkContext.defaultParallelism
+    jdbc.write_table(silver, url, JDBC_TABLE, partitions=parts)
+    jdbc.create_index(spark, url, JDBC_TABLE, "invoice_date")
+    back = jdbc.read_table(spark, url, JDBC_TABLE, predicates=jdbc.time_ranges(silver, "invoice_date", parts))
     return back.select(*SILVER_COLUMNS)
 
 

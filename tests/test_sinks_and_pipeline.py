@@ -106,6 +106,21 @@ def test_jdbc_round_trip(spark):
     assert [tuple(r) for r in back] == rows
 
 
+def test_ranges_cover_every_row_once_in_similar_parts(spark):
+    # Made-up times for the test: most rows in one month, some without a time.
+    start = dt.datetime(2011, 3, 1)
+    rows = [(i, start + dt.timedelta(minutes=i)) for i in range(4000)] + [(-1 - i, start + dt.timedelta(days=30 * i)) for i in range(9)] + [(-99, None)]
+    df = spark.createDataFrame(rows, "k long, ts timestamp")
+    url = "jdbc:derby:memory:ledgerlake_ranges;create=true"
+    jdbc.write_table(df, url, "RANGES", partitions=2)
+    jdbc.create_index(spark, url, "RANGES", "ts")
+    back = jdbc.read_table(spark, url, "RANGES", jdbc.time_ranges(df, "ts", 8))
+    assert sorted(map(str, back.collect())) == sorted(map(str, df.collect()))
+    sizes = [r["count"] for r in back.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 700
+    assert jdbc.time_ranges(df.limit(0), "ts", 8) == jdbc.time_ranges(df, "ts", 1) == ["1 = 1"]
+
+
 def test_jdbc_bulk_job_returns_silver(spark, sf001):
     from ledgerlake.plans import gold
     got = jobs.sink_jdbc_bulk(spark, sf001)
