@@ -83,18 +83,20 @@ def _nth(counts: np.ndarray) -> np.ndarray:
 def anchors_of(prints: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """All anchors near each fingerprint, and the place of the fingerprint that each belongs to.
 
-    An anchor is a pair of codewords for the lower and the next 23 bits. Every fingerprint lies
-    within RADIUS of one codeword in both halves. Another one that differs in max_bits or fewer
-    bits exceeds RADIUS from that anchor by at most max_bits in both halves together, so the two
-    meet there.
+    An anchor is a 64-bit word: a codeword in the lowest 23 bits, another in the next 23, and any
+    value in the other 18. Two fingerprints that differ in max_bits or fewer bits have a word half-way
+    between them, and that word has an anchor within RADIUS in both code parts and equal in the rest.
+    So the two meet there when each goes to all anchors that exceed this by at most half of max_bits.
     """
+    reach = (max_bits + 1) // 2
     mask = np.uint64((1 << CODE_BITS) - 1)
     halves = [(prints >> np.uint64(s) & mask).astype(np.int64) for s in (0, CODE_BITS)]
+    rest = (prints >> np.uint64(2 * CODE_BITS)).astype(np.int64)
     syndromes = [_syndromes(h) for h in halves]
     anchors, places = [], []
-    table = _patterns(max_bits)
-    for i in range(max_bits + 1):
-        for j in range(max_bits + 1 - i):
+    table = _patterns(reach)
+    for i in range(reach + 1):
+        for j in range(reach + 1 - i):
             (left, left_at), (right, right_at) = table[i], table[j]
             n_left = left_at[syndromes[0] + 1] - left_at[syndromes[0]]
             n_right = right_at[syndromes[1] + 1] - right_at[syndromes[1]]
@@ -102,8 +104,11 @@ def anchors_of(prints: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarra
             place, nth = np.repeat(np.arange(len(prints)), count), _nth(count)
             a = halves[0][place] ^ left[left_at[syndromes[0]][place] + nth // np.maximum(n_right[place], 1)]
             b = halves[1][place] ^ right[right_at[syndromes[1]][place] + nth % np.maximum(n_right[place], 1)]
-            anchors.append(a << CODE_BITS | b)
-            places.append(place)
+            for flipped in range(reach + 1 - i - j):
+                for bits in combinations(range(64 - 2 * CODE_BITS), flipped):
+                    c = rest[place] ^ sum(1 << bit for bit in bits)
+                    anchors.append((c << CODE_BITS | b) << CODE_BITS | a)
+                    places.append(place)
     return np.concatenate(anchors), np.concatenate(places)
 
 
