@@ -21,6 +21,8 @@ CODE_BITS, GENERATOR, RADIUS = 23, 0b110001110101, 3
 HASH_SEED = 42
 PAIRWISE_ROWS = 32
 GATHERED_ROWS = 1 << 18
+#: A fingerprint with more than this share of all documents is joined by broadcast; so few can exist.
+HOT_SHARE = 1 / 2000
 
 
 def text_fingerprint(text: bytes, shingle_words: int) -> int:
@@ -191,20 +193,24 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2,
     docs, key = with_row_key(docs, id_col)
     prints = stored(docs.select(F.col(key).cast("long").alias("key"), F.col(text_col).cast("string"))
                     .mapInArrow(_fingerprints(shingle_words), "key long, fingerprint long"), "fingerprints")
-    nodes = prints.groupBy("fingerprint").agg(F.min("key").alias("node"))
+    nodes = prints.groupBy("fingerprint").agg(F.min("key").alias("node"), F.count("*").alias("n"))
     links = (nodes.mapInArrow(_replicate(max_bits), "anchor long, fingerprint long, node long")
              .repartition("anchor").sortWithinPartitions("anchor")
              .mapInArrow(_compare(max_bits), "a long, b long"))
     classes = (nodes.join(connected_components(links), "node", "left")
-               .select("fingerprint", F.coalesce("component", "node").alias("component")))
-    result = prints.join(classes, "fingerprint")
-    if key != id_col:
-        ids = docs.select(F.col(key).alias("key"), F.col(id_col).alias("id"))
-        result = (result.join(ids, "key")
-                  .join(ids.select(F.col("key").alias("component"), F.col("id").alias("component_id")), "component"))
-    else:
+               .select("fingerprint", "n", F.coalesce("component", "node").alias("component")))
+    if key == id_col:
         kind = dict(docs.dtypes)[id_col]
-        result = result.select("fingerprint", F.col("key").cast(kind).alias("id"),
-                               F.col("component").cast(kind).alias("component_id"))
+        prints = prints.select("fingerprint", F.col("key").cast(kind).alias("id"))
+        classes = classes.withColumn("component_id", F.col("component").cast(kind))
+    else:
+        ids = docs.select(F.col(key).alias("key"), F.col(id_col).alias("id"))
+        prints = prints.join(ids, "key").select("fingerprint", "id")
+        classes = classes.join(ids.select(F.col("key").alias("component"), F.col("id").alias("component_id")), "component")
+    classes = stored(classes.drop("component"), "classes")
+    is_hot = F.col("n") > prints.count() * HOT_SHARE
+    hot = F.broadcast(classes.where(is_hot))
+    result = prints.join(hot, "fingerprint").union(
+        prints.join(hot.select("fingerprint"), "fingerprint", "left_anti").join(classes.where(~is_hot), "fingerprint"))
     return result.select(F.col("id").alias(id_col),
                          F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
