@@ -1,11 +1,10 @@
 """Monthly net sales kept current while lines stream in.
 
-Each micro-batch reduces its valid lines to one candidate per dedup key (source rank, row
-order, month and revenue) and writes them to its own epoch folder of a slim change log. The
-monthly totals are read as the keep-last survivor per key over the log, summed per month: a
-line later displaced by its survivor counts only through the survivor, wherever the batches
-fall, and late lines count in their own month (no watermark, nothing dropped). All of it runs in
-the JVM: grouping by key is a distributed shuffle, with no per-key Python.
+Two tables are split by invoice day: the surviving line of each dedup key, and one revenue total per
+day. A micro-batch merges its valid lines into the days that they fall on and sums those days again. So
+a line that is later displaced by its survivor counts only through the survivor, late lines count in
+their own month (no watermark, nothing dropped), and a read adds up one row per calendar day, however
+long the stream has run.
 """
 
 from __future__ import annotations
@@ -13,28 +12,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.money import exact_sum
-from ledgerlake.operators.dedup import DEDUP_KEY, SOURCE_RANK, keep_last
-from ledgerlake.sinks.tables import path_exists
+from ledgerlake.functions.money import partial_sum, total_of
+from ledgerlake.operators.dedup import DEDUP_KEY, SOURCE_RANK
+from ledgerlake.sinks.daily import DAY, DailyTable
 from ledgerlake.streaming.silver_merge import ROW_ORDER, cleaned_stream
 
+LINE_SCHEMA = ("invoice_no string, stock_code string, customer_id bigint, invoice_date timestamp, quantity bigint, "
+               "_source_rank int, _row_seq bigint, revenue double, date_id date")
+TOTAL_SCHEMA = "date_id date, revenue struct<finite: decimal(38,12), infinite: double>"
 
-def candidates(valid: DataFrame) -> DataFrame:
-    """Valid lines as (key, rank, row order, month, revenue)."""
-    return valid.select(
-        *DEDUP_KEY, SOURCE_RANK, ROW_ORDER,
-        (F.year("invoice_date") * 100 + F.month("invoice_date")).alias("month"),
-        (F.col("quantity") * F.col("unit_price")).alias("revenue"))
+
+def surviving_lines(spark: SparkSession, root: str) -> DailyTable:
+    """The last line of each dedup key, with its revenue."""
+    return DailyTable(spark, f"{root}/surviving_lines", LINE_SCHEMA)
+
+
+def day_totals(spark: SparkSession, root: str) -> DailyTable:
+    """One exact revenue total per day."""
+    return DailyTable(spark, f"{root}/day_totals", TOTAL_SCHEMA)
 
 
 def start(sources: dict[str, DataFrame], root: str, checkpoint: str, available_now: bool = True,
           processing_time: str | None = None):
     """Start the live aggregation; returns the StreamingQuery."""
-    lines = candidates(cleaned_stream(sources).where(F.col("_ok")))
+    lines = cleaned_stream(sources).where(F.col("_ok")).select(
+        *DEDUP_KEY, SOURCE_RANK, ROW_ORDER, (F.col("quantity") * F.col("unit_price")).alias("revenue"),
+        F.to_date("invoice_date").alias(DAY))
 
     def write_batch(batch: DataFrame, epoch: int) -> None:
-        keep_last(batch, order=(SOURCE_RANK, ROW_ORDER)) \
-            .write.mode("overwrite").parquet(f"{root}/candidates/epoch={epoch}")
+        spark = batch.sparkSession
+        batch.persist()
+        try:
+            survivors = surviving_lines(spark, root)
+            days = survivors.merge(batch, epoch)
+            if days:
+                totals = survivors.read(days).groupBy(DAY).agg(partial_sum(F.col("revenue")).alias("revenue"))
+                day_totals(spark, root).write(totals, days, epoch)
+        finally:
+            batch.unpersist()
 
     writer = lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=processing_time) if processing_time else \
@@ -44,12 +59,7 @@ def start(sources: dict[str, DataFrame], root: str, checkpoint: str, available_n
 
 def current_totals(spark: SparkSession, root: str) -> DataFrame:
     """Monthly net sales after the last completed batch, oldest first."""
-    path = f"{root}/candidates"
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], "anio bigint, mes bigint, ventas_netas double")
-    survivors = keep_last(spark.read.parquet(path), order=(SOURCE_RANK, ROW_ORDER))
-    totals = survivors.groupBy("month").agg(exact_sum(F.col("revenue")).alias("ventas_netas"))
-    return (totals.select((F.col("month") / 100).cast("long").alias("anio"),
-                          (F.col("month") % 100).cast("long").alias("mes"),
-                          "ventas_netas")
+    return (day_totals(spark, root).read()
+            .groupBy(F.year(DAY).cast("long").alias("anio"), F.month(DAY).cast("long").alias("mes"))
+            .agg(total_of("revenue").alias("ventas_netas"))
             .orderBy("anio", "mes"))

@@ -71,6 +71,9 @@ def test_monthly_sales_match_batch_after_restart(spark, odd, scratch):
     expected = [tuple(r) for r in reports.monthly_net_sales(gold.gold_from_tables(spark, odd).fact).collect()]
     assert [g[:2] for g in got] == [e[:2] for e in expected]
     assert all(abs(g[2] - e[2]) < 1e-6 for g, e in zip(got, expected))
+    # A read needs no more than one row per day, whatever number of lines came in.
+    totals = monthly_sales.day_totals(spark, root).read()
+    assert totals.count() == totals.select("date_id").distinct().count()
 
 
 def test_incremental_ingest_loads_each_file_once(spark, sf001, scratch):
