@@ -173,12 +173,15 @@ def profile_numeric_detail(df: DataFrame, table: str, accuracy: int = DEFAULT_AC
         *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_zeros", "n_negative", "n_infinite")])
 
 
-def profile_histogram(df: DataFrame, table: str, bins: int = HISTOGRAM_BINS) -> DataFrame:
+def profile_histogram(df: DataFrame, table: str, bins: int = HISTOGRAM_BINS,
+                      counted: DataFrame | None = None) -> DataFrame:
     """Equal-width histogram of each numeric column; the last bin holds the maximum.
 
-    A constant column has the single bin 1 with lower = upper = its value.
+    A constant column has the single bin 1 with lower = upper = its value. `counted` may hold the
+    table's value_counts, which are then binned instead of its rows.
     """
-    vals = numeric_values(df, table)
+    vals = (numeric_values(df, table).withColumn("n", F.lit(1)) if counted is None else
+            counted.where("num is not null").select(*KEYS, F.col("num").alias("value"), "n"))
     mm = vals.groupBy(*KEYS).agg(F.min("value").alias("_lo"), F.max("value").alias("_hi"))
     width = (F.col("_hi") - F.col("_lo")) / F.lit(bins)
     const = F.col("_hi") == F.col("_lo")
@@ -191,8 +194,8 @@ def profile_histogram(df: DataFrame, table: str, bins: int = HISTOGRAM_BINS) ->
     moved = (F.when(F.col("value") < F.col("_lo") + (near - 1) * width, near - 1)
              .when(F.col("value") >= F.col("_lo") + near * width, near + 1).otherwise(near))
     binned = vals.join(F.broadcast(mm), KEYS).select(
-        *KEYS, F.when(const, F.lit(1)).otherwise(F.least(moved, F.lit(bins))).alias("bin"))
-    counts = binned.groupBy(*KEYS, "bin").agg(F.count("*").alias("n"))
+        *KEYS, F.when(const, F.lit(1)).otherwise(F.least(moved, F.lit(bins))).alias("bin"), "n")
+    counts = binned.groupBy(*KEYS, "bin").agg(F.sum("n").alias("n"))
     out = grid.join(counts, KEYS + ["bin"], "left")
     return out.select(
         *KEYS, F.col("bin").cast("long").alias("bin"),
@@ -258,13 +261,14 @@ def value_counts(df: DataFrame, table: str) -> DataFrame:
 
 
 def profile_value_frequencies(df: DataFrame, table: str, common: int = COMMON_VALUES,
-                              extremes: int = EXTREME_VALUES) -> DataFrame:
+                              extremes: int = EXTREME_VALUES, counted: DataFrame | None = None) -> DataFrame:
     """Most common values (ties to the smaller), and the smallest and largest distinct values.
 
     Each ranking is a row_number filter per column, which Spark runs as a group limit before
-    the shuffle, so a column's distinct values never meet in one task.
+    the shuffle, so a column's distinct values never meet in one task. `counted` may hold the
+    table's value_counts.
     """
-    vc = value_counts(df, table)
+    vc = value_counts(df, table) if counted is None else counted
     asc = [F.col("num").asc_nulls_last(), F.col("txt").asc_nulls_last()]
     desc = [F.col("num").desc_nulls_last(), F.col("txt").desc_nulls_last()]
     parts = []
@@ -280,9 +284,12 @@ def profile_value_frequencies(df: DataFrame, table: str, common: int = COMMON_VA
     return out
 
 
-def profile_column_overview(df: DataFrame, table: str) -> DataFrame:
-    """Type, missing count and share, distinct values and values seen in exactly one row."""
-    vc = value_counts(df, table)
+def profile_column_overview(df: DataFrame, table: str, counted: DataFrame | None = None) -> DataFrame:
+    """Type, missing count and share, distinct values and values seen in exactly one row.
+
+    `counted` may hold the table's value_counts.
+    """
+    vc = value_counts(df, table) if counted is None else counted
     distinct = vc.groupBy(*KEYS).agg(F.count("*").alias("n_distinct"),
                                      F.count_if(F.col("n") == 1).alias("n_unique"))
     miss = missing_counts(df, table)
@@ -333,9 +340,12 @@ def sample_skewness(g1: str, n: Column) -> Column:
     return F.when(n >= 3, F.col(g1) * F.sqrt(n * (n - 1)) / (n - 2))
 
 
-def profile_alerts(df: DataFrame, table: str) -> DataFrame:
-    """Alerts per column: constant, unique, high_cardinality, missing, zeros, skewed."""
-    ov = profile_column_overview(df, table)
+def profile_alerts(df: DataFrame, table: str, counted: DataFrame | None = None) -> DataFrame:
+    """Alerts per column: constant, unique, high_cardinality, missing, zeros, skewed.
+
+    `counted` may hold the table's value_counts.
+    """
+    ov = profile_column_overview(df, table, counted)
     finite = F.when(F.abs("value") != float("inf"), F.col("value"))
     shape = numeric_values(df, table).groupBy(*KEYS).agg(
         F.count_if(F.col("value") == 0).alias("n_zeros"), F.count(finite).cast("double").alias("_n"), F.skewness(finite).alias("_g1"))

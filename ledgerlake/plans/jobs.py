@@ -640,15 +640,27 @@ def manual_eda_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def full_profile_report(spark: SparkSession, folder: str) -> DataFrame:
     """Full column profile per bronze table: overview, detail, frequencies, histograms,
-    text lengths and alerts, as (table, section, column, metric, value) rows."""
+    text lengths and alerts, as (table, section, column, metric, value) rows.
+
+    Each table's values are counted once and stored; four of the sections read these counts.
+    """
     keys = ["table_name", "column_name"]
-    freq = profile_value_frequencies(spark, folder).select(
+    root = new_run_folder(spark, "full_profile_report")
+    counts = {}
+    for name, df in _bronze(spark, folder).items():
+        profiling.value_counts(df, name).write.parquet(f"{root}/{name}")
+        counts[name] = spark.read.parquet(f"{root}/{name}")
+
+    def from_counts(section) -> DataFrame:
+        return _each_table(spark, folder, lambda df, table: section(df, table, counted=counts[table]))
+
+    freq = from_counts(profiling.profile_value_frequencies).select(
         *keys, F.concat_ws(":", "kind", F.col("rank").cast("string")).alias("_id"), "value", "n")
-    hist = profile_histogram(spark, folder).select(*keys, F.col("bin").cast("string").alias("_id"),
-                                                   "lower", "upper", "n")
-    alerts = profile_alerts(spark, folder).select(*keys, "alert", F.lit("true").alias("flag"))
+    hist = from_counts(profiling.profile_histogram).select(*keys, F.col("bin").cast("string").alias("_id"),
+                                                           "lower", "upper", "n")
+    alerts = from_counts(profiling.profile_alerts).select(*keys, "alert", F.lit("true").alias("flag"))
     parts = [
-        _report_rows(profile_column_overview(spark, folder), "overview", keys),
+        _report_rows(from_counts(profiling.profile_column_overview), "overview", keys),
         _report_rows(profile_numeric_detail(spark, folder), "numeric_detail", keys),
         _report_rows(freq, "value_frequencies", keys + ["_id"]),
         _report_rows(hist, "histogram", keys + ["_id"]),

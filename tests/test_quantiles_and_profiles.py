@@ -95,3 +95,33 @@ def test_double_text_has_no_exponent_in_plain_range(spark):
     df = spark.createDataFrame([(v,) for v in vals], "v double")
     got = [r.t for r in df.select(profiling.double_text(F.col("v")).alias("t")).collect()]
     assert got == ["1.0", "0.52", "20009.0", "12345678.9", "10000000.0", "123456789012345.0", "2.5E16"]
+
+
+def test_the_full_profile_counts_each_table_once(spark, sf001, scratch, monkeypatch):
+    """Four made-up lines per table, with the expected figures worked out by hand."""
+    lines = {"quantity": [1, 1, 3, 5], "description": ["MUG", "MUG", None, "JUG SET"]}
+    for name in ("ecommerce_data", "online_retail"):
+        schema = spark.read.parquet(f"{sf001}/{name}.parquet").schema
+        rows = [tuple(lines[f.name.lower()][i] if f.name.lower() in lines else i if f.name == "_row_seq" else None
+                      for f in schema) for i in range(4)]
+        for field in schema:
+            field.nullable = True
+        spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/{name}.parquet")
+    counted, plain = [], profiling.value_counts
+    monkeypatch.setattr(profiling, "value_counts", lambda df, table: counted.append(table) or plain(df, table))
+    report = jobs.full_profile_report(spark, scratch).collect()
+    assert sorted(counted) == ["ecommerce_data", "online_retail"]
+    for table in counted:
+        found = {(r.section, r.column_name.lower(), r.metric): r.value for r in report if r.table_name == table}
+        expected = {
+            ("overview", "quantity", "n_distinct"): "3", ("overview", "quantity", "n_unique"): "2",
+            ("overview", "description", "n_missing"): "1", ("overview", "description", "share_missing"): "0.25",
+            ("numeric_detail", "quantity", "total"): "10.0", ("numeric_detail", "quantity", "mad"): "1.0",
+            ("value_frequencies", "quantity", "common:1:value"): "1", ("value_frequencies", "quantity", "common:1:n"): "2",
+            ("value_frequencies", "description", "largest:1:value"): "MUG",
+            ("histogram", "quantity", "1:n"): "2", ("histogram", "quantity", "26:n"): "1", ("histogram", "quantity", "50:n"): "1",
+            ("text_lengths", "description", "median_length"): "3.0", ("text_lengths", "description", "max_length"): "7",
+            ("alerts", "description", "missing:flag"): "true"}
+        assert {k: found.get(k) for k in expected} == expected
+        assert sum(int(v) for (section, column, metric), v in found.items()
+                   if section == "histogram" and column == "quantity" and metric.endswith(":n")) == 4
