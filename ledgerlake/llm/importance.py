@@ -16,7 +16,8 @@ from ledgerlake.llm.tables import stored
 from ledgerlake.llm.textarrays import gram_hashes, slices
 
 TOKEN = re.compile(r"\w+|[^\w\s]+")
-BUCKETS = 1 << 14
+#: Buckets of the gram models for a corpus of BASE_TEXTS texts or fewer.
+BASE_BUCKETS, BASE_TEXTS = 1 << 14, 1 << 13
 TABLE_ROWS = 1 << 20
 BINS = 1000
 
@@ -27,7 +28,12 @@ class _TokenHashes(dict):
         return value
 
 
-def _grams(texts: list[str], known: _TokenHashes) -> tuple[np.ndarray, np.ndarray]:
+def buckets_for(texts: int) -> int:
+    """Buckets for a corpus of this many texts: distinct grams grow about with the square root of its size."""
+    return int(BASE_BUCKETS * max(1.0, texts / BASE_TEXTS) ** 0.5)
+
+
+def _grams(texts: list[str], known: _TokenHashes, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """Row and bucket of every word and every pair of neighbouring words."""
     if len(known) > TABLE_ROWS:
         known.clear()
@@ -37,21 +43,21 @@ def _grams(texts: list[str], known: _TokenHashes) -> tuple[np.ndarray, np.ndarra
     row = np.repeat(np.arange(len(texts)), sizes)
     pairs = gram_hashes(hashes, 2)[row[:-1] == row[1:]] if len(row) > 1 else hashes[:0]
     pair_row = row[:-1][row[:-1] == row[1:]]
-    return np.concatenate((row, pair_row)), (np.concatenate((hashes, pairs)) % np.uint64(BUCKETS)).astype(np.int64)
+    return np.concatenate((row, pair_row)), (np.concatenate((hashes, pairs)) % np.uint64(buckets)).astype(np.int64)
 
 
-def _count_grams(texts: DataFrame) -> np.ndarray:
+def _count_grams(texts: DataFrame, buckets: int) -> np.ndarray:
     """How often each bucket occurs in a one-column table of texts; each partition sends one row per bucket."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, known = np.zeros(BUCKETS, np.int64), _TokenHashes()
+        total, known = np.zeros(buckets, np.int64), _TokenHashes()
         for part in (s for b in batches for s in slices(b, 0)):
-            total += np.bincount(_grams(pc.fill_null(part.column(0), "").to_pylist(), known)[1], minlength=BUCKETS)
+            total += np.bincount(_grams(pc.fill_null(part.column(0), "").to_pylist(), known, buckets)[1], minlength=buckets)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_pydict({"bucket": used, "n": total[used]})
 
-    counts = np.zeros(BUCKETS)
-    for bucket, n in texts.mapInArrow(run, "bucket long, n long").groupBy("bucket").agg(F.sum("n")).collect():
-        counts[bucket] = n
+    counts = np.zeros(buckets)
+    found = texts.mapInArrow(run, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    counts[found["bucket"].to_numpy()] = found["n"].to_numpy()
     return counts
 
 
@@ -77,7 +83,7 @@ def _kth_largest(values: DataFrame, k: int) -> float:
 
 
 def resample(docs: DataFrame, target_ids: DataFrame, keep_share: float, max_targets: int = 10_000, seed: int = 42,
-             id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+             buckets: int | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: id_col, log_weight, draw and kept.
 
     Two generative models over hashed words and word pairs are compared: one of all documents, and
@@ -86,6 +92,7 @@ def resample(docs: DataFrame, target_ids: DataFrame, keep_share: float, max_targ
     id and seed fixes, and the keep_share of all rows with the largest draws are kept. That equals
     sampling without replacement by weight. Rows that tie with the last one kept stay too.
 
+    Both models have `buckets` counts; unless given, their number follows that of the texts.
     The target model uses a sample of about max_targets ids, chosen by hash; the other counts all
     texts. Null texts and texts without words have log_weight 0, and without targets all weights
     are 0. Repeated rows share a draw, and null ids count as one id. An empty table gives no rows.
@@ -95,16 +102,17 @@ def resample(docs: DataFrame, target_ids: DataFrame, keep_share: float, max_targ
     uniform = lambda column, salt: (F.pmod(F.xxhash64(column, F.lit(salt)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     few = targets.where(uniform(F.col("target"), seed + 1) < share).limit(2 * max_targets)
     text = F.col(text_col).cast("string").alias("text")
-    good = _count_grams(docs.join(F.broadcast(few), F.col(id_col) == F.col("target"), "left_semi").select(text))
-    everything = _count_grams(docs.select(text))
-    ratio = np.zeros(BUCKETS)
+    buckets = buckets or buckets_for(docs.count())
+    good = _count_grams(docs.join(F.broadcast(few), F.col(id_col) == F.col("target"), "left_semi").select(text), buckets)
+    everything = _count_grams(docs.select(text), buckets)
+    ratio = np.zeros(buckets)
     if good.any():
-        ratio = np.log((good + 1) / (good.sum() + BUCKETS)) - np.log((everything + 1) / (everything.sum() + BUCKETS))
+        ratio = np.log((good + 1) / (good.sum() + buckets)) - np.log((everything + 1) / (everything.sum() + buckets))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _TokenHashes()
         for part in (s for b in batches for s in slices(b, 1)):
-            row, bucket = _grams(pc.fill_null(part.column(1), "").to_pylist(), known)
+            row, bucket = _grams(pc.fill_null(part.column(1), "").to_pylist(), known, buckets)
             total = np.bincount(row, ratio[bucket], part.num_rows)
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array(total)], [id_col, "log_weight"])
 
