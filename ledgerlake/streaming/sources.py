@@ -7,15 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 def table_stream(spark: SparkSession, folder: str, pattern: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """New Parquet files under `folder` whose names match `pattern`, as a stream.
+    """New Parquet files of the entries of `folder` that match `pattern`, as a stream.
 
-    The schema is taken from the files present when the stream starts.
+    An entry is a file or a table folder with files. The schema is taken from the files present when the
+    stream starts.
     """
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    path = f"{folder.rstrip('/')}/{pattern}"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def run_to_end(query) -> None:

@@ -1,5 +1,6 @@
 """Streaming jobs: arrival in pieces and in any order, a stop part-way, and a restart."""
 
+import datetime as dt
 import random
 import time
 
@@ -100,3 +101,20 @@ def test_incremental_ingest_loads_each_file_once(spark, sf001, scratch):
     batch = batch.select(*got.columns)
     assert got.count() == batch.count()
     assert got.exceptAll(batch).count() == 0 and batch.exceptAll(got).count() == 0
+
+
+def _as_folders(spark, scratch, **tables):
+    """Tables stored as folders of several files, as Spark writes them."""
+    for name, df in tables.items():
+        df.repartition(2).write.parquet(f"{scratch}/{name}.parquet")
+    return scratch
+
+
+def test_ingest_streams_a_listing_stored_as_a_folder(spark, scratch):
+    header, at = "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country", dt.datetime(2011, 1, 1)
+    files = [(f"/landing/{folder}/{i}.csv", at, 1, f"{header}\n{folder}{i},A,MUG,1,2011-01-01 10:00:00,2.5,1,France\n".encode())
+             for folder in ("ecommerce_data", "online_retail") for i in range(3)]
+    folder = _as_folders(spark, scratch, landing_files=spark.createDataFrame(
+        files, "path string, modification_time timestamp, length long, content binary"))
+    loaded = jobs.incremental_bronze_ingest(spark, folder)
+    assert sorted(r.invoice_no for r in loaded.collect()) == sorted(f"{f}{i}" for f in ("ecommerce_data", "online_retail") for i in range(3))
