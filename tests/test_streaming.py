@@ -118,3 +118,18 @@ def test_ingest_streams_a_listing_stored_as_a_folder(spark, scratch):
         files, "path string, modification_time timestamp, length long, content binary"))
     loaded = jobs.incremental_bronze_ingest(spark, folder)
     assert sorted(r.invoice_no for r in loaded.collect()) == sorted(f"{f}{i}" for f in ("ecommerce_data", "online_retail") for i in range(3))
+
+
+def _exports(spark, scratch):
+    """Both exports with one line that they share and one each of their own, stored as folders."""
+    line = "A string, StockCode string, Description string, Quantity long, InvoiceDate string, B double, C double, Country string, _row_seq long"
+    lines = {name: [(n, "A", "MUG", 2, f"2011-0{m}-01 10:00:00", price, 1.0, "France", i) for i, (n, m, price) in enumerate(own)]
+             for name, own in (("ecommerce_data", [("1", 1, 9.0), ("2", 1, 1.5)]), ("online_retail", [("1", 1, 2.0), ("3", 2, 4.0)]))}
+    heads = {"ecommerce_data": ("InvoiceNo", "UnitPrice", "CustomerID"), "online_retail": ("Invoice", "Price", "Customer_ID")}
+    return _as_folders(spark, scratch, **{name: spark.createDataFrame(rows, line).withColumnsRenamed(dict(zip("ABC", heads[name])))
+                                          for name, rows in lines.items()})
+
+
+def test_monthly_sales_stream_tables_stored_as_folders(spark, scratch):
+    totals = jobs.streaming_monthly_net_sales(spark, _exports(spark, scratch))
+    assert [tuple(r) for r in totals.collect()] == [(2011, 1, 7.0), (2011, 2, 8.0)]
