@@ -133,3 +133,8 @@ def _exports(spark, scratch):
 def test_monthly_sales_stream_tables_stored_as_folders(spark, scratch):
     totals = jobs.streaming_monthly_net_sales(spark, _exports(spark, scratch))
     assert [tuple(r) for r in totals.collect()] == [(2011, 1, 7.0), (2011, 2, 8.0)]
+
+
+def test_silver_merge_streams_tables_stored_as_folders(spark, scratch):
+    silver = jobs.streaming_silver_merge(spark, _exports(spark, scratch))
+    assert sorted((r.invoice_no, r.unit_price) for r in silver.collect()) == [("1", 2.0), ("2", 1.5), ("3", 4.0)]
