@@ -268,3 +268,17 @@ def test_a_path_that_cannot_be_loaded_fails(spark, scratch, store):
     (Path(scratch) / "old.xlsx").write_bytes(bytes.fromhex(landing.LEGACY_MAGIC) + b"rest")
     with pytest.raises(landing.LegacyWorkbookError, match="old.xlsx"):
         csv_folder.load_path(spark, scratch, store)
+
+
+def test_the_text_of_a_folder_is_not_shuffled(spark, scratch):
+    """A made-up export whose records have more lines than a batch holds."""
+    records = [f"{i}\nb{i}\n\n{i}" for i in range(50)]
+    (Path(scratch) / "one.csv").write_text("Description\n" + "".join(f'"{r}"\n' for r in records))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        texts = csv_folder.csv_texts(spark, scratch, []).orderBy("record_no").collect()
+        plan = csv_folder.csv_pieces(spark, scratch, [])._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert [(r.record_no, r.text) for r in texts] == [(0, "Description"), *((i, f'"{r}"') for i, r in enumerate(records, 1))]
+    assert "hashpartitioning" not in plan.partition("BroadcastExchange")[0]
