@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlake.operators.quantiles import DEFAULT_ACCURACY, exact_quantiles
+from ledgerlake.operators.quantiles import DEFAULT_ACCURACY, counted_quantiles, exact_quantiles
 
 EXCLUDED = ("_row_seq",)
 KEYS = ["table_name", "column_name"]
@@ -27,6 +27,8 @@ HIGH_CARDINALITY = 50
 ZERO_SHARE = 0.10
 SKEW_LIMIT = 20.0
 SAMPLE_ROWS = 10_000
+#: Quantiles of columns with more different values are taken from the rows.
+COUNTED_VALUES = 1_000_000
 
 
 def _q(name: str) -> Column:
@@ -136,36 +138,56 @@ def profile_describe(df: DataFrame, table: str, accuracy: int = DEFAULT_ACCURACY
                       "mean", "std", "min", "q25", "q50", "q75", "max")
 
 
-def profile_numeric_detail(df: DataFrame, table: str, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+def _finite_quantiles(df: DataFrame, table: str, probs: Sequence[float], accuracy: int, counted: DataFrame | None,
+                      centre: DataFrame | None = None) -> DataFrame:
+    """Quantiles of each numeric column's finite values, or of their distance from its `_med` in `centre`.
+
+    `counted` may hold the table's value_counts, which then serve for columns with few different values.
+    """
+    def measured(values: DataFrame, *more: str) -> DataFrame:
+        if centre is None:
+            return values
+        # One median per profiled column: a bounded table.
+        return values.join(F.broadcast(centre), KEYS).select(*KEYS, F.abs(F.col("value") - F.col("_med")).alias("value"), *more)
+
+    if counted is None:
+        return exact_quantiles(measured(numeric_values(df, table, finite=True)), KEYS, "value", probs, accuracy)
+    finite = counted.where(F.abs("num") < float("inf")).select(*KEYS, F.col("num").alias("value"), "n")
+    many = [r[0] for r in finite.groupBy("column_name").count().where(F.col("count") > COUNTED_VALUES).collect()]
+    out = counted_quantiles(measured(finite.where(~F.col("column_name").isin(many)), "n"), KEYS, "value", "n", probs)
+    if many:
+        rows = numeric_values(df.select(*[_q(c) for c in many]), table, finite=True)
+        out = out.unionByName(exact_quantiles(measured(rows), KEYS, "value", probs, accuracy))
+    return out
+
+
+def profile_numeric_detail(df: DataFrame, table: str, accuracy: int = DEFAULT_ACCURACY,
+                           counted: DataFrame | None = None) -> DataFrame:
     """Sum, range, tail percentiles, spread, shape and value counts of each numeric column.
 
     Statistics use the non-missing finite values; the zero, negative and infinite counts use
-    all non-missing values. Skewness and kurtosis carry the sample corrections.
+    all non-missing values. Skewness and kurtosis carry the sample corrections. `counted` may hold the
+    table's value_counts.
     """
-    allv = numeric_values(df, table)
-    vals = numeric_values(df, table, finite=True)
-    counts = allv.groupBy(*KEYS).agg(
+    finite = F.when(F.abs("value") != float("inf"), F.col("value"))
+    mom = numeric_values(df, table).groupBy(*KEYS).agg(
         F.count_if(F.col("value") == 0).alias("n_zeros"),
         F.count_if(F.col("value") < 0).alias("n_negative"),
-        F.count_if(F.abs("value") == F.lit(float("inf"))).alias("n_infinite"))
-    mom = vals.groupBy(*KEYS).agg(
-        F.count("*").alias("_n"), F.sum("value").alias("total"),
-        (F.max("value") - F.min("value")).alias("value_range"),
-        F.var_samp("value").alias("variance"), F.stddev_samp("value").alias("_sd"),
-        F.avg("value").alias("_mean"), F.skewness("value").alias("_g1"),
-        F.kurtosis("value").alias("_g2"))
-    q = exact_quantiles(vals, KEYS, "value", [0.05, 0.25, 0.5, 0.75, 0.95], accuracy)
+        F.count_if(F.abs("value") == F.lit(float("inf"))).alias("n_infinite"),
+        F.count(finite).alias("_n"), F.sum(finite).alias("total"),
+        (F.max(finite) - F.min(finite)).alias("value_range"),
+        F.var_samp(finite).alias("variance"), F.stddev_samp(finite).alias("_sd"),
+        F.avg(finite).alias("_mean"), F.skewness(finite).alias("_g1"),
+        F.kurtosis(finite).alias("_g2"))
+    q = _finite_quantiles(df, table, [0.05, 0.25, 0.5, 0.75, 0.95], accuracy, counted)
     qw = _wide_quantiles(q, {0.05: "p05", 0.25: "_q25", 0.5: "_med", 0.75: "_q75", 0.95: "p95"})
     med = qw.select(*KEYS, "_med")
-    # One median per profiled column: a bounded table.
-    dev = vals.join(F.broadcast(med), KEYS).select(*KEYS, F.abs(F.col("value") - F.col("_med")).alias("d"))
-    mad = exact_quantiles(dev, KEYS, "d", [0.5], accuracy).select(*KEYS, F.col("q").alias("mad"))
+    mad = _finite_quantiles(df, table, [0.5], accuracy, counted, med).select(*KEYS, F.col("q").alias("mad"))
     n = F.col("_n").cast("double")
     skew = sample_skewness("_g1", n)
     kurt = F.when(n >= 4, ((n + 1) * F.col("_g2") + 6) * (n - 1) / ((n - 2) * (n - 3)))
     cols = column_list(df.sparkSession, df, table, numeric_fields(df)).drop("dtype")
-    out = (cols.join(mom, KEYS, "left").join(qw, KEYS, "left").join(mad, KEYS, "left")
-           .join(counts, KEYS, "left"))
+    out = cols.join(mom, KEYS, "left").join(qw, KEYS, "left").join(mad, KEYS, "left")
     return out.select(
         *KEYS, "total", "value_range", "p05", "p95", (F.col("_q75") - F.col("_q25")).alias("iqr"),
         "variance", F.when(F.col("_mean") != 0, F.col("_sd") / F.col("_mean")).alias("cv"), "mad",
@@ -204,21 +226,28 @@ def profile_histogram(df: DataFrame, table: str, bins: int = HISTOGRAM_BINS,
         F.coalesce("n", F.lit(0)).cast("long").alias("n"))
 
 
-def profile_text_lengths(df: DataFrame, table: str, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
-    """Count, minimum, mean, median and maximum length (code points) of each text column."""
+def profile_text_lengths(df: DataFrame, table: str, counted: DataFrame | None = None) -> DataFrame:
+    """Count, minimum, mean, median and maximum length (code points) of each text column.
+
+    Rows are counted per length, of which there are few. `counted` may hold the table's value_counts.
+    """
     fields = string_fields(df)
     spark = df.sparkSession
     if not fields:
         return spark.createDataFrame([], "table_name string, column_name string, n_values bigint, "
                                          "min_length bigint, mean_length double, median_length double, "
                                          "max_length bigint")
-    cells = F.explode(F.array(*[F.struct(F.lit(f.name).alias("c"), F.length(_q(f.name)).alias("l"))
-                                for f in fields])).alias("_cell")
-    lens = df.select(cells).select(F.lit(table).alias("table_name"), F.col("_cell.c").alias("column_name"),
-                                   F.col("_cell.l").alias("len")).where(F.col("len").isNotNull())
-    agg = lens.groupBy(*KEYS).agg(F.count("*").alias("n_values"), F.min("len").alias("min_length"),
-                                  F.avg("len").alias("mean_length"), F.max("len").alias("max_length"))
-    med = exact_quantiles(lens, KEYS, "len", [0.5], accuracy).select(*KEYS, F.col("q").alias("median_length"))
+    if counted is None:
+        cells = F.explode(F.array(*[F.struct(F.lit(f.name).alias("c"), F.length(_q(f.name)).alias("l"))
+                                    for f in fields])).alias("_cell")
+        lens = df.select(cells).select(F.lit(table).alias("table_name"), F.col("_cell.c").alias("column_name"),
+                                       F.col("_cell.l").alias("len"), F.lit(1).alias("n"))
+    else:
+        lens = counted.where(F.col("column_name").isin([f.name for f in fields])).select(*KEYS, F.length("txt").alias("len"), "n")
+    lens = lens.where(F.col("len").isNotNull()).groupBy(*KEYS, "len").agg(F.sum("n").alias("n"))
+    agg = lens.groupBy(*KEYS).agg(F.sum("n").alias("n_values"), F.min("len").alias("min_length"),
+                                  (F.sum(F.col("len") * F.col("n")) / F.sum("n")).alias("mean_length"), F.max("len").alias("max_length"))
+    med = counted_quantiles(lens, KEYS, "len", "n", [0.5]).select(*KEYS, F.col("q").alias("median_length"))
     cols = column_list(spark, df, table, fields).drop("dtype")
     out = cols.join(agg, KEYS, "left").join(med, KEYS, "left")
     return out.select(*KEYS, F.coalesce("n_values", F.lit(0)).cast("long").alias("n_values"),
@@ -248,7 +277,8 @@ def value_counts(df: DataFrame, table: str) -> DataFrame:
     for f in fields:
         c = _q(f.name)
         numeric = isinstance(f.dataType, NUMERIC_TYPES)
-        text = double_text(c) if isinstance(f.dataType, FLOAT_TYPES) else c.cast("string")
+        text = (F.lit(None).cast("string") if isinstance(f.dataType, T.DoubleType) else
+                double_text(c) if isinstance(f.dataType, T.FloatType) else c.cast("string"))
         cells.append(F.when(~is_missing(f), F.struct(
             F.lit(f.name).alias("c"), text.alias("value"),
             (c.cast("double") if numeric else F.lit(None).cast("double")).alias("num"),
@@ -257,7 +287,8 @@ def value_counts(df: DataFrame, table: str) -> DataFrame:
     return (long.groupBy(F.col("_cell.c").alias("column_name"), F.col("_cell.value").alias("value"),
                          F.col("_cell.num").alias("num"), F.col("_cell.txt").alias("txt"))
             .agg(F.count("*").alias("n"))
-            .select(F.lit(table).alias("table_name"), "column_name", "value", "num", "txt", "n"))
+            .select(F.lit(table).alias("table_name"), "column_name",
+                    F.coalesce("value", double_text(F.col("num"))).alias("value"), "num", "txt", "n"))
 
 
 def profile_value_frequencies(df: DataFrame, table: str, common: int = COMMON_VALUES,

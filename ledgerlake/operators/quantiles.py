@@ -15,7 +15,7 @@ from __future__ import annotations
 import math
 from typing import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -162,6 +162,27 @@ def exact_quantiles(values: DataFrame, keys: Sequence[str], value: str, probs: S
     return spark.createDataFrame(out, schema)
 
 
+def counted_quantiles(counted: DataFrame, keys: Sequence[str], value: str, n: str, probs: Sequence[float]) -> DataFrame:
+    """exact_quantiles of values that come with their number of rows, such as value counts.
+
+    A group's values are sorted in one task, so this suits groups with few different values.
+    """
+    order = Window.partitionBy(*keys).orderBy("_val", "_c")
+    ranked = (counted.select(*keys, F.col(value).cast("double").alias("_val"), F.col(n).alias("_c"))
+              .withColumn("_cum", F.sum("_c").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+              .withColumn("_n", F.sum("_c").over(Window.partitionBy(*keys)))
+              .withColumn("p", F.explode(F.array(*[F.lit(float(p)) for p in sorted(set(probs))]))))
+    place = F.col("p") * (F.col("_n") - 1)
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((F.col("_cum") - F.col("_c") <= rank) & (rank < F.col("_cum")), F.col("_val")))
+
+    found = ranked.groupBy(*keys, "p").agg(at(F.floor(place)).alias("_a"), at(F.least(F.floor(place) + 1, F.col("_n") - 1)).alias("_b"),
+                                           F.max(place - F.floor(place)).alias("_part"))
+    between = F.col("_a") + F.col("_part") * (F.col("_b") - F.col("_a"))
+    return found.select(*keys, "p", F.when((F.col("_part") == 0) | (F.col("_a") == F.col("_b")), F.col("_a")).otherwise(between).alias("q"))
+
+
 def bin_limits(values: DataFrame, key: str, value: str, bins: int, accuracy: int = DEFAULT_ACCURACY,
                band_limit: int = DEFAULT_BAND_LIMIT) -> dict[object, list[float]]:
     """For each key with n values, the ceil(n·k/bins)-th smallest for k = 1 to bins - 1.

@@ -125,3 +125,21 @@ def test_the_full_profile_counts_each_table_once(spark, sf001, scratch, monkeypa
         assert {k: found.get(k) for k in expected} == expected
         assert sum(int(v) for (section, column, metric), v in found.items()
                    if section == "histogram" and column == "quantity" and metric.endswith(":n")) == 4
+
+
+def test_details_from_counted_values_equal_those_from_rows(spark, monkeypatch):
+    """Made-up values: repeated, unique, negative, infinite and missing ones."""
+    rows = [(i, i % 7 - 3, [0.5, -0.0, float("inf"), float("nan"), None, 2.25][i % 6], "x" * (i % 5), None) for i in range(101)]
+    df = spark.createDataFrame(rows, "id long, few int, price double, name string, none string")
+    counted = profiling.value_counts(df, "t").cache()
+
+    def sections(**given):
+        return [sorted(map(tuple, part(df, "t", **given).collect()), key=str)
+                for part in (profiling.profile_numeric_detail, profiling.profile_text_lengths)]
+
+    plain = sections()
+    monkeypatch.setattr(profiling, "COUNTED_VALUES", 50)
+    assert sections(counted=counted) == plain
+    monkeypatch.setattr(profiling, "COUNTED_VALUES", 1000)
+    monkeypatch.setattr(profiling, "exact_quantiles", None)  # rows are not sorted again
+    assert sections(counted=counted) == plain
