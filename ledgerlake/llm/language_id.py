@@ -17,9 +17,9 @@ from ledgerlake.llm.tables import labelled_sample
 from ledgerlake.llm.textarrays import slices
 
 MARK = "▁"
-#: Signs that Python counts as word characters although they are neither letters nor digits, like fractions.
-NUMBER_SIGNS = "".join(c for c in map(chr, range(0x20000)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
-WORD = re.compile(rf"[^\W\d_{NUMBER_SIGNS}]+")
+#: Runs of letters, and of signs that Python counts as word characters although they are neither letters nor
+#: digits, like fractions. A pattern without these signs would take many times as long.
+RUN = re.compile(r"[^\W\d_]+")
 #: Longer words are scored in parts of this many characters, which keeps sums within doubles.
 PART_CHARS = 24
 TABLE_ROWS = 1 << 19
@@ -130,7 +130,7 @@ class LanguageModel:
         """The likeliest language of each text, and its probability with equal priors."""
         if len(self.known) > TABLE_ROWS:
             self.clear()
-        words = [WORD.findall(t.lower()) for t in texts]
+        words = [letter_runs(t.lower()) for t in texts]
         new = list({w for of in words for w in of} - self.known.keys())
         if new:
             self._learn(new)
@@ -143,6 +143,14 @@ class LanguageModel:
         return labels, chances
 
 
+def letter_runs(text: str) -> list[str]:
+    """The longest runs of letters."""
+    runs = RUN.findall(text)
+    if text.isascii() or "".join(runs).isalpha():
+        return runs
+    return [w for run in runs for w in ([run] if run.isalpha() else "".join(c if c.isalpha() else " " for c in run).split())]
+
+
 def _parts(word: str) -> list[str]:
     marked = MARK + word
     return [marked[i:i + PART_CHARS] for i in range(0, len(marked), PART_CHARS)]
@@ -166,13 +174,13 @@ def train_languages(docs: DataFrame, model_path: str, max_texts: int = 500, id_c
 
     library = sentencepiece.SentencePieceProcessor(model_file=model_path)
     pieces = [p for p in map(library.id_to_piece, range(library.vocab_size()))
-              if WORD.fullmatch(p.removeprefix(MARK)) and p == p.lower()]
+              if p.removeprefix(MARK).isalpha() and p == p.lower()]
     usable = docs.where(F.col(text_col).isNotNull())
     rows = (labelled_sample(usable.select(id_col, F.col(text_col).alias("sample_text")), usable.select(id_col, label_col),
                             label_col, id_col, max_texts).select(label_col, "sample_text").collect())
     words: dict[str, Counter] = {}
     for language, text in rows:
-        words.setdefault(language, Counter()).update(WORD.findall(text.lower()))
+        words.setdefault(language, Counter()).update(letter_runs(text.lower()))
     return LanguageModel(pieces, sorted(words), [words[k] for k in sorted(words)])
 
 
