@@ -19,9 +19,9 @@ from ledgerlake.functions.money import exact_sum
 from ledgerlake.functions.numeric import is_valid_price
 from ledgerlake.operators import star
 from ledgerlake.operators.conform import REJECT_COLUMNS, SILVER_COLUMNS, clean_lines, harmonize_columns, split_valid
-from ledgerlake.operators.dedup import ROW_ORDER, SOURCE_RANK, keep_last
+from ledgerlake.operators.dedup import ROW_ORDER, SOURCE_RANK
 from ledgerlake.plans.gold import SOURCE_ORDER
-from ledgerlake.sinks.daily import DAY, DailyTable
+from ledgerlake.sinks.daily import DAY, DailyTable, last_lines
 from ledgerlake.sinks.tables import Warehouse, path_exists
 
 SILVER_SCHEMA = ("invoice_no string, stock_code string, description string, quantity bigint, invoice_date timestamp, "
@@ -75,17 +75,19 @@ def issue_changes(spark: SparkSession, root: str) -> DataFrame:
     return _audit(spark, root, "changes", CHANGE_SCHEMA)
 
 
-def _changed_lines(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Per day, how its fact lines differ. Lines match on the dedup key; nulls equal nulls."""
+def _changed_lines(before: DataFrame, after: DataFrame, source: str) -> DataFrame:
+    """Per day, how its fact lines differ. Lines match on the dedup key; nulls equal nulls.
+
+    Only lines of `source` are compared, since a new issue leaves the others as they are.
+    """
     key = [DAY, "invoice_no", "stock_code", "customer_id", "exact_timestamp", "quantity"]
-    sides = before.withColumn("side", F.lit(0)).unionByName(after.withColumn("side", F.lit(1)))
     value = F.struct("country", "unit_price")
-    lines = sides.groupBy(*key).agg(*[F.max(F.when(F.col("side") == i, value)).alias(name) for i, name in enumerate(("old", "new"))],
-                                    F.max(F.when(F.col("side") == 1, F.col("gross_revenue"))).alias("revenue"))
-    return lines.groupBy(DAY).agg(
+    sides = before.withColumn("side", F.lit(0)).unionByName(after.withColumn("side", F.lit(1))).where(F.col("source_dataset") == source)
+    lines = sides.groupBy(*key).agg(*[F.max(F.when(F.col("side") == i, value)).alias(name) for i, name in enumerate(("old", "new"))])
+    changes = lines.groupBy(DAY).agg(
         F.count_if(F.col("old").isNull()).alias("n_added"), F.count_if(F.col("new").isNull()).alias("n_withdrawn"),
-        F.count_if(F.col("old").isNotNull() & F.col("new").isNotNull() & ~F.col("old").eqNullSafe(F.col("new"))).alias("n_changed"),
-        F.coalesce(exact_sum(F.col("revenue")), F.lit(0.0)).alias("net_revenue"))
+        F.count_if(F.col("old").isNotNull() & F.col("new").isNotNull() & ~F.col("old").eqNullSafe(F.col("new"))).alias("n_changed"))
+    return changes.join(after.groupBy(DAY).agg(exact_sum(F.col("gross_revenue")).alias("net_revenue")), DAY, "full")
 
 
 def load_export(spark: SparkSession, root: str, raw: DataFrame, source: str, run_time: dt.datetime | None = None,
@@ -119,17 +121,17 @@ def load_export(spark: SparkSession, root: str, raw: DataFrame, source: str, run
     rejects, silver, fact = reject_table(spark, root), silver_table(spark, root), fact_table(spark, root)
     rejects.write(rejects.read(covered, version).where(others).unionByName(rejected.select(*REJECT_COLUMNS, DAY)), covered, version)
     ranked = valid.select(*SILVER_COLUMNS, *ROW_ORDER, F.lit(SOURCE_ORDER.index(source)).alias(SOURCE_RANK), DAY)
-    silver.write(keep_last(silver.read(covered, version).where(others).unionByName(ranked)), covered, version)
+    silver.write(last_lines(silver.read(covered, version).where(others).unionByName(ranked)), covered, version, dealt=True)
     changed = silver.read(covered)
-    fact.write(star.fact_sales(changed), covered, version)
+    fact.write(star.fact_sales(changed), covered, version, dealt=True)
     products, customers, wh = day_products(spark, root), day_customers(spark, root), Warehouse(spark, root)
-    products.write(changed.groupBy(DAY, "stock_code").agg(F.max("description").alias("description")), covered, version)
-    customers.write(changed.select(DAY, "customer_id", "is_guest_customer").distinct(), covered, version)
+    products.write(changed.groupBy(DAY, "stock_code").agg(F.max("description").alias("description")), covered, version, dealt=True)
+    customers.write(changed.select(DAY, "customer_id", "is_guest_customer").distinct(), covered, version, dealt=True)
     wh.write(star.dim_products(products.read()), "gold", "dim_products")
     wh.write(star.dim_customers(customers.read()), "gold", "dim_customers")
 
     if issue > 1:
-        _changed_lines(fact.read(covered, version), fact.read(covered)).join(counts.select(DAY), DAY, "right") \
+        _changed_lines(fact.read(covered, version), fact.read(covered), source).join(counts.select(DAY), DAY, "right") \
             .select(DAY, *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n_added", "n_withdrawn", "n_changed", "net_revenue")]) \
             .coalesce(1).write.mode("overwrite").parquet(f"{root}/audit/changes/version={version}")
     # Silver keeps a line of this source only where no preferred source has its key.

@@ -12,10 +12,21 @@ from typing import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.dedup import keep_last
+from ledgerlake.operators.dedup import DEDUP_KEY, keep_last
 from ledgerlake.sinks.tables import path_exists
 
 DAY = "date_id"
+#: So many tasks at most share the lines of one day.
+DAY_PARTS = 16
+
+
+def last_lines(lines: DataFrame) -> DataFrame:
+    """The last line per dedup key, with each day's lines close together, ready for DailyTable.write.
+
+    The key holds the invoice time, so one shuffle by day serves both.
+    """
+    dealt = lines.withColumn("_part", F.pmod(F.hash("invoice_no"), F.lit(DAY_PARTS))).repartition(DAY, "_part")
+    return keep_last(dealt, (DAY, "_part", *DEDUP_KEY)).drop("_part")
 
 
 class DailyTable:
@@ -65,8 +76,11 @@ class DailyTable:
                              & F.col(DAY).eqNullSafe(F.col("live_day")), "left_semi")
         return rows.select(*empty.columns)
 
-    def write(self, rows: DataFrame, days: Sequence[dt.date | None], version: int) -> None:
-        """Replace `days` by `rows`, which has no others; days without rows become empty."""
+    def write(self, rows: DataFrame, days: Sequence[dt.date | None], version: int, dealt: bool = False) -> None:
+        """Replace `days` by `rows`, which has no others; days without rows become empty.
+
+        Rows that are `dealt` lie in a few partitions of even size already and are not shuffled again.
+        """
         left: dict[int, list[tuple[dt.date | None, bool]]] = {}
         for v, day, last in self._versions(version):
             left.setdefault(v, []).append((day, last and day not in days))
@@ -74,7 +88,7 @@ class DailyTable:
                  for day, stays in listed if stays]
         if moved:
             rows = rows.unionByName(self.read(moved, before=version))
-        rows.hint("rebalance", F.col(DAY)).sortWithinPartitions(DAY).write.mode("overwrite") \
+        (rows if dealt else rows.hint("rebalance", F.col(DAY))).sortWithinPartitions(DAY).write.mode("overwrite") \
             .parquet(f"{self.path}/rows/version={version}")
         self.spark.createDataFrame([(d,) for d in (*days, *moved)], f"{DAY} date").coalesce(1) \
             .write.mode("overwrite").parquet(f"{self.path}/days/version={version}")
@@ -83,5 +97,5 @@ class DailyTable:
         """Add silver lines, keeping the last one per dedup key; returns the days that changed."""
         days = [r[0] for r in lines.select(DAY).distinct().collect()]
         if days:
-            self.write(keep_last(self.read(days, before=version).unionByName(lines)), days, version)
+            self.write(last_lines(self.read(days, before=version).unionByName(lines)), days, version, dealt=True)
         return days

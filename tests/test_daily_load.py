@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.plans import daily_load, gold, jobs, report_sql
-from ledgerlake.sinks.daily import DailyTable
+from ledgerlake.operators.dedup import keep_last
+from ledgerlake.sinks.daily import DailyTable, last_lines
 from ledgerlake.sinks.tables import Warehouse
 from ledgerlake.sources.tables import ECOMMERCE, RETAIL
 from tests.oracle import assert_same
@@ -108,3 +109,26 @@ def test_an_issue_replaces_its_days_whole(spark, scratch):
     assert [r.invoice_no for r in daily_load.reject_table(spark, scratch).read().collect()] == ["7"]
     with pytest.raises(ValueError):
         daily_load.load_export(spark, scratch, history, RETAIL, issue=2)
+
+
+def test_lines_are_shuffled_once_for_their_key_and_day(spark):
+    rows = [(f"{i % 9}", "A", i % 2 or None, dt.datetime(2011, 1, 1 + i % 3), 1, 0, i, dt.date(2011, 1, 1 + i % 3)) for i in range(200)]
+    lines = spark.createDataFrame(rows, "invoice_no string, stock_code string, customer_id long, invoice_date timestamp, quantity long, "
+                                        "_source_rank int, _row_seq long, date_id date")
+    last = last_lines(lines)
+    assert sorted(map(str, last.collect())) == sorted(map(str, keep_last(lines).collect()))
+    assert last.sortWithinPartitions("date_id")._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
+def test_only_lines_of_the_issued_source_are_compared(spark):
+    """Made-up fact lines of one day: one stays, one is new, one is gone; the other source's line only counts as revenue."""
+    schema = daily_load.FACT_SCHEMA
+    day = dt.date(2011, 1, 1)
+
+    def lines(*found):
+        return spark.createDataFrame([(no, "A", 1, day, dt.datetime(2011, 1, 1), "France", 1, price, price, False, source)
+                                      for no, price, source in found], schema)
+
+    before = lines(("1", 1.0, ECOMMERCE), ("2", 2.0, ECOMMERCE), ("9", 5.0, RETAIL))
+    changes = daily_load._changed_lines(before, lines(("1", 1.5, ECOMMERCE), ("3", 3.0, ECOMMERCE), ("9", 5.0, RETAIL)), ECOMMERCE)
+    assert [tuple(r) for r in changes.collect()] == [(day, 1, 1, 1, 9.5)]
