@@ -12,7 +12,8 @@ def table_stream(spark: SparkSession, folder: str, pattern: str,
     An entry is a file or a table folder with files. The schema is taken from the files present when the
     stream starts.
     """
-    path = f"{folder.rstrip('/')}/{pattern}"
+    # In braces any name is a pattern; a stream takes a plain path only if it is a folder.
+    path = f"{folder.rstrip('/')}/{{{pattern}}}"
     reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

@@ -3,13 +3,14 @@
 import datetime as dt
 import random
 import time
+from pathlib import Path
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgerlake.plans import gold, jobs, reports
 from ledgerlake.streaming import bronze_ingest, monthly_sales, silver_merge
-from ledgerlake.streaming.sources import run_to_end
+from ledgerlake.streaming.sources import run_to_end, table_stream
 
 
 def _split(spark, df, folder, name, pieces, seed):
@@ -138,3 +139,13 @@ def test_monthly_sales_stream_tables_stored_as_folders(spark, scratch):
 def test_silver_merge_streams_tables_stored_as_folders(spark, scratch):
     silver = jobs.streaming_silver_merge(spark, _exports(spark, scratch))
     assert sorted((r.invoice_no, r.unit_price) for r in silver.collect()) == [("1", 2.0), ("2", 1.5), ("3", 4.0)]
+
+
+def test_a_table_streams_as_a_file_or_a_folder(spark, scratch):
+    spark.range(5).coalesce(1).write.parquet(f"{scratch}/folder.parquet")
+    part = next(p for p in Path(scratch, "folder.parquet").iterdir() if p.suffix == ".parquet")
+    Path(scratch, "file.parquet").write_bytes(part.read_bytes())
+    for name in ("file", "folder"):
+        query = table_stream(spark, scratch, f"{name}.parquet").writeStream.format("parquet").trigger(availableNow=True)
+        run_to_end(query.option("checkpointLocation", f"{scratch}/c_{name}").start(f"{scratch}/out_{name}"))
+        assert spark.read.parquet(f"{scratch}/out_{name}").count() == 5
