@@ -56,6 +56,19 @@ class DailyTable:
             last[day] = max(version, last.get(day, version))
         return [(version, day, version == last[day]) for day, version in found]
 
+    def has(self, days: Sequence[dt.date | None]) -> bool:
+        """Whether any of `days` was ever written."""
+        return not {day for _, day, _ in self._versions(None)}.isdisjoint(days)
+
+    def unlist(self, version: int) -> None:
+        """Withdraw the days that a stopped write may have listed under this version."""
+        if path_exists(self.spark, f"{self.path}/days/version={version}"):
+            self._list_days((), version)
+
+    def _list_days(self, days: Sequence[dt.date | None], version: int) -> None:
+        self.spark.createDataFrame([(d,) for d in days], f"{DAY} date").coalesce(1) \
+            .write.mode("overwrite").parquet(f"{self.path}/days/version={version}")
+
     def read(self, days: Sequence[dt.date | None] | None = None, before: int | None = None) -> DataFrame:
         """The current rows, or those of `days`; with `before`, as they were before that version."""
         listed = self._versions(before)
@@ -90,8 +103,7 @@ class DailyTable:
             rows = rows.unionByName(self.read(moved, before=version))
         (rows if dealt else rows.hint("rebalance", F.col(DAY))).sortWithinPartitions(DAY).write.mode("overwrite") \
             .parquet(f"{self.path}/rows/version={version}")
-        self.spark.createDataFrame([(d,) for d in (*days, *moved)], f"{DAY} date").coalesce(1) \
-            .write.mode("overwrite").parquet(f"{self.path}/days/version={version}")
+        self._list_days((*days, *moved), version)
 
     def merge(self, lines: DataFrame, version: int) -> list[dt.date | None]:
         """Add silver lines, keeping the last one per dedup key; returns the days that changed."""
@@ -99,3 +111,24 @@ class DailyTable:
         if days:
             self.write(last_lines(self.read(days, before=version).unionByName(lines)), days, version, dealt=True)
         return days
+
+
+class SourceTables:
+    """One DailyTable per source under `path`, read as one table.
+
+    A load of one source then leaves the rows of the others where they are.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, sources: Sequence[str]):
+        self.of = {source: DailyTable(spark, f"{path}/{source}", schema) for source in sources}
+
+    def read(self, days: Sequence[dt.date | None] | None = None) -> DataFrame:
+        """The current rows of every source, or those of `days`."""
+        first, *others = [table.read(days) for table in self.of.values()]
+        for rows in others:
+            first = first.unionByName(rows)
+        return first
+
+    def unlist(self, version: int) -> None:
+        for table in self.of.values():
+            table.unlist(version)

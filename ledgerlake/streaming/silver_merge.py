@@ -17,13 +17,17 @@ from ledgerlake.functions.numeric import is_valid_price
 from ledgerlake.operators.conform import (REJECT_COLUMNS, REJECTION_REASON, SILVER_COLUMNS,
                                           clean_lines, harmonize_columns)
 from ledgerlake.operators.dedup import SOURCE_RANK
-from ledgerlake.plans.daily_load import silver_table
-from ledgerlake.sinks.daily import DAY
+from ledgerlake.plans.daily_load import SILVER_SCHEMA
+from ledgerlake.sinks.daily import DAY, DailyTable
 
 SOURCE_ORDER = ("ecommerce_data", "online_retail")
 ROW_ORDER = "_row_seq"
 
 
+def silver_table(spark: SparkSession, root: str) -> DailyTable:
+    return DailyTable(spark, f"{root}/silver/transactions", SILVER_SCHEMA)
+
+
 def cleaned_stream(sources: dict[str, DataFrame]) -> DataFrame:
     """Both sources' lines, cleaned, with their source rank and a price check flag."""
     out = None

@@ -111,6 +111,31 @@ def test_an_issue_replaces_its_days_whole(spark, scratch):
         daily_load.load_export(spark, scratch, history, RETAIL, issue=2)
 
 
+def test_a_load_leaves_the_lines_of_other_sources_where_they_are(spark, scratch, monkeypatch):
+    history = lines(spark, RETAIL_SCHEMA, [("1", 1, 2, 5.0), ("2", 1, 1, 4.0)])
+    late = lines(spark, RETAIL_SCHEMA, [("3", 2, 1, 4.0)])
+    first = lines(spark, EXPORT_SCHEMA, [("1", 1, 2, 9.0), ("4", 1, 3, 1.0), ("3", 2, 1, 9.0), ("5", 2, 1, 7.0)])
+    second = first.where("InvoiceNo <> '4'")
+    daily_load.load_export(spark, scratch, history, RETAIL)
+    daily_load.load_export(spark, scratch, first, ECOMMERCE)
+    for table in (daily_load.silver_table, daily_load.fact_table):
+        assert {v for v, _, _ in table(spark, scratch).of[RETAIL]._versions(None)} == {1}
+
+    # The second issue stops before it is logged. Then history arrives for a day that the export has already.
+    with monkeypatch.context() as patch:
+        patch.setattr(daily_load, "_changed_lines", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            daily_load.load_export(spark, scratch, second, ECOMMERCE, issue=2)
+    daily_load.load_export(spark, scratch, late, RETAIL)
+    silver = daily_load.silver_table(spark, scratch)
+    assert sorted((r.invoice_no, r.unit_price) for r in silver.read().collect()) == [("1", 5.0), ("2", 4.0), ("3", 4.0), ("4", 1.0), ("5", 7.0)]
+    daily_load.load_export(spark, scratch, second, ECOMMERCE, issue=2)
+    got = sorted(tuple(r)[:5] for r in daily_load.issue_changes(spark, scratch).collect())
+    assert got == [(dt.date(2011, 1, 1), 0, 1, 0, 14.0), (dt.date(2011, 1, 2), 0, 0, 0, 11.0)]
+    expected = gold.gold_from_silver(silver.read()).fact
+    assert sorted(daily_load.fact_table(spark, scratch).read().collect()) == sorted(expected.collect())
+
+
 def test_lines_are_shuffled_once_for_their_key_and_day(spark):
     rows = [(f"{i % 9}", "A", i % 2 or None, dt.datetime(2011, 1, 1 + i % 3), 1, 0, i, dt.date(2011, 1, 1 + i % 3)) for i in range(200)]
     lines = spark.createDataFrame(rows, "invoice_no string, stock_code string, customer_id long, invoice_date timestamp, quantity long, "
