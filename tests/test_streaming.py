@@ -104,10 +104,10 @@ def test_incremental_ingest_loads_each_file_once(spark, sf001, scratch):
     assert got.exceptAll(batch).count() == 0 and batch.exceptAll(got).count() == 0
 
 
-def _as_folders(spark, scratch, **tables):
-    """Tables stored as folders of several files, as Spark writes them."""
+def _as_folders(spark, scratch, split_by=(), **tables):
+    """Tables stored as folders of several files, as Spark writes them, or of partition folders."""
     for name, df in tables.items():
-        df.repartition(2).write.parquet(f"{scratch}/{name}.parquet")
+        df.repartition(2).write.partitionBy(*split_by).parquet(f"{scratch}/{name}.parquet")
     return scratch
 
 
@@ -121,13 +121,13 @@ def test_ingest_streams_a_listing_stored_as_a_folder(spark, scratch):
     assert sorted(r.invoice_no for r in loaded.collect()) == sorted(f"{f}{i}" for f in ("ecommerce_data", "online_retail") for i in range(3))
 
 
-def _exports(spark, scratch):
+def _exports(spark, scratch, split_by=()):
     """Both exports with one line that they share and one each of their own, stored as folders."""
     line = "A string, StockCode string, Description string, Quantity long, InvoiceDate string, B double, C double, Country string, _row_seq long"
     lines = {name: [(n, "A", "MUG", 2, f"2011-0{m}-01 10:00:00", price, 1.0, "France", i) for i, (n, m, price) in enumerate(own)]
              for name, own in (("ecommerce_data", [("1", 1, 9.0), ("2", 1, 1.5)]), ("online_retail", [("1", 1, 2.0), ("3", 2, 4.0)]))}
     heads = {"ecommerce_data": ("InvoiceNo", "UnitPrice", "CustomerID"), "online_retail": ("Invoice", "Price", "Customer_ID")}
-    return _as_folders(spark, scratch, **{name: spark.createDataFrame(rows, line).withColumnsRenamed(dict(zip("ABC", heads[name])))
+    return _as_folders(spark, scratch, split_by, **{name: spark.createDataFrame(rows, line).withColumnsRenamed(dict(zip("ABC", heads[name])))
                                           for name, rows in lines.items()})
 
 
@@ -136,6 +136,11 @@ def test_monthly_sales_stream_tables_stored_as_folders(spark, scratch):
     assert [tuple(r) for r in totals.collect()] == [(2011, 1, 7.0), (2011, 2, 8.0)]
 
 
+def test_monthly_sales_stream_tables_split_into_partition_folders(spark, scratch):
+    totals = jobs.streaming_monthly_net_sales(spark, _exports(spark, scratch, ["Country"]))
+    assert [tuple(r) for r in totals.collect()] == [(2011, 1, 7.0), (2011, 2, 8.0)]
+
+
 def test_silver_merge_streams_tables_stored_as_folders(spark, scratch):
     silver = jobs.streaming_silver_merge(spark, _exports(spark, scratch))
     assert sorted((r.invoice_no, r.unit_price) for r in silver.collect()) == [("1", 2.0), ("2", 1.5), ("3", 4.0)]
