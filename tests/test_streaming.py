@@ -146,6 +146,11 @@ def test_silver_merge_streams_tables_stored_as_folders(spark, scratch):
     assert sorted((r.invoice_no, r.unit_price) for r in silver.collect()) == [("1", 2.0), ("2", 1.5), ("3", 4.0)]
 
 
+def test_silver_merge_streams_tables_split_into_partition_folders(spark, scratch):
+    silver = jobs.streaming_silver_merge(spark, _exports(spark, scratch, ["Country"]))
+    assert sorted((r.invoice_no, r.unit_price, r.country) for r in silver.collect()) == [("1", 2.0, "France"), ("2", 1.5, "France"), ("3", 4.0, "France")]
+
+
 def test_a_table_streams_as_a_file_or_a_folder(spark, scratch):
     spark.range(5).coalesce(1).write.parquet(f"{scratch}/folder.parquet")
     part = next(p for p in Path(scratch, "folder.parquet").iterdir() if p.suffix == ".parquet")
